@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from submetrics.model import DEFAULT_AS_OF
+from submetrics.operators import contracts as ct
 from submetrics.operators import quality as q
 from submetrics.sources.tables import load_tables
 
@@ -65,3 +66,27 @@ def run_requests_in_free_terms(spark: SparkSession, path: str) -> DataFrame:
 
 def run_payments_outside_term(spark: SparkSession, path: str) -> DataFrame:
     return q.payments_outside_term(load_tables(spark, path))
+
+
+def _contract(check):
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return check(load_tables(spark, path))
+    run.__name__ = f"run_{check.__name__}"
+    run.__doc__ = check.__doc__
+    return run
+
+
+run_check_not_null = _contract(ct.check_not_null)
+run_check_primary_keys = _contract(ct.check_primary_keys)
+run_check_unique = _contract(ct.check_unique)
+run_check_foreign_keys = _contract(ct.check_foreign_keys)
+run_check_enums = _contract(ct.check_enums)
+run_check_lengths = _contract(ct.check_lengths)
+run_check_non_negative = _contract(ct.check_non_negative)
+run_check_row_rules = _contract(ct.check_row_rules)
+run_check_partial_unique = _contract(ct.check_partial_unique)
+run_ingest_with_contract = _contract(ct.ingest_with_contract)
+
+
+def run_schema_conformance(spark: SparkSession, path: str) -> DataFrame:
+    return ct.schema_conformance(spark, path)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from submetrics.model import DEFAULT_AS_OF
+from submetrics.operators import insights as ins
 from submetrics.operators import profitability as pf
 from submetrics.sources.tables import load_tables
 
@@ -55,3 +56,36 @@ def run_least_profitable_users(spark: SparkSession, path: str, as_of: dt.date =
 
 def run_publish_views(spark: SparkSession, path: str) -> DataFrame:
     return pf.published_view_counts(load_tables(spark, path))
+
+
+def _job(operator):
+    """A job that loads the tables under ``path`` and applies ``operator``."""
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return operator(load_tables(spark, path))
+    run.__name__ = f"run_{operator.__name__}"
+    run.__doc__ = operator.__doc__
+    return run
+
+
+run_user_month_plan = _job(ins.user_month_plan)
+run_ai_request_costs = _job(ins.ai_request_costs)
+run_usage_segments = _job(ins.usage_segments)
+run_approx_usage_segments = _job(ins.approx_usage_segments)
+run_revenue_by_user = _job(ins.revenue_by_user)
+run_cost_by_user = _job(ins.cost_by_user)
+run_revenue_by_plan = _job(ins.revenue_by_plan)
+run_cost_by_plan = _job(ins.cost_by_plan)
+run_plan_profitability_monthly = _job(ins.plan_profitability_monthly)
+run_profit_by_segment = _job(ins.profit_by_segment)
+run_churn_by_plan = _job(ins.churn_by_plan)
+run_retention_by_plan = _job(ins.retention_by_plan)
+run_usage_distribution = _job(ins.usage_distribution)
+run_approx_usage_quantiles = _job(ins.approx_usage_quantiles)
+run_platform_profit = _job(ins.platform_profit)
+run_ad_reach = _job(ins.ad_reach)
+run_price_as_of = _job(ins.price_as_of)
+run_subscription_transitions = _job(ins.subscription_transitions)
+run_plan_entitlements = _job(ins.plan_entitlements)
+run_plan_mix = _job(ins.plan_mix)
+run_reprice_usage = _job(ins.reprice_usage)
+run_cohort_cumulative_profit = _job(ins.cohort_cumulative_profit)

@@ -118,7 +118,8 @@ def check_unique(t: Tables) -> DataFrame:
 def check_foreign_keys(t: Tables) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key, for the eleven foreign keys."""
     return _union([
-        orphan_count(t.get(child), col, t.get(parent), pkey, keep_nulls=False).select(
+        orphan_count(t.get(child), col, t.get(parent), pkey, keep_nulls=False,
+                     small_parent=t.is_small(parent)).select(
             F.lit(child).alias("table_name"), F.lit(f"foreign_key:{col}").alias("rule_name"),
             F.col("n").alias("offending_rows"))
         for child, col, parent, pkey in FOREIGN_KEYS])
@@ -189,11 +190,12 @@ def _flag_repeats(df: DataFrame, cols: list[str], flag: str, nulls_offend: bool,
     return out.withColumn(flag, broken)
 
 
-def annotate(frames: dict[str, DataFrame], table: str) -> DataFrame:
+def annotate(frames: dict[str, DataFrame], table: str, small: frozenset = frozenset()) -> DataFrame:
     """The rows of ``frames[table]`` with ``reasons``: every contract rule each row breaks.
 
     ``frames`` maps table names to the (collapsed) tables; foreign keys are
-    judged against the parents found there.
+    judged against the parents found there.  Parents named in ``small`` have
+    a checked size and are broadcast.
     """
     df = frames[table]
     cols = df.columns
@@ -208,6 +210,8 @@ def annotate(frames: dict[str, DataFrame], table: str) -> DataFrame:
         if child == table:
             keys = (frames[parent].select(F.col(pkey).alias(col)).filter(F.col(col).isNotNull())
                     .distinct().withColumn(f"_fk{i}", F.lit(True)))
+            if parent in small:
+                keys = F.broadcast(keys)
             df = df.join(keys, col, "left")
             named.append((f"foreign_key:{col}",
                           F.col(col).isNotNull() & F.col(f"_fk{i}").isNull()))
@@ -220,9 +224,17 @@ def annotate(frames: dict[str, DataFrame], table: str) -> DataFrame:
     return df.select(*cols, reasons.alias("reasons"))
 
 
-def collapse(t: Tables) -> dict[str, DataFrame]:
-    """Each table with whole-row repeats collapsed to one row."""
-    return {name: t.get(name).distinct() for name in TABLE_NAMES}
+def collapse(t: Tables, names=TABLE_NAMES) -> dict[str, DataFrame]:
+    """Each table with whole-row repeats collapsed to one row.
+
+    The rows are first hash-partitioned on the primary key: that one shuffle
+    serves the collapse, the key check and the join that flags repeated keys.
+    """
+    return {name: t.get(name).repartition(*PRIMARY_KEYS[name]).distinct() for name in names}
+
+
+def small_tables(t: Tables) -> frozenset:
+    return frozenset(name for name in TABLE_NAMES if t.is_small(name))
 
 
 def split_by_contract(frames: dict[str, DataFrame], table: str) -> tuple[DataFrame, DataFrame]:
@@ -250,7 +262,8 @@ def ingest_with_contract(t: Tables, strict: bool = False) -> DataFrame:
     With ``strict`` any rejected row raises ``ContractViolation``.
     """
     frames = collapse(t)
-    summary = _union([contract_summary(annotate(frames, name), name) for name in TABLE_NAMES])
+    small = small_tables(t)
+    summary = _union([contract_summary(annotate(frames, name, small), name) for name in TABLE_NAMES])
     if strict:
         bad = summary.filter((F.col("reason") != "valid") & (F.col("rejected_rows") > 0)).limit(20).collect()
         if bad:

@@ -345,7 +345,7 @@ def price_as_of(t: Tables) -> DataFrame:
     pay = (t.payment.select("payment_id", "subscription_id", "payment_date", "amount")
            .join(subs, "subscription_id").join(subscribed, "subscribed_price_id"))
     versions = price_versions(t)
-    if t._catalog_sizes().get("plan_price", False):
+    if t.is_small("plan_price"):
         versions = F.broadcast(versions)
     versions = versions.select(c("plan_id").alias("v_plan"), c("billing_interval").alias("v_interval"),
                                c("currency_code").alias("v_currency"), c("plan_price_id").alias("price_as_of_id"),

@@ -50,7 +50,7 @@ def _count_if(cond: Column, name: str) -> Column:
 
 
 def orphan_count(child: DataFrame, col: str, parent: DataFrame, parent_key: str,
-                 keep_nulls: bool = True) -> DataFrame:
+                 keep_nulls: bool = True, small_parent: bool = False) -> DataFrame:
     """Rows of ``child`` whose ``col`` equals no ``parent_key``, as a one-row count ``n``.
 
     The child is first reduced to one row per key value with its row count;
@@ -61,6 +61,8 @@ def orphan_count(child: DataFrame, col: str, parent: DataFrame, parent_key: str,
     if not keep_nulls:
         per_key = per_key.filter(F.col("_k").isNotNull())
     keys = parent.select(F.col(parent_key).alias("_k")).distinct()
+    if small_parent:
+        keys = F.broadcast(keys)
     missing = per_key.join(keys, "_k", "left_anti")
     return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n"))
 
@@ -89,72 +91,75 @@ ORPHAN_CHECKS = (
 def dq_orphan_keys(t: Tables) -> DataFrame:
     """Child rows whose reference matches no parent; a NULL reference counts as an orphan."""
     frames = [
-        orphan_count(t.get(child), col, t.get(parent), pkey)
+        orphan_count(t.get(child), col, t.get(parent), pkey, small_parent=t.is_small(parent))
         .select(F.lit(name).alias("check_name"), F.col("n").alias("offending_rows"))
         for name, child, col, parent, pkey in ORPHAN_CHECKS
     ]
     return _union(frames)
 
 
+def _row_check_list(as_of: dt.date) -> list[tuple[str, str, Column]]:
+    """Checks decided by one row alone, as (check_name, table, offending predicate)."""
+    c, isnull = F.col, F.isnull
+    return [
+        ("null_plan_price_plan_id", "plan_price", isnull("plan_id")),
+        ("null_subscription_required_columns", "subscription", isnull("user_account_id") | isnull("plan_price_id")),
+        ("null_payment_subscription_id", "payment", isnull("subscription_id")),
+        ("null_document_metadata_required_columns", "document_metadata",
+         isnull("user_account_id") | isnull("document_setting_id")),
+        ("null_ai_request_required_columns", "ai_request", isnull("user_account_id") | isnull("document_metadata_id")),
+        ("null_ad_impression_user_account_id", "ad_impression", isnull("user_account_id")),
+        ("negative_plan_price", "plan_price", c("price") < 0),
+        ("negative_payment_amount", "payment", c("amount") < 0),
+        ("negative_ai_context_length", "ai_request", c("context_length") < 0),
+        ("negative_document_word_count", "document_metadata", c("word_count") < 0),
+        ("plan_feature_negative_limits", "plan_feature", (c("daily_limit") < 0) | (c("monthly_limit") < 0)),
+        ("user_last_login_before_created", "user_account", c("last_login_date") < c("created_date")),
+        ("document_last_modified_before_created", "document_metadata", c("last_modified_date") < c("created_date")),
+        ("subscription_end_not_after_start", "subscription", c("plan_end_date") <= c("plan_start_date")),
+        ("subscription_renewal_before_start", "subscription", c("next_renewal") < c("plan_start_date")),
+        ("subscription_renewal_in_the_past", "subscription", c("next_renewal") < as_ts(as_of)),
+        ("invalid_plan_price_currency_code", "plan_price", bad_currency("currency_code")),
+        ("plan_feature_disabled_with_limits", "plan_feature",
+         ~c("is_enabled") & (c("daily_limit").isNotNull() | c("monthly_limit").isNotNull())),
+    ]
+
+
+NULL_KEY_CHECKS = ("null_plan_price_plan_id", "null_subscription_required_columns", "null_payment_subscription_id",
+                   "null_document_metadata_required_columns", "null_ai_request_required_columns",
+                   "null_ad_impression_user_account_id")
+NEGATIVE_CHECKS = ("negative_plan_price", "negative_payment_amount", "negative_ai_context_length",
+                   "negative_document_word_count", "plan_feature_negative_limits")
+TIME_ORDER_CHECKS = ("user_last_login_before_created", "document_last_modified_before_created",
+                     "subscription_end_not_after_start", "subscription_renewal_before_start",
+                     "subscription_renewal_in_the_past")
+CATALOG_ROW_CHECKS = ("invalid_plan_price_currency_code", "plan_feature_disabled_with_limits")
+
+
+def row_checks(t: Tables, names, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The named single-row checks, fused into one aggregate per table."""
+    chosen = [chk for chk in _row_check_list(as_of) if chk[0] in names]
+    frames = []
+    for table in dict.fromkeys(tbl for _, tbl, _ in chosen):
+        mine = [(name, pred) for name, tbl, pred in chosen if tbl == table]
+        agg = t.get(table).agg(*[_count_if(pred, name) for name, pred in mine])
+        frames.append(_rows(agg, [name for name, _ in mine]))
+    return _union(frames)
+
+
 def dq_null_keys(t: Tables) -> DataFrame:
     """Rows with a missing required reference key; a row with two NULLs counts once."""
-    isnull = F.isnull
-    return _union([
-        _rows(t.plan_price.agg(_count_if(isnull("plan_id"), "null_plan_price_plan_id")),
-              ["null_plan_price_plan_id"]),
-        _rows(t.subscription.agg(_count_if(isnull("user_account_id") | isnull("plan_price_id"),
-                                           "null_subscription_required_columns")),
-              ["null_subscription_required_columns"]),
-        _rows(t.payment.agg(_count_if(isnull("subscription_id"), "null_payment_subscription_id")),
-              ["null_payment_subscription_id"]),
-        _rows(t.document_metadata.agg(
-            _count_if(isnull("user_account_id") | isnull("document_setting_id"),
-                      "null_document_metadata_required_columns")),
-              ["null_document_metadata_required_columns"]),
-        _rows(t.ai_request.agg(_count_if(isnull("user_account_id") | isnull("document_metadata_id"),
-                                         "null_ai_request_required_columns")),
-              ["null_ai_request_required_columns"]),
-        _rows(t.ad_impression.agg(_count_if(isnull("user_account_id"),
-                                            "null_ad_impression_user_account_id")),
-              ["null_ad_impression_user_account_id"]),
-    ])
+    return row_checks(t, NULL_KEY_CHECKS)
 
 
 def dq_negative_values(t: Tables) -> DataFrame:
     """Rows strictly below zero; zero and NULL pass."""
-    c = F.col
-    return _union([
-        _rows(t.plan_price.agg(_count_if(c("price") < 0, "negative_plan_price")),
-              ["negative_plan_price"]),
-        _rows(t.payment.agg(_count_if(c("amount") < 0, "negative_payment_amount")),
-              ["negative_payment_amount"]),
-        _rows(t.ai_request.agg(_count_if(c("context_length") < 0, "negative_ai_context_length")),
-              ["negative_ai_context_length"]),
-        _rows(t.document_metadata.agg(_count_if(c("word_count") < 0, "negative_document_word_count")),
-              ["negative_document_word_count"]),
-        _rows(t.plan_feature.agg(_count_if((c("daily_limit") < 0) | (c("monthly_limit") < 0),
-                                           "plan_feature_negative_limits")),
-              ["plan_feature_negative_limits"]),
-    ])
+    return row_checks(t, NEGATIVE_CHECKS)
 
 
 def dq_time_order(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Timestamps out of order, and renewals before as_of's midnight in any status."""
-    c = F.col
-    subs = t.subscription.agg(
-        _count_if(c("plan_end_date") <= c("plan_start_date"), "subscription_end_not_after_start"),
-        _count_if(c("next_renewal") < c("plan_start_date"), "subscription_renewal_before_start"),
-        _count_if(c("next_renewal") < as_ts(as_of), "subscription_renewal_in_the_past"))
-    return _union([
-        _rows(t.user_account.agg(_count_if(c("last_login_date") < c("created_date"),
-                                           "user_last_login_before_created")),
-              ["user_last_login_before_created"]),
-        _rows(t.document_metadata.agg(_count_if(c("last_modified_date") < c("created_date"),
-                                                "document_last_modified_before_created")),
-              ["document_last_modified_before_created"]),
-        _rows(subs, ["subscription_end_not_after_start", "subscription_renewal_before_start",
-                     "subscription_renewal_in_the_past"]),
-    ])
+    return row_checks(t, TIME_ORDER_CHECKS, as_of)
 
 
 def live_terms(t: Tables) -> DataFrame:
@@ -186,20 +191,16 @@ def bad_currency(col: str) -> Column:
     return ~F.col(col).rlike(CURRENCY_PATTERN)
 
 
-def dq_catalog_rules(t: Tables) -> DataFrame:
-    """Malformed price currencies, disabled entitlements with limits, duplicate enabled prices."""
+def _multiple_enabled_prices(t: Tables) -> DataFrame:
     c = F.col
-    cur = t.plan_price.agg(_count_if(bad_currency("currency_code"), "invalid_plan_price_currency_code"))
-    feat = t.plan_feature.agg(_count_if(
-        ~c("is_enabled") & (c("daily_limit").isNotNull() | c("monthly_limit").isNotNull()),
-        "plan_feature_disabled_with_limits"))
     multi = (t.plan_price.filter(c("is_enabled")).groupBy("plan_id", "billing_interval").count()
              .filter(c("count") > 1).agg(F.count(F.lit(1)).alias("multiple_enabled_plan_price_per_interval")))
-    return _union([
-        _rows(cur, ["invalid_plan_price_currency_code"]),
-        _rows(feat, ["plan_feature_disabled_with_limits"]),
-        _rows(multi, ["multiple_enabled_plan_price_per_interval"]),
-    ])
+    return _rows(multi, ["multiple_enabled_plan_price_per_interval"])
+
+
+def dq_catalog_rules(t: Tables) -> DataFrame:
+    """Malformed price currencies, disabled entitlements with limits, duplicate enabled prices."""
+    return _union([row_checks(t, CATALOG_ROW_CHECKS), _multiple_enabled_prices(t)])
 
 
 def dq_billing_rules(t: Tables) -> DataFrame:
@@ -310,11 +311,15 @@ def dq_view_consistency(t: Tables, profitability: DataFrame | None = None,
 
 
 def all_checks(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """All 44 checks with zeros kept."""
+    """All 44 checks with zeros kept.
+
+    The 18 single-row checks of four groups are fused into one aggregate per
+    table, so each table is scanned once for them.
+    """
+    fused = NULL_KEY_CHECKS + NEGATIVE_CHECKS + TIME_ORDER_CHECKS + CATALOG_ROW_CHECKS
     return _union([
-        dq_orphan_keys(t), dq_null_keys(t), dq_negative_values(t), dq_time_order(t, as_of),
-        dq_subscription_rules(t), dq_catalog_rules(t), dq_billing_rules(t), dq_usage_rules(t),
-        dq_view_consistency(t),
+        row_checks(t, fused, as_of), dq_orphan_keys(t), dq_subscription_rules(t), _multiple_enabled_prices(t),
+        dq_billing_rules(t), dq_usage_rules(t), dq_view_consistency(t),
     ])
 
 

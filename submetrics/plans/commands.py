@@ -40,10 +40,10 @@ def link_delivered(store: TableStore, path: str) -> None:
     store.commit([store.link_table(name, table_path(path, name)) for name in TABLE_NAMES], tag="link")
 
 
-def _stage_split(store: TableStore, frames: dict[str, DataFrame], names) -> list:
+def _stage_split(store: TableStore, frames: dict[str, DataFrame], names, small=frozenset()) -> list:
     entries = []
     for name in names:
-        tagged = ct.annotate(frames, name).persist()
+        tagged = ct.annotate(frames, name, small).persist()
         entries += store.stage_table(name, tagged.filter(F.size("reasons") == 0).drop("reasons"))
         entries += store.stage_table(f"quarantine_{name}", tagged.filter(F.size("reasons") > 0))
         tagged.unpersist()
@@ -58,7 +58,7 @@ def setup_refresh(t: Tables, store: TableStore) -> DataFrame:
     together by one manifest commit.  Returns the row counts written.
     """
     pr.ensure_inputs(t)
-    entries = _stage_split(store, ct.collapse(t), TABLE_NAMES)
+    entries = _stage_split(store, ct.collapse(t), TABLE_NAMES, ct.small_tables(t))
     store.commit(entries, tag="setup")
     return pr.row_counts(stored_tables(store))
 
@@ -82,10 +82,10 @@ def refresh_activity_tables(t: Tables, store: TableStore) -> DataFrame:
     stored = stored_tables(store)
     pr.ensure_inputs(stored, guards=("users_present", "settings_present"))
     frames = stored.as_dict()
-    collapsed = ct.collapse(t)
+    collapsed = ct.collapse(t, ACTIVITY_TABLES)
     for name in ACTIVITY_TABLES:
         frames[name] = collapsed[name]
-    store.commit(_stage_split(store, frames, ACTIVITY_TABLES), tag="refresh_activity")
+    store.commit(_stage_split(store, frames, ACTIVITY_TABLES, ct.small_tables(stored)), tag="refresh_activity")
     return pr.row_counts(stored_tables(store), ACTIVITY_TABLES)
 
 

@@ -1,15 +1,16 @@
 """Typed scans of the eleven tables and the bundle that carries them.
 
 Each table is read with its declared schema, so a job never infers types
-from the files.  Catalog tables are fixed and small; before a job broadcasts
-one it checks the row count against a bound (``Tables.lookup``), and falls
-back to an ordinary shuffle join when the bound is exceeded.
+from the files, and only when a job first uses it.  Catalog tables are fixed
+and small; before a job broadcasts one it checks the row count against a
+bound (``Tables.lookup``), and falls back to an ordinary shuffle join when the
+bound is exceeded.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from submetrics.schema import CATALOG_TABLES, SCHEMAS, TABLE_NAMES
 # A catalog table is broadcast only when it holds at most this many rows.
 BROADCAST_ROW_LIMIT = 100_000
 
+# Footer checks already passed in this process, by session and location.
+_CONFORMING: set[tuple[str, str]] = set()
+
 
 class SchemaMismatchError(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
@@ -49,51 +53,58 @@ def conformance_problems(found, name: str) -> list[str]:
 def read_table(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
     """Read one table with its declared schema.
 
-    With ``check`` the footer schema is compared first and a missing or
-    mistyped column stops the job before any row is read.
+    With ``check`` the footer schema is compared first (once per session and
+    location) and a missing or mistyped column stops the job before any row
+    is read.
     """
     location = table_path(path, name)
-    if check:
+    key = (spark.sparkContext.applicationId, location)
+    if check and key not in _CONFORMING:
         problems = conformance_problems(spark.read.parquet(location).schema, name)
         if problems:
             raise SchemaMismatchError("; ".join(problems))
+        _CONFORMING.add(key)
     return spark.read.schema(SCHEMAS[name]).parquet(location)
 
 
-@dataclass
 class Tables:
-    """The eleven tables of one data set, as lazy DataFrames."""
-
-    user_account: DataFrame
-    plan: DataFrame
-    plan_price: DataFrame
-    feature: DataFrame
-    plan_feature: DataFrame
-    subscription: DataFrame
-    payment: DataFrame
-    document_setting: DataFrame
-    document_metadata: DataFrame
-    ai_request: DataFrame
-    ad_impression: DataFrame
-    _small: dict | None = field(default=None, repr=False)
+    """The eleven tables of one data set, as lazy DataFrames opened on first use."""
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame] | None = None,
+                 loader: Callable[[str], DataFrame] | None = None):
+        self._spark = spark
+        self._frames = dict(frames or {})
+        self._loader = loader
+        self._small: dict | None = None
 
     @property
     def spark(self) -> SparkSession:
-        return self.user_account.sparkSession
+        return self._spark
 
     def get(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in SCHEMAS:
+            raise KeyError(name)
+        if name not in self._frames:
+            if self._loader is None:
+                raise KeyError(f"table {name} is not in this bundle")
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in SCHEMAS:
+            return self.get(name)
+        raise AttributeError(name)
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: self.get(name) for name in TABLE_NAMES}
 
     def replace(self, **frames: DataFrame) -> Tables:
-        merged = self.as_dict()
+        merged = dict(self._frames)
         merged.update(frames)
-        return Tables(**merged)
+        return Tables(self._spark, merged, self._loader)
 
     def _catalog_sizes(self) -> dict:
-        """Row counts of the catalog tables, each capped at the bound, in one job."""
+        """Whether each catalog table is within the broadcast bound, counted in one small job."""
         if self._small is None:
             probes = [
                 self.get(name).limit(BROADCAST_ROW_LIMIT + 1)
@@ -106,19 +117,21 @@ class Tables:
             self._small = {row["t"]: row["n"] <= BROADCAST_ROW_LIMIT for row in union.collect()}
         return self._small
 
+    def is_small(self, name: str) -> bool:
+        return name in CATALOG_TABLES and self._catalog_sizes().get(name, False)
+
     def lookup(self, name: str) -> DataFrame:
         """A catalog table marked for broadcast when its size is within the bound."""
         df = self.get(name)
-        if name in CATALOG_TABLES and self._catalog_sizes().get(name, False):
-            return F.broadcast(df)
-        return df
+        return F.broadcast(df) if self.is_small(name) else df
 
 
 def load_tables(spark: SparkSession, path: str, check: bool = True) -> Tables:
-    """Typed scan of the eleven tables stored as ``<path>/<name>.parquet``."""
-    return Tables(**{name: read_table(spark, path, name, check) for name in TABLE_NAMES})
+    """The eleven tables stored as ``<path>/<name>.parquet``, each scanned when first used."""
+    return Tables(spark, loader=lambda name: read_table(spark, path, name, check))
 
 
 def tables_from_frames(frames: dict[str, DataFrame]) -> Tables:
     """Bundle DataFrames that already carry the declared schemas."""
-    return Tables(**{name: frames[name] for name in TABLE_NAMES})
+    first = next(iter(frames.values()))
+    return Tables(first.sparkSession, {name: frames[name] for name in TABLE_NAMES})

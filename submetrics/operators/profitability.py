@@ -133,10 +133,7 @@ def _ledger(t: Tables, since: dt.date | None = None) -> DataFrame:
     """
     zero_l = F.lit(0).cast("long")
     no_money = F.lit(None).cast(T.DecimalType(10, 2))
-    pay = _succeeded_payments(t, since).select(
-        "user_account_id", month_of("payment_date").alias("month_ref"),
-        F.col("amount").alias("revenue"), zero_l.alias("impressions"),
-        zero_l.alias("requests"), zero_l.alias("chars"))
+    pay = payment_ledger(t, since)
     ai = _since(t.ai_request, "request_time", since).select(
         "user_account_id", month_of("request_time").alias("month_ref"), no_money.alias("revenue"),
         zero_l.alias("impressions"), F.lit(1).cast("long").alias("requests"),
@@ -156,7 +153,20 @@ def monthly_user_profitability(t: Tables, m: CostModel = DEFAULT_MODEL,
     profit of minus the baseline cost.  ``since`` limits the months computed
     to those starting on or after a first-of-month date.
     """
-    totals = (_ledger(t, since).groupBy(*KEY)
+    return profitability_from_ledger(_ledger(t, since), m)
+
+
+def payment_ledger(t: Tables, since: dt.date | None = None) -> DataFrame:
+    zero_l = F.lit(0).cast("long")
+    return _succeeded_payments(t, since).select(
+        "user_account_id", month_of("payment_date").alias("month_ref"),
+        F.col("amount").alias("revenue"), zero_l.alias("impressions"),
+        zero_l.alias("requests"), zero_l.alias("chars"))
+
+
+def profitability_from_ledger(ledger: DataFrame, m: CostModel = DEFAULT_MODEL) -> DataFrame:
+    """Monthly user profitability from ledger rows (user, month, revenue, impressions, requests, chars)."""
+    totals = (ledger.groupBy(*KEY)
               .agg(F.sum("revenue").alias("revenue"), F.sum("impressions").alias("impressions"),
                    F.sum("requests").alias("requests"), F.sum("chars").alias("chars")))
     known = F.col("user_account_id").isNotNull()

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from submetrics.functions import as_ts
+from submetrics.functions import as_ts, month_of
 from submetrics.model import DEFAULT_AS_OF
 from submetrics.operators import profitability as pf
 from submetrics.operators.intervals import events_in_terms, overlapping_pairs
@@ -26,6 +27,7 @@ from submetrics.schema import CURRENCY_PATTERN
 from submetrics.sources.tables import Tables
 
 LIVE_STATUSES = ("active", "past_due")
+REPORT_SCHEMA = "check_name string, offending_rows bigint"
 
 
 class QualityCheckFailed(AssertionError):
@@ -49,15 +51,90 @@ def _count_if(cond: Column, name: str) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False))).alias(name)
 
 
+class SharedFacts:
+    """Event tables reduced once to per-key row counts, shared by the checks of one report.
+
+    AI requests collapse to one row per (user, document, month) and ad events
+    to one row per (user, month), each with its row count and the measures
+    the checks need.  The profiles are persisted (memory, spilling to disk;
+    rebuilt from lineage if an executor is lost), so the report scans each
+    event table once for all key, NULL, negative-value and view checks.
+    """
+
+    def __init__(self, t: Tables, persist: bool = True):
+        c = F.col
+        self.t = t
+        self.ai = t.ai_request.groupBy(
+            "user_account_id", "document_metadata_id", month_of("request_time").alias("month_ref")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(c("context_length").cast("long")).alias("chars"),
+            F.count_if(c("context_length") < 0).alias("negative"))
+        self.ads = t.ad_impression.groupBy("user_account_id", month_of("impression_date").alias("month_ref")).agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(c("event_type") == "impression").alias("impressions"))
+        self._persisted = []
+        if persist:
+            self.ai = self._keep(self.ai)
+            self.ads = self._keep(self.ads)
+        zero_l = F.lit(0).cast("long")
+        no_money = F.lit(None).cast("decimal(10,2)")
+        self.ledger = pf.payment_ledger(t).unionByName(self.ai.select(
+            "user_account_id", "month_ref", no_money.alias("revenue"), zero_l.alias("impressions"),
+            c("n").alias("requests"), c("chars"))).unionByName(self.ads.select(
+            "user_account_id", "month_ref", no_money.alias("revenue"), c("impressions"),
+            zero_l.alias("requests"), zero_l.alias("chars")))
+        self.profitability = pf.profitability_from_ledger(self.ledger)
+        if persist:
+            self.profitability = self._keep(self.profitability)
+        self.keys = self.ledger.select("user_account_id", "month_ref").distinct()
+        per_month = self.ai.groupBy("user_account_id", "month_ref").agg(
+            F.sum("n").alias("total_requests"), F.sum("chars").alias("total_context_length"))
+        self.ai_cost = per_month.select(
+            "user_account_id", "month_ref", "total_requests", "total_context_length",
+            pf.ai_cost(c("total_requests"), c("total_context_length")).alias("estimated_ai_cost"))
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted = []
+
+    def key_counts(self, table: str, col: str) -> DataFrame | None:
+        """Row counts per value of an event table's reference column, from the shared profile."""
+        profile = {"ai_request": self.ai, "ad_impression": self.ads}.get(table)
+        if profile is None or col not in profile.columns:
+            return None
+        return profile.groupBy(F.col(col).alias("_k")).agg(F.sum("n").alias("_n"))
+
+    def row_checks(self) -> DataFrame:
+        c = F.col
+        ai = self.ai.agg(
+            F.coalesce(F.sum(F.when(c("user_account_id").isNull() | c("document_metadata_id").isNull(), c("n"))),
+                       F.lit(0)).alias("null_ai_request_required_columns"),
+            F.coalesce(F.sum("negative"), F.lit(0)).alias("negative_ai_context_length"))
+        ads = self.ads.agg(F.coalesce(F.sum(F.when(c("user_account_id").isNull(), c("n"))), F.lit(0))
+                           .alias("null_ad_impression_user_account_id"))
+        return _union([_rows(ai, ["null_ai_request_required_columns", "negative_ai_context_length"]),
+                       _rows(ads, ["null_ad_impression_user_account_id"])])
+
+
+SHARED_ROW_CHECKS = ("null_ai_request_required_columns", "negative_ai_context_length",
+                     "null_ad_impression_user_account_id")
+
+
 def orphan_count(child: DataFrame, col: str, parent: DataFrame, parent_key: str,
-                 keep_nulls: bool = True, small_parent: bool = False) -> DataFrame:
+                 keep_nulls: bool = True, small_parent: bool = False,
+                 key_counts: DataFrame | None = None) -> DataFrame:
     """Rows of ``child`` whose ``col`` equals no ``parent_key``, as a one-row count ``n``.
 
     The child is first reduced to one row per key value with its row count;
     the partial aggregate collapses hot keys before the shuffle, and the join
     then moves one row per distinct key instead of every row.
     """
-    per_key = child.groupBy(F.col(col).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = key_counts if key_counts is not None else (
+        child.groupBy(F.col(col).alias("_k")).agg(F.count(F.lit(1)).alias("_n")))
     if not keep_nulls:
         per_key = per_key.filter(F.col("_k").isNotNull())
     keys = parent.select(F.col(parent_key).alias("_k")).distinct()
@@ -88,10 +165,11 @@ ORPHAN_CHECKS = (
 )
 
 
-def dq_orphan_keys(t: Tables) -> DataFrame:
+def dq_orphan_keys(t: Tables, shared: SharedFacts | None = None) -> DataFrame:
     """Child rows whose reference matches no parent; a NULL reference counts as an orphan."""
     frames = [
-        orphan_count(t.get(child), col, t.get(parent), pkey, small_parent=t.is_small(parent))
+        orphan_count(t.get(child), col, t.get(parent), pkey, small_parent=t.is_small(parent),
+                     key_counts=shared.key_counts(child, col) if shared else None)
         .select(F.lit(name).alias("check_name"), F.col("n").alias("offending_rows"))
         for name, child, col, parent, pkey in ORPHAN_CHECKS
     ]
@@ -275,16 +353,17 @@ def _duplicate_keys(df: DataFrame, keys: list[str], name: str) -> DataFrame:
 
 def dq_view_consistency(t: Tables, profitability: DataFrame | None = None,
                         revenue_by_plan: DataFrame | None = None,
-                        ai_cost: DataFrame | None = None) -> DataFrame:
+                        ai_cost: DataFrame | None = None, shared: SharedFacts | None = None) -> DataFrame:
     """Missing source keys, repeated grain and profit arithmetic of the monthly views.
 
     The views under test may be passed in; by default they are computed.  A
     source key with a NULL user never equals a view key, so each one counts.
     """
-    prof = profitability if profitability is not None else pf.monthly_user_profitability(t)
+    prof = profitability if profitability is not None else (
+        shared.profitability if shared else pf.monthly_user_profitability(t))
     rev = revenue_by_plan if revenue_by_plan is not None else pf.monthly_revenue_by_plan(t)
-    ai = ai_cost if ai_cost is not None else pf.monthly_ai_cost_by_user(t)
-    keys = pf.active_user_months(t)
+    ai = ai_cost if ai_cost is not None else (shared.ai_cost if shared else pf.monthly_ai_cost_by_user(t))
+    keys = shared.keys if shared else pf.active_user_months(t)
     view_keys = prof.select("user_account_id", "month_ref")
     cond = ((keys["user_account_id"] == view_keys["user_account_id"])
             & (keys["month_ref"] == view_keys["month_ref"]))
@@ -310,16 +389,18 @@ def dq_view_consistency(t: Tables, profitability: DataFrame | None = None,
     ])
 
 
-def all_checks(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def all_checks(t: Tables, as_of: dt.date = DEFAULT_AS_OF, shared: SharedFacts | None = None) -> DataFrame:
     """All 44 checks with zeros kept.
 
-    The 18 single-row checks of four groups are fused into one aggregate per
-    table, so each table is scanned once for them.
+    Single-row checks are fused into one aggregate per table, and the event
+    tables are read through shared per-key profiles.
     """
-    fused = NULL_KEY_CHECKS + NEGATIVE_CHECKS + TIME_ORDER_CHECKS + CATALOG_ROW_CHECKS
+    shared = shared or SharedFacts(t, persist=False)
+    fused = [name for name in NULL_KEY_CHECKS + NEGATIVE_CHECKS + TIME_ORDER_CHECKS + CATALOG_ROW_CHECKS
+             if name not in SHARED_ROW_CHECKS]
     return _union([
-        row_checks(t, fused, as_of), dq_orphan_keys(t), dq_subscription_rules(t), _multiple_enabled_prices(t),
-        dq_billing_rules(t), dq_usage_rules(t), dq_view_consistency(t),
+        row_checks(t, fused, as_of), shared.row_checks(), dq_orphan_keys(t, shared), dq_subscription_rules(t),
+        _multiple_enabled_prices(t), dq_billing_rules(t), dq_usage_rules(t), dq_view_consistency(t, shared=shared),
     ])
 
 
@@ -327,18 +408,26 @@ def quality_report(t: Tables, as_of: dt.date = DEFAULT_AS_OF, failing_only: bool
                    raise_on_failure: bool = False) -> DataFrame:
     """The 44 checks, failing ones only by default, ordered by check name in code-point order.
 
-    With ``raise_on_failure`` the report is computed and a failing check
-    raises ``QualityCheckFailed``; otherwise findings never fail the job.
+    With ``raise_on_failure`` a failing check raises ``QualityCheckFailed``;
+    otherwise findings never fail the job.
+
+    The checks run when this is called: the shared event profiles are
+    persisted for the run and released afterwards, and the report (at most
+    44 rows) is returned as a small DataFrame.
     """
-    checks = all_checks(t, as_of)
-    if failing_only:
-        checks = checks.filter(F.col("offending_rows") > 0)
-    report = checks.orderBy("check_name")
+    shared = SharedFacts(t, persist=True)
+    try:
+        checks = all_checks(t, as_of, shared)
+        if failing_only:
+            checks = checks.filter(F.col("offending_rows") > 0)
+        rows = checks.orderBy("check_name").collect()
+    finally:
+        shared.release()
     if raise_on_failure:
-        failing = [r for r in report.collect() if r.offending_rows > 0]
+        failing = [r for r in rows if r.offending_rows > 0]
         if failing:
             raise QualityCheckFailed(", ".join(f"{r.check_name}={r.offending_rows}" for r in failing))
-    return report
+    return t.spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def payments_outside_term(t: Tables) -> DataFrame:

@@ -69,9 +69,7 @@ def validate_run(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> tuple[DataFrame,
     Failing checks are findings and never fail the run.  Returns the quality
     report (materialised: at most 44 rows) and the lazy profitability report.
     """
-    rows = q.quality_report(t, as_of).collect()
-    quality = t.spark.createDataFrame(rows, "check_name string, offending_rows bigint")
-    return quality, pf.profitability_report(t, as_of)
+    return q.quality_report(t, as_of), pf.profitability_report(t, as_of)
 
 
 def refresh_activity_tables(t: Tables, store: TableStore) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from submetrics.operators.quality import orphan_count
+from submetrics.operators.skew import salted_join
 from submetrics.schema import (
     CURRENCY_PATTERN, ENUMS, FOREIGN_KEYS, MAX_LENGTHS, NON_NEGATIVE, PRIMARY_KEYS, SCHEMAS,
     TABLE_NAMES, UNIQUE_COLUMNS, required_columns,
@@ -208,11 +209,15 @@ def annotate(frames: dict[str, DataFrame], table: str, small: frozenset = frozen
             named.append((f"unique:{col}", F.col(f"_uq{i}")))
     for i, (child, col, parent, pkey) in enumerate(FOREIGN_KEYS):
         if child == table:
-            keys = (frames[parent].select(F.col(pkey).alias(col)).filter(F.col(col).isNotNull())
+            keys = (frames[parent].select(F.col(pkey).alias(f"_fk_key{i}")).filter(F.col(f"_fk_key{i}").isNotNull())
                     .distinct().withColumn(f"_fk{i}", F.lit(True)))
             if parent in small:
-                keys = F.broadcast(keys)
-            df = df.join(keys, col, "left")
+                df = df.join(F.broadcast(keys), F.col(col) == F.col(f"_fk_key{i}"), "left")
+            else:
+                # A reference shared by many rows (one account may own a third of
+                # the events) is salted so no single task takes all its rows.
+                df = salted_join(df, keys, [col], [f"_fk_key{i}"], F.struct(*PRIMARY_KEYS[table]), how="left")
+            df = df.drop(f"_fk_key{i}")
             named.append((f"foreign_key:{col}",
                           F.col(col).isNotNull() & F.col(f"_fk{i}").isNull()))
     if table == "plan_price":

@@ -89,7 +89,8 @@ def usage_segments(t: Tables) -> DataFrame:
     always share a segment.
     """
     scores = usage_scores(t).cache()
-    cuts = {r.quantile: r.value for r in exact_quantiles(scores, ["usage_score"], (0.5, 0.85)).collect()}
+    cuts = {r.quantile: r.value for r in
+            exact_quantiles(scores, ["usage_score"], (0.5, 0.85), "user_account_id").collect()}
     return scores.select("user_account_id", "usage_score",
                          _segment(F.col("usage_score"), cuts[0.5], cuts[0.85]).alias("segment"))
 
@@ -118,7 +119,7 @@ def _per_account_usage(t: Tables) -> DataFrame:
 def usage_distribution(t: Tables, quantiles=QUANTILES) -> DataFrame:
     """Exact quantiles of requests and context characters per account, idle accounts included."""
     usage = _per_account_usage(t).cache()
-    return exact_quantiles(usage, ["requests", "context_characters"], quantiles)
+    return exact_quantiles(usage, ["requests", "context_characters"], quantiles, "user_account_id")
 
 
 def approx_usage_quantiles(t: Tables, quantiles=QUANTILES, accuracy: int = 10_000) -> DataFrame:

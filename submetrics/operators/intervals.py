@@ -6,8 +6,8 @@ heavy user and puts all of a hot user's rows in one task.  Both joins here
 add the calendar month to the join key: an event is matched only against the
 terms live in its month (a term is exploded into the months it spans), and
 the exact interval condition is applied as a residual filter.  A hot user is
-then spread over as many keys as it has active months, and Adaptive Query
-Execution can split any remaining skewed partition.
+then spread over as many keys as it has active months, and a (user, month)
+that is still hot is salted (``operators.skew``).
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from submetrics.functions import month_of, months_covered
+from submetrics.operators.skew import salted_join
 
 
 def events_in_terms(events: DataFrame, user_col: str, time_col: str, terms: DataFrame,
-                    term_cols: list[str]) -> DataFrame:
+                    term_cols: list[str], balance: bool = True) -> DataFrame:
     """Pairs of an event and a term of the same user with start <= time <= end.
 
     ``terms`` needs ``user_account_id``, ``plan_start_date`` and
@@ -36,9 +37,14 @@ def events_in_terms(events: DataFrame, user_col: str, time_col: str, terms: Data
         F.explode(months_covered(F.col("plan_start_date"), F.col("plan_end_date"),
                                  inclusive_end=True)).alias("_term_bucket"),
     )
-    cond = ((ev[user_col] == tm["_term_user"]) & (ev["_bucket"] == tm["_term_bucket"])
-            & (ev[time_col] >= tm["_term_start"]) & (ev[time_col] <= tm["_term_end"]))
-    joined = ev.join(tm, cond, "inner")
+    inside = (F.col(time_col) >= F.col("_term_start")) & (F.col(time_col) <= F.col("_term_end"))
+    if balance:
+        # A hot (user, month) is spread over salt buckets; its few terms are replicated.
+        joined = salted_join(ev, tm, [user_col, "_bucket"], ["_term_user", "_term_bucket"],
+                             F.struct(*events.columns), inside)
+    else:
+        cond = ((F.col(user_col) == F.col("_term_user")) & (F.col("_bucket") == F.col("_term_bucket")) & inside)
+        joined = ev.join(tm, cond, "inner")
     return joined.drop("_bucket", "_term_bucket", "_term_user", "_term_start", "_term_end")
 
 

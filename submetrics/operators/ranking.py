@@ -53,20 +53,24 @@ def quantile_ranks(n: int, quantiles) -> dict:
     return ranks
 
 
-def exact_quantiles(values: DataFrame, metric_cols: list[str], quantiles) -> DataFrame:
+def exact_quantiles(values: DataFrame, metric_cols: list[str], quantiles, tiebreak: str | None = None) -> DataFrame:
     """Rows (metric, quantile, value) with exact discrete quantiles of each metric column.
 
     Each metric is numbered globally in ascending order and the values at the
     wanted ranks are picked; nothing but those few values reaches the driver.
+    ``tiebreak`` names a unique column added to the order, so many equal
+    values (idle accounts all scoring 0) are split over range partitions.
     """
     spark = values.sparkSession
     n = values.count()
     ranks = quantile_ranks(n, quantiles)
     frames = []
     for metric in metric_cols:
-        col = values.select(F.col(metric).alias("value"))
+        extra = [F.col(tiebreak).alias("_tie")] if tiebreak else []
+        col = values.select(F.col(metric).alias("value"), *extra)
+        order = [F.col("value").asc_nulls_first()] + ([F.col("_tie")] if tiebreak else [])
         if n:
-            numbered = global_row_number(col, [F.col("value").asc_nulls_first()], "_rank")
+            numbered = global_row_number(col, order, "_rank")
             picked = {r["_rank"]: r["value"] for r in
                       numbered.filter(F.col("_rank").isin(sorted(set(ranks.values())))).collect()}
         else:

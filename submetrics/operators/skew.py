@@ -1,0 +1,62 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A shuffle join sends every row of a key to one task, so a key holding a third
+of a table makes one task do a third of the work.  ``salted_join`` finds the
+hot keys first: a map-side-combined count per key, keeping keys above
+``hot_share`` of the rows (at most 1 / hot_share keys, so the list has a
+proven size bound and is broadcast).  Rows of hot keys on the large side are
+spread over ``buckets`` salt values by a hash of a row column; the matching
+rows of the other side are replicated once per salt value.  Other keys keep
+salt 0 and are not replicated.  Every pair is produced exactly once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+
+
+def hot_keys(df: DataFrame, keys: list[str], hot_share: float = 0.001) -> DataFrame:
+    """Keys of ``df`` holding more than ``hot_share`` of its rows, marked ``_hot``."""
+    total = df.count()
+    threshold = max(int(total * hot_share), 1)
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    limit = int(1 / hot_share) + 1
+    hot = per_key.filter(F.col("_n") > threshold).select(*keys).limit(limit)
+    return F.broadcast(hot.withColumn("_hot", F.lit(True)))
+
+
+def salted_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
+                spread_by: Column, condition=None, how: str = "inner", buckets: int = 16,
+                hot_share: float = 0.001) -> DataFrame:
+    """Join ``big`` to ``small`` on equal keys (plus ``condition``), balancing hot keys.
+
+    ``spread_by`` is a column of ``big`` whose hash spreads a hot key's rows;
+    ``how`` is 'inner' or 'left' (rows of ``big`` are kept).  Key columns of
+    the two sides must have different names.  Rows with a NULL key can never
+    match, so they are spread as well and never replicated.  The salt column
+    is dropped from the result.
+    """
+    hot = hot_keys(big.select(*big_keys), big_keys, hot_share)
+    any_null = F.lit(False)
+    for k in big_keys:
+        any_null = any_null | F.col(k).isNull()
+    spread = F.pmod(F.xxhash64(spread_by), F.lit(buckets))
+    big_s = (big.join(hot, big_keys, "left")
+             .withColumn(SALT, F.when(F.col("_hot") | any_null, spread).otherwise(F.lit(0)).cast("int"))
+             .drop("_hot"))
+    renamed = hot
+    for bk, sk in zip(big_keys, small_keys):
+        renamed = renamed.withColumnRenamed(bk, sk)
+    small_s = (small.join(renamed, small_keys, "left")
+               .withColumn(SALT, F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                                           .otherwise(F.array(F.lit(0)))))
+               .drop("_hot").withColumnRenamed(SALT, "_salt_r"))
+    cond = F.col(SALT) == F.col("_salt_r")
+    for bk, sk in zip(big_keys, small_keys):
+        cond = cond & (F.col(bk) == F.col(sk))
+    if condition is not None:
+        cond = cond & condition
+    return big_s.join(small_s, cond, how).drop(SALT, "_salt_r")

@@ -1,0 +1,30 @@
+"""The salted join returns exactly the rows of a plain join when one key holds a third of the rows."""
+
+from pyspark.sql import functions as F
+
+from submetrics.operators.skew import hot_keys, salted_join
+from tests.compare import same_rows, spark_rows
+
+
+def _frames(spark):
+    # Made-up events: key 1 holds a third of the rows, some keys are NULL, key 9 has no partner.
+    events = [(i, 1 if i % 3 == 0 else (None if i % 17 == 0 else i % 40), i % 5) for i in range(3000)]
+    big = spark.createDataFrame(events, "id long, k long, v long")
+    small = spark.createDataFrame([(k, w) for k in range(0, 40) if k != 9 for w in (0, 1)] + [(1, 7)],
+                                  "k2 long, w long")
+    return big, small
+
+
+def test_hot_key_found(spark):
+    big, _ = _frames(spark)
+    assert [r.k for r in hot_keys(big.select("k"), ["k"], 0.1).collect()] == [1]
+
+
+def test_inner_and_left_equal_plain_join(spark):
+    big, small = _frames(spark)
+    for how in ("inner", "left"):
+        plain = big.join(small, (F.col("k") == F.col("k2")) & (F.col("v") >= F.col("w")), how)
+        salted = salted_join(big, small, ["k"], ["k2"], F.col("id"), F.col("v") >= F.col("w"), how,
+                             buckets=8, hot_share=0.05)
+        cols = ["id", "k", "v", "k2", "w"]
+        assert same_rows(spark_rows(salted.select(*cols)), spark_rows(plain.select(*cols)))

@@ -83,13 +83,6 @@ def build_subscriptions(signups: DataFrame, prices: DataFrame, tier_plans=TIER_P
                           end.alias("next_renewal"))
 
 
-def signups_from_accounts(t: Tables) -> DataFrame:
-    """One sign-up per account: tier from its id profile, start at its creation time."""
-    tiers = profile_users_by_id(t.user_account).select("user_account_id", "tier")
-    return (t.user_account.select("user_account_id", F.col("created_date").alias("start"))
-            .join(tiers, "user_account_id"))
-
-
 def billing_schedule(t: Tables, as_of: dt.date = DEFAULT_AS_OF, periods: int = 1,
                      plans=("Pro",)) -> DataFrame:
     """Charges each paid subscription owes up to as_of's midnight, at list price.
@@ -267,8 +260,3 @@ def document_presets(t: Tables) -> DataFrame:
     settings = t.document_setting.select("document_setting_id")
     return assign_dimension(t.document_metadata.select("document_metadata_id"), "document_metadata_id",
                             settings, "document_setting_id", "setting")
-
-
-def subscriptions_for_signups(t: Tables) -> DataFrame:
-    """Terms for every account's sign-up on its tier's current price."""
-    return build_subscriptions(signups_from_accounts(t), current_prices(t))

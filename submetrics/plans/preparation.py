@@ -36,7 +36,6 @@ def run_deduplicate_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 run_current_prices = _job(pr.current_prices)
-run_build_subscriptions = _job(pr.subscriptions_for_signups)
 run_assign_weighted = _job(pr.tier_by_weight)
 run_sample_by_key = _job(pr.ad_audience_sample)
 run_expand_rows = _job(pr.document_pages)

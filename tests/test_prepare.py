@@ -13,7 +13,6 @@ from tests.fixtures import make_tables, ts
 CASES = [
     ("profile_users_by_id", lambda t: pr.profile_users_by_id(t.user_account), False),
     ("current_prices", pr.current_prices, False),
-    ("build_subscriptions", pr.subscriptions_for_signups, False),
     ("billing_schedule", pr.billing_schedule, False),
     ("pseudonymize_accounts", lambda t: pr.pseudonymize_accounts(t.user_account), False),
     ("assign_weighted", pr.tier_by_weight, False),
@@ -54,10 +53,15 @@ def test_ids_are_dense_under_many_partitions(spark):
 
 
 def test_month_end_clamp_and_zero_expansion(spark):
-    made_up = [(1, "u1", "u1@example.test", "h", None, ts("2024-01-31 08:15:00"), ts("2024-02-01"))]
-    t = make_tables(spark, user_account=made_up)
-    rows = pr.subscriptions_for_signups(t).collect()
-    assert [(r.plan_price_id, r.plan_end_date) for r in rows] == [(1, ts("2024-02-29 08:15:00"))]
+    t = make_tables(spark)
+    # Made-up sign-ups: one at the end of January, one yearly on a leap day, one tier without a price.
+    signups = spark.createDataFrame(
+        [(1, ts("2024-01-31 08:15:00"), "free"), (2, ts("2024-02-29 10:00:00"), "pro_yearly"),
+         (3, ts("2024-03-01"), "enterprise")], "user_account_id long, start timestamp_ntz, tier string")
+    rows = sorted((r.user_account_id, r.plan_price_id, r.plan_end_date, r.next_renewal)
+                  for r in pr.build_subscriptions(signups, pr.current_prices(t)).collect())
+    assert rows == [(1, 1, ts("2024-02-29 08:15:00"), ts("2024-02-29 08:15:00")),
+                    (2, 3, ts("2025-02-28 10:00:00"), ts("2025-02-28 10:00:00"))]
     docs = spark.createDataFrame([(1, 999), (2, 2999), (3, None), (4, -5000)], "id long, words int")
     out = pr.expand_rows(docs, F.floor(F.col("words") / 1000)).select("id", "seq").collect()
     assert sorted((r.id, r.seq) for r in out) == [(2, 1), (2, 2)]

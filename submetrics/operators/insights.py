@@ -489,3 +489,67 @@ def cohort_cumulative_profit(t: Tables, m: CostModel = DEFAULT_MODEL) -> DataFra
     cum = F.sum(F.coalesce("_p", dec("0"))).over(w).cast(D20_4)
     return out.select("cohort_month", "month_ref", c("cohort_users").cast("long").alias("cohort_users"),
                       cum.alias("cumulative_profit"))
+
+
+def payment_recovery(t: Tables, days: int = 7) -> DataFrame:
+    """Failed charge attempts recovered by a succeeded attempt on the same term within ``days``.
+
+    A failed attempt at time f is recovered when a succeeded payment of the
+    same subscription falls in (f, f + days].  Succeeded payments are first
+    reduced to one row per subscription and day (earliest and latest time);
+    each failed attempt is matched against the days + 1 calendar days its
+    window touches, so the work per attempt is bounded and no subscription's
+    payments are paired all with all.  Grouped by the failed attempt's month,
+    plan and interval of its resolved subscription.
+    """
+    if days < 1:
+        raise ValueError("the recovery window must be at least one day")
+    c = F.col
+    terms = resolved_terms(t).select("subscription_id", "plan_name", "billing_interval")
+    pay = t.payment.select("payment_id", "subscription_id", "payment_date", "payment_status")
+    wins = (pay.filter(c("payment_status") == "succeeded")
+            .groupBy("subscription_id", c("payment_date").cast("date").alias("day"))
+            .agg(F.min("payment_date").alias("first_win"), F.max("payment_date").alias("last_win")))
+    failed = pay.filter(c("payment_status") == "failed").join(terms, "subscription_id")
+    until = c("payment_date") + F.make_dt_interval(F.lit(days))
+    probes = failed.select("payment_id", "subscription_id", "payment_date", "plan_name", "billing_interval",
+                           until.alias("until"),
+                           F.explode(F.sequence(c("payment_date").cast("date"), until.cast("date"))).alias("day"))
+    # With a window of at least one day, a win on the failure's own day counts when the
+    # day's latest win is after the failure, and one on the window's last day when the
+    # day's earliest win is inside; every day in between counts whole.
+    hit = probes.join(wins, ["subscription_id", "day"]).filter(
+        (c("last_win") > c("payment_date")) & (c("first_win") <= c("until")))
+    recovered = hit.select("payment_id").distinct().withColumn("_recovered", F.lit(True))
+    out = failed.join(recovered, "payment_id", "left").groupBy(
+        month_of("payment_date").alias("month_ref"), "plan_name", "billing_interval").agg(
+        F.count(F.lit(1)).alias("failed_attempts"),
+        F.count_if(c("_recovered")).alias("recovered_attempts"))
+    return out.withColumn("recovery_rate", (c("recovered_attempts") / c("failed_attempts")).cast("double"))
+
+
+def monthly_recurring_revenue(t: Tables) -> DataFrame:
+    """Accrual-basis revenue: each succeeded payment spread over the months its billing interval covers.
+
+    A monthly payment is recognised in its payment month; a yearly payment in
+    twelve equal monthly parts from the payment month on, in whole cents,
+    with the remaining cents in the first month, so the parts add up to the
+    payment exactly.  Currencies are kept apart as stored.
+    """
+    c = F.col
+    terms = resolved_terms(t).select("subscription_id", "plan_name", "billing_interval")
+    pay = (t.payment.filter(c("payment_status") == "succeeded")
+           .select("payment_id", "subscription_id", "amount", "currency_code", "payment_date")
+           .join(terms, "subscription_id"))
+    months = F.when(c("billing_interval") == "yearly", 12).otherwise(1)
+    cents = (c("amount") * 100).cast("long")
+    share = F.floor(cents / months).cast("long")
+    parts = pay.select("plan_name", "billing_interval", "currency_code", cents.alias("cents"), share.alias("share"),
+                       month_of("payment_date").alias("first_month"),
+                       F.explode(F.sequence(F.lit(0), months - 1)).alias("k"), months.alias("n"))
+    recognised = F.when(c("k") == 0, c("cents") - c("share") * (c("n") - 1)).otherwise(c("share"))
+    rows = parts.select(F.add_months("first_month", c("k")).alias("month_ref"), "plan_name", "billing_interval",
+                        "currency_code", recognised.alias("_cents"))
+    return rows.groupBy("month_ref", "plan_name", "billing_interval", "currency_code").agg(
+        (F.sum("_cents").cast(T.DecimalType(22, 0)) / 100).cast(D20_2).alias("recognized_revenue"),
+        F.count(F.lit(1)).alias("payment_months"))

@@ -89,3 +89,5 @@ run_plan_entitlements = _job(ins.plan_entitlements)
 run_plan_mix = _job(ins.plan_mix)
 run_reprice_usage = _job(ins.reprice_usage)
 run_cohort_cumulative_profit = _job(ins.cohort_cumulative_profit)
+run_payment_recovery = _job(ins.payment_recovery)
+run_monthly_recurring_revenue = _job(ins.monthly_recurring_revenue)

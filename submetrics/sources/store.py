@@ -109,7 +109,11 @@ class TableStore:
         stored but absent from ``df`` are removed, so stale keys disappear.
         """
         location = self.new_location(table)
-        (df.withColumn(MONTH_DIR, F.col(month_col)).write.mode("errorifexists")
+        laid = df.withColumn(MONTH_DIR, F.col(month_col))
+        # Range partitioning on (month, user) keeps each month in few, large files
+        # without sending a whole month to one task.
+        order = [MONTH_DIR] + (["user_account_id"] if "user_account_id" in df.columns else [])
+        (laid.repartitionByRange(*order).write.mode("errorifexists")
          .partitionBy(MONTH_DIR).parquet(location))
         written = [r[0] for r in df.select(month_col).distinct().collect()]
         entries = [(table, f"month={m.isoformat()}", f"{location}/{MONTH_DIR}={m.isoformat()}")

@@ -84,3 +84,34 @@ def test_interval_boundaries(spark):
     assert pairs == [(3, 4), (3, 5), (4, 5)]
     inside = sorted((r.ad_impression_id, r.subscription_id) for r in q.ad_events_in_paid_terms(t).collect())
     assert inside == [(1, 1), (1, 2), (3, 3), (3, 4), (3, 6)]
+
+
+def test_payment_recovery_window_edges(spark):
+    from submetrics.operators import insights as ins
+    subs = [(1, 1, 2, ts("2024-03-01"), ts("2024-04-01"), ts("2024-04-01"), "active"),
+            (2, 1, 2, ts("2024-03-01"), ts("2024-04-01"), ts("2024-04-01"), "active"),
+            (3, 1, 2, ts("2024-03-01"), ts("2024-04-01"), ts("2024-04-01"), "active")]
+    # Made-up attempts: term 1 recovers exactly at the window's end, term 2 one second too late,
+    # term 3 only has a success before its failure.
+    pays = [(1, 1, D("13.99"), "USD", ts("2024-03-01 10:00:00"), "failed"),
+            (2, 1, D("13.99"), "USD", ts("2024-03-08 10:00:00"), "succeeded"),
+            (3, 2, D("13.99"), "USD", ts("2024-03-01 10:00:00"), "failed"),
+            (4, 2, D("13.99"), "USD", ts("2024-03-08 10:00:01"), "succeeded"),
+            (5, 3, D("13.99"), "USD", ts("2024-03-01 09:00:00"), "succeeded"),
+            (6, 3, D("13.99"), "USD", ts("2024-03-01 10:00:00"), "failed")]
+    users = [(1, "a", "a@example.test", "h", None, ts("2023-01-01"), ts("2023-01-02"))]
+    t = make_tables(spark, user_account=users, subscription=subs, payment=pays)
+    row = ins.payment_recovery(t).collect()
+    assert [(r.failed_attempts, r.recovered_attempts) for r in row] == [(3, 1)]
+
+
+def test_recurring_revenue_parts_add_up(spark):
+    from submetrics.operators import insights as ins
+    t = golden(spark)
+    rows = ins.monthly_recurring_revenue(t).collect()
+    yearly = sorted((r.month_ref, r.recognized_revenue) for r in rows if r.billing_interval == "yearly")
+    # Two yearly payments of 129.99: 10.86 in each first month, then 10.83 a month.
+    assert len(yearly) == 13 and sum(v for _, v in yearly) == D("129.99") * 2
+    assert yearly[0] == (dt.date(2023, 12, 1), D("10.86"))
+    assert yearly[1] == (dt.date(2024, 1, 1), D("21.69"))
+    assert yearly[-1] == (dt.date(2024, 12, 1), D("10.83"))

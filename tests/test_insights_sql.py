@@ -31,6 +31,8 @@ CASES = [
     ("reprice_usage", ins.reprice_usage, False),
     ("cohort_cumulative_profit", ins.cohort_cumulative_profit, False),
     ("revenue_reconciliation", pf.revenue_reconciliation, False),
+    ("payment_recovery", ins.payment_recovery, False),
+    ("monthly_recurring_revenue", ins.monthly_recurring_revenue, False),
     ("least_profitable_users", pf.least_profitable_users, True),
 ]
 

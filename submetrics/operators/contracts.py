@@ -191,12 +191,16 @@ def _flag_repeats(df: DataFrame, cols: list[str], flag: str, nulls_offend: bool,
     return out.withColumn(flag, broken)
 
 
-def annotate(frames: dict[str, DataFrame], table: str, small: frozenset = frozenset()) -> DataFrame:
+def annotate(frames: dict[str, DataFrame], table: str, small: frozenset = frozenset(),
+             balance: bool = False) -> DataFrame:
     """The rows of ``frames[table]`` with ``reasons``: every contract rule each row breaks.
 
     ``frames`` maps table names to the (collapsed) tables; foreign keys are
     judged against the parents found there.  Parents named in ``small`` have
-    a checked size and are broadcast.
+    a checked size and are broadcast.  A reference shared by very many rows
+    (one account may own a large share of the events) is split at run time
+    by Adaptive Query Execution's skew-join handling; ``balance`` salts
+    sampled hot references explicitly instead.
     """
     df = frames[table]
     cols = df.columns
@@ -213,10 +217,10 @@ def annotate(frames: dict[str, DataFrame], table: str, small: frozenset = frozen
                     .distinct().withColumn(f"_fk{i}", F.lit(True)))
             if parent in small:
                 df = df.join(F.broadcast(keys), F.col(col) == F.col(f"_fk_key{i}"), "left")
-            else:
-                # A reference shared by many rows (one account may own a third of
-                # the events) is salted so no single task takes all its rows.
+            elif balance:
                 df = salted_join(df, keys, [col], [f"_fk_key{i}"], F.struct(*PRIMARY_KEYS[table]), how="left")
+            else:
+                df = df.join(keys, F.col(col) == F.col(f"_fk_key{i}"), "left")
             df = df.drop(f"_fk_key{i}")
             named.append((f"foreign_key:{col}",
                           F.col(col).isNotNull() & F.col(f"_fk{i}").isNull()))

@@ -6,8 +6,7 @@ heavy user and puts all of a hot user's rows in one task.  Both joins here
 add the calendar month to the join key: an event is matched only against the
 terms live in its month (a term is exploded into the months it spans), and
 the exact interval condition is applied as a residual filter.  A hot user is
-then spread over as many keys as it has active months, and a (user, month)
-that is still hot is salted (``operators.skew``).
+then spread over as many keys as it has active months.
 """
 
 from __future__ import annotations
@@ -20,13 +19,18 @@ from submetrics.operators.skew import salted_join
 
 
 def events_in_terms(events: DataFrame, user_col: str, time_col: str, terms: DataFrame,
-                    term_cols: list[str], balance: bool = True) -> DataFrame:
+                    term_cols: list[str], balance: bool = False) -> DataFrame:
     """Pairs of an event and a term of the same user with start <= time <= end.
 
     ``terms`` needs ``user_account_id``, ``plan_start_date`` and
     ``plan_end_date``; its columns named in ``term_cols`` are carried over
     with a ``term_`` prefix.  Both ends are inclusive; an event inside two
     terms gives two rows and repeated events give repeated rows.
+
+    A (user, month) that is still hot is split at run time by Adaptive Query
+    Execution's skew-join handling, which sizes the pieces from the actual
+    shuffle; ``balance`` salts sampled hot keys explicitly instead, for
+    sessions that run without it.
     """
     ev = events.withColumn("_bucket", month_of(time_col))
     tm = terms.select(
@@ -39,7 +43,6 @@ def events_in_terms(events: DataFrame, user_col: str, time_col: str, terms: Data
     )
     inside = (F.col(time_col) >= F.col("_term_start")) & (F.col(time_col) <= F.col("_term_end"))
     if balance:
-        # A hot (user, month) is spread over salt buckets; its few terms are replicated.
         joined = salted_join(ev, tm, [user_col, "_bucket"], ["_term_user", "_term_bucket"],
                              F.struct(*events.columns), inside)
     else:

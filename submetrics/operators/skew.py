@@ -1,13 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A shuffle join sends every row of a key to one task, so a key holding a third
-of a table makes one task do a third of the work.  ``salted_join`` finds the
-hot keys first: a map-side-combined count per key, keeping keys above
-``hot_share`` of the rows (at most 1 / hot_share keys, so the list has a
-proven size bound and is broadcast).  Rows of hot keys on the large side are
-spread over ``buckets`` salt values by a hash of a row column; the matching
-rows of the other side are replicated once per salt value.  Other keys keep
-salt 0 and are not replicated.  Every pair is produced exactly once.
+of a table makes one task do a third of the work.  ``salted_join`` first
+names the candidate hot keys: the most frequent keys of a small random
+sample of the large side, at most ``max_hot`` of them, so the list has a
+proven size bound and is broadcast.  The sample only decides where salting
+is spent, never the result: salting any key is exact.  Rows of those keys on
+the large side are spread over ``buckets`` salt values by a hash of a row
+column; the matching rows of the other side are replicated once per salt
+value.  Other keys keep salt 0 and are not replicated.  Every pair is
+produced exactly once.
 """
 
 from __future__ import annotations
@@ -18,19 +20,24 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, keys: list[str], hot_share: float = 0.001) -> DataFrame:
-    """Keys of ``df`` holding more than ``hot_share`` of its rows, marked ``_hot``."""
-    total = df.count()
-    threshold = max(int(total * hot_share), 1)
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    limit = int(1 / hot_share) + 1
-    hot = per_key.filter(F.col("_n") > threshold).select(*keys).limit(limit)
-    return F.broadcast(hot.withColumn("_hot", F.lit(True)))
+def hot_keys(df: DataFrame, keys: list[str], max_hot: int = 1000, fraction: float = 0.01,
+             min_sampled: int = 20) -> DataFrame:
+    """The most frequent non-NULL keys of a sample of ``df``, marked ``_hot``; at most ``max_hot``.
+
+    A key must appear ``min_sampled`` times in the sample to count, so keys of
+    ordinary size are never salted.
+    """
+    sampled = df.select(*keys).sample(fraction=fraction, seed=17)
+    for k in keys:
+        sampled = sampled.filter(F.col(k).isNotNull())
+    counted = sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_sampled)
+    top = counted.orderBy(F.col("_n").desc()).limit(max_hot).select(*keys)
+    return F.broadcast(top.withColumn("_hot", F.lit(True)))
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
                 spread_by: Column, condition=None, how: str = "inner", buckets: int = 16,
-                hot_share: float = 0.001) -> DataFrame:
+                max_hot: int = 1000, fraction: float = 0.01, min_sampled: int = 20) -> DataFrame:
     """Join ``big`` to ``small`` on equal keys (plus ``condition``), balancing hot keys.
 
     ``spread_by`` is a column of ``big`` whose hash spreads a hot key's rows;
@@ -39,7 +46,7 @@ def salted_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_key
     match, so they are spread as well and never replicated.  The salt column
     is dropped from the result.
     """
-    hot = hot_keys(big.select(*big_keys), big_keys, hot_share)
+    hot = hot_keys(big, big_keys, max_hot, fraction, min_sampled)
     any_null = F.lit(False)
     for k in big_keys:
         any_null = any_null | F.col(k).isNull()

@@ -17,7 +17,7 @@ def _frames(spark):
 
 def test_hot_key_found(spark):
     big, _ = _frames(spark)
-    assert [r.k for r in hot_keys(big.select("k"), ["k"], 0.1).collect()] == [1]
+    assert [r.k for r in hot_keys(big, ["k"], max_hot=5, fraction=0.5, min_sampled=100).collect()] == [1]
 
 
 def test_inner_and_left_equal_plain_join(spark):
@@ -25,6 +25,25 @@ def test_inner_and_left_equal_plain_join(spark):
     for how in ("inner", "left"):
         plain = big.join(small, (F.col("k") == F.col("k2")) & (F.col("v") >= F.col("w")), how)
         salted = salted_join(big, small, ["k"], ["k2"], F.col("id"), F.col("v") >= F.col("w"), how,
-                             buckets=8, hot_share=0.05)
+                             buckets=8, fraction=0.5, min_sampled=5)
         cols = ["id", "k", "v", "k2", "w"]
         assert same_rows(spark_rows(salted.select(*cols)), spark_rows(plain.select(*cols)))
+
+
+def test_balanced_range_join_and_contract_split_match_plain(spark):
+    from submetrics.operators import contracts as ct
+    from submetrics.operators import quality as q
+    from submetrics.operators.intervals import events_in_terms
+    from submetrics.sources.tables import load_tables
+    from tests.conftest import data_dir
+    t = load_tables(spark, data_dir("odd"))
+    paid = q.resolved_terms(t).filter(F.lower("plan_name") != "free")
+    plain = events_in_terms(t.ad_impression, "user_account_id", "impression_date", paid, ["subscription_id"])
+    salted = events_in_terms(t.ad_impression, "user_account_id", "impression_date", paid, ["subscription_id"],
+                             balance=True)
+    assert same_rows(spark_rows(salted), spark_rows(plain.select(*salted.columns)))
+    frames = ct.collapse(t, ["ad_impression", "user_account"])
+    a = ct.annotate(frames, "ad_impression").select("ad_impression_id", F.array_join(F.array_sort("reasons"), ","))
+    b = ct.annotate(frames, "ad_impression", balance=True).select(
+        "ad_impression_id", F.array_join(F.array_sort("reasons"), ","))
+    assert same_rows(spark_rows(a), spark_rows(b))

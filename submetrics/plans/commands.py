@@ -119,6 +119,19 @@ def append_validated(t: Tables, store: TableStore, batch: str = "delivered",
     return result
 
 
+def seed_catalog(store: TableStore) -> list[str]:
+    """Write the starter catalog into a store for every catalog table it lacks; returns those written."""
+    from submetrics.sources.catalog import starter_catalog
+    current = {r.table_name for r in store.current() if r.location}
+    frames = starter_catalog(store.spark)
+    missing = [name for name in frames if name not in current]
+    entries = []
+    for name in missing:
+        entries += store.stage_table(name, frames[name])
+    store.commit(entries, tag="seed")
+    return missing
+
+
 def profitability_upsert(t: Tables, store: TableStore, from_month: dt.date) -> DataFrame:
     """Recompute monthly user profitability from ``from_month`` on and merge it into the store.
 

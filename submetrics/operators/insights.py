@@ -24,6 +24,7 @@ from submetrics.operators import profitability as pf
 from submetrics.operators.intervals import plan_held_per_month
 from submetrics.operators.quality import resolved_terms
 from submetrics.operators.ranking import exact_quantiles
+from submetrics.sources.storage import reliable_checkpoint
 from submetrics.sources.tables import Tables
 
 D20_2 = T.DecimalType(20, 2)
@@ -88,7 +89,8 @@ def usage_segments(t: Tables) -> DataFrame:
     or below it, found by an exact distributed rank selection; equal scores
     always share a segment.
     """
-    scores = usage_scores(t).cache()
+    # The scores feed a count, a numbering and the labelling: one reliable copy serves all three.
+    scores = reliable_checkpoint(usage_scores(t))
     cuts = {r.quantile: r.value for r in
             exact_quantiles(scores, ["usage_score"], (0.5, 0.85), "user_account_id").collect()}
     return scores.select("user_account_id", "usage_score",
@@ -118,7 +120,7 @@ def _per_account_usage(t: Tables) -> DataFrame:
 
 def usage_distribution(t: Tables, quantiles=QUANTILES) -> DataFrame:
     """Exact quantiles of requests and context characters per account, idle accounts included."""
-    usage = _per_account_usage(t).cache()
+    usage = reliable_checkpoint(_per_account_usage(t))
     return exact_quantiles(usage, ["requests", "context_characters"], quantiles, "user_account_id")
 
 

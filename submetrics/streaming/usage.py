@@ -127,6 +127,11 @@ def quarantine_batch(store: TableStore, batch: DataFrame, users: DataFrame, batc
 
 def start_quarantine_stream(source: DataFrame, users: DataFrame, store: TableStore, checkpoint: str,
                             available_now: bool = True):
+    """Start the quarantine stream; returns the query and the persisted account lookup.
+
+    The lookup of account ids is kept for the life of the stream; unpersist it
+    once the query has stopped.
+    """
     lookup = users.select("user_account_id").distinct().persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -134,7 +139,7 @@ def start_quarantine_stream(source: DataFrame, users: DataFrame, store: TableSto
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return writer.start(), lookup
 
 
 def quarantined(store: TableStore) -> DataFrame:
@@ -182,6 +187,10 @@ def run_stream_event_quarantine(spark: SparkSession, path: str, work: str | None
     from submetrics.sources.tables import read_table
     root, store, source = _run(spark, path, "ad_impression", "stream-quarantine", work)
     users = read_table(spark, path, "user_account")
-    start_quarantine_stream(source, users, store, os.path.join(root, "checkpoint")).awaitTermination()
+    query, lookup = start_quarantine_stream(source, users, store, os.path.join(root, "checkpoint"))
+    try:
+        query.awaitTermination()
+    finally:
+        lookup.unpersist()
     return quarantined(store)
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from submetrics.model import DEFAULT_AS_OF
 from submetrics.operators import prepare as pr
+from submetrics.schema import SCHEMAS
+from submetrics.sources.storage import scratch_path
 from submetrics.sources.tables import load_tables
 
 
@@ -31,8 +33,11 @@ def run_pseudonymize_accounts(spark: SparkSession, path: str) -> DataFrame:
     return pr.pseudonymize_accounts(load_tables(spark, path).user_account)
 
 
-def run_deduplicate_events(spark: SparkSession, path: str) -> DataFrame:
-    return pr.deduplicate_events(load_tables(spark, path).ad_impression)
+def run_deduplicate_events(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Write the ad events with whole-row repeats removed and return what was written."""
+    location = target or scratch_path(spark, "ad-impression-deduplicated")
+    pr.deduplicate_events(load_tables(spark, path).ad_impression).write.mode("errorifexists").parquet(location)
+    return spark.read.schema(SCHEMAS["ad_impression"]).parquet(location)
 
 
 run_current_prices = _job(pr.current_prices)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from submetrics.operators.sqltext import load_sql
-from submetrics.plans import analytics, commands
+from submetrics.plans import analytics, commands, preparation
 from tests.compare import diff, duck_rows, same_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -16,6 +16,7 @@ CASES = [
     ("snapshot_restore", commands.run_snapshot_restore, False),
     ("write_facts_by_month", commands.run_write_facts_by_month, False),
     ("publish_views", analytics.run_publish_views, False),
+    ("deduplicate_events", preparation.run_deduplicate_events, False),
 ]
 
 

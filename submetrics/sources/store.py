@@ -86,6 +86,20 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*locations)
 
+    def read_months(self, table: str, months, schema: T.StructType | None = None) -> DataFrame | None:
+        """Only the stored parts of ``table`` that hold one of ``months``.
+
+        Month parts are named ``month=YYYY-MM-DD`` or ``month=YYYY-MM-DD/batch=<id>``.
+        """
+        wanted = {f"month={m.isoformat()}" for m in months}
+        locations = sorted(loc for part, loc in self.parts(table).items() if part.split("/")[0] in wanted)
+        if not locations:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*locations)
+
     def stage_table(self, table: str, df: DataFrame) -> list[tuple[str, str, str | None]]:
         """Write a whole new version of ``table``; returns the entries that would publish it."""
         location = self.new_location(table)
@@ -130,6 +144,18 @@ class TableStore:
             entries.append((table, "", None))
         return entries
 
+    def stage_batch_by_month(self, table: str, df: DataFrame, batch: str, month_col: str = "month_ref") -> list:
+        """Write one appended batch split by month: one part per (month, batch).
+
+        Readers that only need some months then read only those parts.
+        """
+        location = self.new_location(table)
+        (df.withColumn(MONTH_DIR, F.col(month_col)).repartition(MONTH_DIR).write.mode("errorifexists")
+         .partitionBy(MONTH_DIR).parquet(location))
+        months = [r[0] for r in df.select(month_col).distinct().collect() if r[0] is not None]
+        return [(table, f"month={m.isoformat()}/batch={batch}", f"{location}/{MONTH_DIR}={m.isoformat()}")
+                for m in months]
+
     def stage_batch(self, table: str, df: DataFrame, batch: str) -> tuple[str, str, str]:
         """Write one appended batch to a fresh folder.
 

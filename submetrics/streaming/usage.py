@@ -48,10 +48,11 @@ def merge_monthly_totals(store: TableStore, table: str, deltas: DataFrame, batch
     if not months:
         return
     measures = [c for c in deltas.columns if c not in KEY]
-    current = store.read(table)
+    # Only the months this batch touches are read and rewritten.
+    current = store.read_months(table, months)
     combined = deltas
     if current is not None:
-        combined = current.filter(F.col("month_ref").isin(months)).select(*KEY, *measures).unionByName(deltas)
+        combined = current.select(*KEY, *measures).unionByName(deltas)
     # Grouping treats a NULL user as one key, as the totals require.
     merged = combined.groupBy(*KEY).agg(*[F.sum(c).cast("long").alias(c) for c in measures])
     store.commit(store.stage_months(table, merged, months=months), tag=f"batch:{batch_id}")
@@ -110,17 +111,26 @@ def quarantine_batch(store: TableStore, batch: DataFrame, users: DataFrame, batc
         F.when(c("user_account_id").isNull(), F.lit("null_user")),
         F.when(c("user_account_id").isNotNull() & c("_known").isNull(), F.lit("unknown_user")),
         F.when(~c("event_type").isin("impression", "click") | c("event_type").isNull(), F.lit("bad_event_type"))))
-    tagged = tagged.withColumn("reasons", reasons).drop("_known").persist()
+    tagged = (tagged.withColumn("reasons", reasons).drop("_known")
+              .withColumn("month_ref", month_of("impression_date")).persist())
     clean = tagged.filter(F.size("reasons") == 0).drop("reasons").dropDuplicates(["ad_impression_id"])
-    bad = tagged.select("ad_impression_id", F.explode("reasons").alias("reason")).distinct()
-    stored_clean = store.read("clean_ad_impression")
+    bad = tagged.select("ad_impression_id", "month_ref", F.explode("reasons").alias("reason")).distinct()
+    # A repeat is a whole-row copy, so it falls in its original's month: the ids
+    # already written are looked up in the months this batch touches only.
+    months = [r[0] for r in tagged.select("month_ref").distinct().collect() if r[0] is not None]
+    stored_clean = store.read_months("clean_ad_impression", months)
     if stored_clean is not None:
         clean = clean.join(stored_clean.select("ad_impression_id"), "ad_impression_id", "left_anti")
-    stored_bad = store.read("quarantine_ad_impression")
+    stored_bad = store.read_months("quarantine_ad_impression", months)
     if stored_bad is not None:
-        bad = bad.join(stored_bad, ["ad_impression_id", "reason"], "left_anti")
-    entries = [store.stage_batch("clean_ad_impression", clean, str(batch_id)),
-               store.stage_batch("quarantine_ad_impression", bad, str(batch_id))]
+        bad = bad.join(stored_bad.select("ad_impression_id", "reason"), ["ad_impression_id", "reason"], "left_anti")
+    entries = (store.stage_batch_by_month("clean_ad_impression", clean, str(batch_id))
+               + store.stage_batch_by_month("quarantine_ad_impression", bad, str(batch_id)))
+    # Events without a time cannot be placed in a month; they are kept in a batch part of their own.
+    undated_clean = clean.filter(F.col("month_ref").isNull())
+    undated_bad = bad.filter(F.col("month_ref").isNull())
+    entries += [store.stage_batch("clean_ad_impression", undated_clean, f"{batch_id}-undated"),
+                store.stage_batch("quarantine_ad_impression", undated_bad, f"{batch_id}-undated")]
     store.commit(entries, tag=f"batch:{batch_id}")
     tagged.unpersist()
 
@@ -143,12 +153,20 @@ def start_quarantine_stream(source: DataFrame, users: DataFrame, store: TableSto
 
 
 def quarantined(store: TableStore) -> DataFrame:
+    """The final quarantine: one row per event id and reason."""
     df = store.read("quarantine_ad_impression")
     if df is None:
         return store.spark.createDataFrame([], "ad_impression_id bigint, reason string")
     return df.select("ad_impression_id", "reason").distinct()
 
 
+def clean_events(store: TableStore) -> DataFrame | None:
+    """The clean ad events written so far, each id once."""
+    df = store.read("clean_ad_impression")
+    return None if df is None else df.select("ad_impression_id", "user_account_id", "event_type",
+                                             "impression_date")
+
+
 # -- jobs over a folder of delivered tables ---------------------------------------------
 
 

@@ -68,6 +68,11 @@ def test_quarantine_writes_each_clean_id_once(spark, scratch):
     users = read_table(spark, path, "user_account").select("user_account_id")
     su.quarantine_batch(store, events, users, 0)
     su.quarantine_batch(store, events, users, 1)
-    clean = store.read("clean_ad_impression")
+    clean = su.clean_events(store)
     assert clean.count() == clean.select("ad_impression_id").distinct().count()
     assert clean.filter(F.col("user_account_id").isNull()).count() == 0
+    # Each clean id is written once although the events arrived twice; none is lost.
+    known = users.select("user_account_id")
+    expected = (events.filter(F.col("event_type").isin("impression", "click"))
+                .join(known, "user_account_id", "left_semi").select("ad_impression_id").distinct().count())
+    assert clean.count() == expected

@@ -15,7 +15,6 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from submetrics.functions import add_months_ts, as_ts, unit_hash
 from submetrics.model import DEFAULT_AS_OF

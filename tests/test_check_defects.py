@@ -115,3 +115,41 @@ def test_recurring_revenue_parts_add_up(spark):
     assert yearly[0] == (dt.date(2023, 12, 1), D("10.86"))
     assert yearly[1] == (dt.date(2024, 1, 1), D("21.69"))
     assert yearly[-1] == (dt.date(2024, 12, 1), D("10.83"))
+
+
+def test_billing_schedule_counts_periods_from_the_original_start(spark):
+    from submetrics.operators import prepare as pr
+    users = [(1, "a", "a@example.test", "h", None, ts("2023-01-01"), ts("2023-01-02"))]
+    subs = [(1, 1, 2, ts("2024-01-31 09:30:00"), ts("2024-02-29 09:30:00"), ts("2024-02-29 09:30:00"), "canceled"),
+            (2, 1, 3, ts("2023-03-31"), ts("2024-03-31"), ts("2024-03-31"), "active"),
+            (3, 1, 1, ts("2024-01-01"), ts("2024-02-01"), ts("2024-02-01"), "active")]
+    t = make_tables(spark, user_account=users, subscription=subs)
+    rows = sorted((r.subscription_id, r.charge_number, r.charge_date, r.amount)
+                  for r in pr.billing_schedule(t, dt.date(2024, 3, 31), periods=3).collect())
+    # Monthly charges clamp to the month's end and restart from the original day; the yearly
+    # term's second charge falls on as_of's midnight; Free is not billed.
+    assert rows == [
+        (1, 1, ts("2024-01-31 09:30:00"), D("13.99")),
+        (1, 2, ts("2024-02-29 09:30:00"), D("13.99")),
+        (2, 1, ts("2023-03-31 00:00:00"), D("129.99")),
+        (2, 2, ts("2024-03-31 00:00:00"), D("129.99")),
+    ]
+
+
+def test_contract_reasons_on_made_up_rows(spark):
+    from submetrics.operators import contracts as ct
+    base = golden(spark)
+    # Made-up bad rows: an unknown status, a lower-case currency, a payment with a newline currency.
+    subs = [tuple(r) for r in base.subscription.collect()] + [
+        (7, 1, 2, ts("2024-03-01"), ts("2024-03-01"), ts("2024-02-01"), "Active")]
+    pays = [tuple(r) for r in base.payment.collect()] + [
+        (9, 7, D("-1.00"), "USD\n", ts("2024-03-01"), "succeeded")]
+    t = base.replace(subscription=spark.createDataFrame(subs, base.subscription.schema),
+                     payment=spark.createDataFrame(pays, base.payment.schema))
+    frames = ct.collapse(t)
+    sub_reasons = {r.subscription_id: sorted(r.reasons) for r in ct.annotate(frames, "subscription").collect()}
+    assert sub_reasons[7] == ["ck_subscription_dates_order", "ck_subscription_renewal_after_start",
+                              "enum:plan_status"]
+    assert all(not v for k, v in sub_reasons.items() if k != 7)
+    pay_reasons = {r.payment_id: sorted(r.reasons) for r in ct.annotate(frames, "payment").collect()}
+    assert pay_reasons[9] == ["ck_payment_currency_code_format", "length:currency_code", "non_negative:amount"]

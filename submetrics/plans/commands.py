@@ -17,7 +17,7 @@ from submetrics.operators import contracts as ct
 from submetrics.operators import prepare as pr
 from submetrics.operators import profitability as pf
 from submetrics.operators import quality as q
-from submetrics.schema import SCHEMAS, TABLE_NAMES
+from submetrics.schema import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from submetrics.sources import snapshots as snap
 from submetrics.sources.storage import scratch_path
 from submetrics.sources.store import TableStore
@@ -88,21 +88,25 @@ def refresh_activity_tables(t: Tables, store: TableStore) -> DataFrame:
 
 
 def append_validated(t: Tables, store: TableStore, batch: str = "delivered",
-                     incoming: DataFrame | None = None) -> DataFrame:
-    """Append a batch of AI requests to the stored table after checking the contract.
-
-    Repeats collapse; rows breaking an ai_request rule, or whose id is
-    already stored, are quarantined with their reasons.  The batch is one
-    part of the stored table, so appending the same batch again adds nothing.
+                     incoming: DataFrame | None = None, table: str = "ai_request") -> DataFrame:
+    """Append a batch of rows to a stored table after checking it against the contract.
+
+    The batch (by default the delivered table) collapses its repeats; rows
+    breaking a rule of the table, judged against the delivered parents, or
+    whose key is already stored, are quarantined with their reasons.  The
+    batch is one part of the stored table, so appending the same batch again
+    adds nothing.  Returns (appended_rows, rejected_rows).
     """
-    batch_rows = (incoming if incoming is not None else t.ai_request).distinct()
-    frames = {"user_account": t.user_account.distinct(),
-              "document_metadata": t.document_metadata.distinct(), "ai_request": batch_rows}
-    tagged = ct.annotate(frames, "ai_request")
-    stored = store.read("ai_request", SCHEMAS["ai_request"])
+    key = list(PRIMARY_KEYS[table])
+    batch_rows = (incoming if incoming is not None else t.get(table)).distinct()
+    parents = {parent for child, _, parent, _ in FOREIGN_KEYS if child == table and parent != table}
+    frames = {name: t.get(name).distinct() for name in parents}
+    frames[table] = batch_rows
+    tagged = ct.annotate(frames, table, ct.small_tables(t) & frozenset(parents))
+    stored = store.read(table, SCHEMAS[table])
     if stored is not None:
-        known = stored.select("ai_request_id").distinct().withColumn("_stored", F.lit(True))
-        tagged = (tagged.join(known, "ai_request_id", "left")
+        known = stored.select(*key).distinct().withColumn("_stored", F.lit(True))
+        tagged = (tagged.join(known, key, "left")
                   .withColumn("reasons", F.when(F.col("_stored"), F.array_append("reasons", F.lit("already_stored")))
                               .otherwise(F.col("reasons"))).drop("_stored"))
     tagged = tagged.persist()
@@ -111,9 +115,9 @@ def append_validated(t: Tables, store: TableStore, batch: str = "delivered",
     appended = valid.count()
     entries = []
     if appended:
-        entries.append(store.stage_batch("ai_request", valid, batch))
-        entries += [store.stage_batch("quarantine_ai_request", rejected, batch)]
-    store.commit(entries, tag=f"append:{batch}")
+        entries.append(store.stage_batch(table, valid, batch))
+        entries.append(store.stage_batch(f"quarantine_{table}", rejected, batch))
+    store.commit(entries, tag=f"append:{table}:{batch}")
     result = t.spark.createDataFrame([(appended, rejected.count())], "appended_rows bigint, rejected_rows bigint")
     tagged.unpersist()
     return result

@@ -116,3 +116,16 @@ def test_month_layout_counts_and_pruning(spark, scratch, capsys):
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(month_ref" in plan and "2024-03-01" in plan
     assert one.count() == t.ai_request.filter(F.trunc(F.col("request_time").cast("date"), "month") == month).count()
+
+
+def test_append_payments_in_two_batches(spark, scratch):
+    t = load_tables(spark, data_dir("sf0.001"))
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    early = t.payment.filter(F.col("payment_date") < F.lit("2024-01-01").cast("timestamp_ntz"))
+    a = cmd.append_validated(t, store, "early", early, table="payment").first()
+    b = cmd.append_validated(t, store, "all", t.payment, table="payment").first()
+    valid = _valid_counts(t, {"payment"})["payment"]
+    # The second batch re-sends the first: those rows are rejected as already stored.
+    assert a.appended_rows + b.appended_rows == valid
+    assert store.read("payment").count() == valid
+    assert store.read("payment").select("payment_id").distinct().count() == valid

@@ -12,6 +12,8 @@ retries are safe.  Old folders are left in place for their owner to expire.
 Manifest columns: table_name, part ('' for a whole table, 'month=YYYY-MM-DD'
 for a month, 'batch=<id>' for an appended batch), location (NULL removes the
 part), version (increasing per commit) and tag (for example a stream batch).
+
+A store has one writing job at a time; readers may run alongside it.
 """
 
 from __future__ import annotations

@@ -238,8 +238,13 @@ def collapse(t: Tables, names=TABLE_NAMES) -> dict[str, DataFrame]:
 
     The rows are first hash-partitioned on the primary key: that one shuffle
     serves the collapse, the key check and the join that flags repeated keys.
+    Size-checked catalog tables are small enough to skip it.
     """
-    return {name: t.get(name).repartition(*PRIMARY_KEYS[name]).distinct() for name in names}
+    out = {}
+    for name in names:
+        df = t.get(name)
+        out[name] = (df if t.is_small(name) else df.repartition(*PRIMARY_KEYS[name])).distinct()
+    return out
 
 
 def small_tables(t: Tables) -> frozenset:

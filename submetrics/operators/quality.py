@@ -166,13 +166,38 @@ ORPHAN_CHECKS = (
 
 
 def dq_orphan_keys(t: Tables, shared: SharedFacts | None = None) -> DataFrame:
-    """Child rows whose reference matches no parent; a NULL reference counts as an orphan."""
-    frames = [
-        orphan_count(t.get(child), col, t.get(parent), pkey, small_parent=t.is_small(parent),
-                     key_counts=shared.key_counts(child, col) if shared else None)
-        .select(F.lit(name).alias("check_name"), F.col("n").alias("offending_rows"))
-        for name, child, col, parent, pkey in ORPHAN_CHECKS
-    ]
+    """Child rows whose reference matches no parent; a NULL reference counts as an orphan.
+
+    Checks against the same large parent share one anti join: their per-key
+    counts are unioned, tagged with the check name, and joined to the
+    parent's keys once.
+    """
+    frames = []
+    by_parent: dict[str, list] = {}
+    for check in ORPHAN_CHECKS:
+        by_parent.setdefault(check[3], []).append(check)
+    for parent, checks in by_parent.items():
+        if len(checks) == 1 or t.is_small(parent):
+            for name, child, col, _, pkey in checks:
+                frames.append(
+                    orphan_count(t.get(child), col, t.get(parent), pkey, small_parent=t.is_small(parent),
+                                 key_counts=shared.key_counts(child, col) if shared else None)
+                    .select(F.lit(name).alias("check_name"), F.col("n").alias("offending_rows")))
+            continue
+        tagged = []
+        for name, child, col, _, _ in checks:
+            counts = shared.key_counts(child, col) if shared else None
+            if counts is None:
+                counts = t.get(child).groupBy(F.col(col).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+            tagged.append(counts.select(F.lit(name).alias("check_name"), "_k", "_n"))
+        pkey = checks[0][4]
+        keys = t.get(parent).select(F.col(pkey).alias("_k")).distinct()
+        missing = _union(tagged).join(keys, "_k", "left_anti").groupBy("check_name").agg(
+            F.sum("_n").cast("long").alias("offending_rows"))
+        names = t.spark.createDataFrame([(c[0],) for c in checks], "check_name string")
+        # Checks without any orphan still report 0; the name list is as long as the check list.
+        frames.append(F.broadcast(names).join(missing, "check_name", "left").select(
+            "check_name", F.coalesce("offending_rows", F.lit(0)).cast("long").alias("offending_rows")))
     return _union(frames)
 
 

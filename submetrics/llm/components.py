@@ -1,0 +1,43 @@
+"""Connected components of a link table, by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from submetrics.sources.storage import reliable_checkpoint
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hang each node's larger neighbours on its smallest neighbour (or itself)."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    return (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .where("a <> b").distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hang each node and its smaller neighbours on the smallest of them."""
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    moved = down.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.select("a", F.col("m").alias("b"))).where("a <> b").distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Smallest node that each linked node can reach: (node, component).
+
+    ``links`` has two long columns ``a`` and ``b``; direction, repeats and self-links do
+    not matter, and rows with a null end are ignored. Nodes without a link to another
+    node are absent. The number of passes grows with the logarithm of the longest chain.
+    """
+    links = reliable_checkpoint(links.toDF("a", "b").where("a <> b").distinct())
+    seen = None
+    while True:
+        links = reliable_checkpoint(_small_star(_large_star(links)))
+        state = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if state == seen:
+            break
+        seen = state
+    stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return stars.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

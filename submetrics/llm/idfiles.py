@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from submetrics.llm.encoding import byte_bpe
+from submetrics.llm.encoding import binary_column, byte_bpe, close_documents
 from submetrics.llm.inputs import read, slices, vocabulary_file
 from submetrics.sources.storage import scratch_path
 
@@ -61,7 +61,7 @@ def token_ranking(docs: DataFrame, path: str, text_column: str = "text") -> np.n
         total = np.zeros(bpe.size, np.int64)
         for batch in batches:
             for part in slices(batch, 0):
-                total += bpe.count(part.column(0).to_pylist())
+                total += np.bincount(bpe.encode(part.column(0))[0], minlength=bpe.size)
         met = np.flatnonzero(total)
         yield pa.record_batch([pa.array(met), pa.array(total[met])], names=["token", "n"])
 
@@ -82,18 +82,17 @@ def write_token_files(docs: DataFrame, folder: str, path: str, ranking: np.ndarr
     rank_of = np.argsort(ranking).astype(np.uint32)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, last = byte_bpe(path), np.array([end], "<u4").tobytes()
+        bpe = byte_bpe(path)
         file, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in slices(batch, 1):
-                ids = [bpe.encode(text or "") + last for text in part.column(1).to_pylist()]
-                control, data = encode_numbers(rank_of[np.frombuffer(b"".join(ids), "<u4")])
-                sizes = [len(x) // 4 for x in ids]
+                ids, bounds = close_documents(*bpe.encode(part.column(1)), end)
+                control, data = encode_numbers(rank_of[ids])
                 yield pa.record_batch(
                     [pa.array([file]), pa.array([start]), pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())),
-                     pa.array([sizes], pa.list_(pa.int64())), pa.array([control], pa.binary()),
+                     pa.array([np.diff(bounds)], pa.list_(pa.int64())), pa.array([control], pa.binary()),
                      pa.array([data], pa.binary())], names=["file", "start", "ids", "sizes", "control", "data"])
-                start += sum(sizes)
+                start += len(ids)
 
     rows = docs.select(F.col(id_column).cast("long").alias(id_column), text_column)
     (rows.repartitionByRange(id_column).sortWithinPartitions(id_column, text_column)
@@ -113,10 +112,10 @@ def read_token_files(spark: SparkSession, folder: str, ranking: np.ndarray, id_c
             for block in range(batch.num_rows):
                 ids, sizes, control, data, first = (batch.column(i)[block].as_py() for i in range(5))
                 bounds = np.concatenate([[0], np.cumsum(sizes)])
-                tokens = ranking[decode_numbers(control, data, int(bounds[-1]))].astype("<u4").tobytes()
+                tokens = ranking[decode_numbers(control, data, int(bounds[-1]))]
                 yield pa.record_batch(
                     [pa.array(ids, pa.int64()), pa.array(first + bounds[:-1]), pa.array(sizes, pa.int64()),
-                     pa.array([tokens[4 * a:4 * b] for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())],
+                     binary_column(tokens, bounds)],
                     names=[id_column, "start", "n_tokens", "ids"])
 
     located = blocks.join(F.broadcast(files), "file").select(

@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from submetrics.llm import spans
 from submetrics.llm.components import connected_components
 from submetrics.llm.inputs import read, size_in_bytes, slices
 from submetrics.llm.shingles import shingle_sets
@@ -37,13 +38,6 @@ COMMON_SHINGLES = 50_000
 BLOCK_SHINGLES = 4_000_000
 
 
-def _spans(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """All numbers of the half-open ranges, one range after the other."""
-    sizes = np.maximum(end - start, 0)
-    before = np.cumsum(sizes) - sizes
-    return np.arange(sizes.sum()) + np.repeat(start - before, sizes)
-
-
 class SetIndex:
     """Inverted lists over a block of sets, for finding its components of linked sets."""
 
@@ -60,8 +54,8 @@ class SetIndex:
         # Full lists: the owners of each shingle.
         by_token = np.argsort(self.tokens, kind="stable")
         self.owners = owner[by_token]
-        self.list_end = np.cumsum(np.bincount(self.tokens, minlength=len(count)))
-        self.list_start = np.concatenate([[0], self.list_end[:-1]])
+        self.list_size = np.bincount(self.tokens, minlength=len(count))
+        self.list_start = np.cumsum(self.list_size) - self.list_size
         # Prefix lists, ordered by shingle and position.
         self.prefix = self.sizes - -(-4 * self.sizes // 5) + 1
         self.width = int(self.sizes.max()) + 1
@@ -83,11 +77,11 @@ class SetIndex:
         start = np.searchsorted(self.prefix_keys, tokens * self.width)
         last = np.minimum(self.sizes[s] // 4 - at, self.width - 1)
         end = np.searchsorted(self.prefix_keys, tokens * self.width + last, side="right")
-        return self.prefix_owners[_spans(start, end)]
+        return self.prefix_owners[spans.gather(start, np.maximum(end - start, 0))]
 
     def common(self, tokens: np.ndarray) -> np.ndarray:
         """For each set of the block, how many of these shingles it has."""
-        return np.bincount(self.owners[_spans(self.list_start[tokens], self.list_end[tokens])], minlength=len(self.sizes))
+        return np.bincount(self.owners[spans.gather(self.list_start[tokens], self.list_size[tokens])], minlength=len(self.sizes))
 
     def components(self) -> np.ndarray:
         """For each set, the smallest row of the sets it is linked with, directly or through others."""

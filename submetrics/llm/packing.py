@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from submetrics.llm.encoding import byte_bpe
+from submetrics.llm.encoding import binary_column, byte_bpe, close_documents
 from submetrics.llm.inputs import read, slices, vocabulary_file
 from submetrics.sources.storage import reliable_checkpoint
 
@@ -145,20 +145,20 @@ def cut_documents(docs: DataFrame, path: str, capacity: int = SEQUENCE_TOKENS, e
     that all later ones fill a sequence. A null or empty text is the end id alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, last = byte_bpe(path), np.array([end], "<u4").tobytes()
+        bpe = byte_bpe(path)
         for batch in batches:
             for part in slices(batch, 1):
-                rows = []
-                for i, text in enumerate(part.column(1).to_pylist()):
-                    ids = bpe.encode(text or "") + last
-                    total = len(ids) // 4
-                    bounds = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
-                    rows += [(i, piece, a, b - a, ids[4 * a:4 * b])
-                             for piece, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))]
-                row, piece, start, length, ids = zip(*rows, strict=True)
+                ids, bounds = close_documents(*bpe.encode(part.column(1)), end)
+                total = np.diff(bounds)
+                count = -(-total // capacity)
+                row = np.repeat(np.arange(len(total)), count)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                first = (total - 1) % capacity + 1
+                start = np.where(piece > 0, first[row] + (piece - 1) * capacity, 0)
+                length = np.where(piece > 0, capacity, first[row])
                 yield pa.record_batch(
-                    [part.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
+                    [part.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start),
+                     pa.array(length), binary_column(ids, np.concatenate([[0], np.cumsum(length)]))],
                     names=[id_column, "piece", "start", "length", "ids"])
 
     rows = docs.select(id_column, text_column)

@@ -23,6 +23,7 @@ from submetrics.llm.inputs import read, slices, vocabulary_file
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 REMEMBERED_WORDS = 700_000
+SLICE_BYTES = 2_000_000
 _SPACE = b" \t\n\x0b\x0c\r"
 _SYMBOLS = b"#*$%&|<>"
 
@@ -153,7 +154,7 @@ def score_quality(docs: DataFrame, path: str, bands: dict[str, Band] | None = No
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, SLICE_BYTES):
                 columns = zip(*judged(part, 1, path, bands), strict=True)
                 yield pa.record_batch([part.column(0), *map(pa.array, columns, kinds)], names=[id_column, *names])
 
@@ -167,7 +168,7 @@ def keep_good(docs: DataFrame, path: str, bands: dict[str, Band] | None = None,
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, at):
+            for part in slices(batch, at, SLICE_BYTES):
                 yield part.filter(pa.array([row[6] for row in judged(part, at, path, bands)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

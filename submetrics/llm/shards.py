@@ -53,8 +53,8 @@ def measure(docs: DataFrame, path: str, id_column: str = "doc_id", text_column:
         bpe = byte_bpe(path)
         for batch in batches:
             for part in slices(batch, 1):
-                tokens = [len(bpe.encode(text)) // 4 for text in part.column(1).to_pylist()]
-                yield pa.record_batch([*part.columns[:1], pa.array(tokens, pa.int64()), *part.columns[2:]],
+                tokens = np.diff(bpe.encode(part.column(1))[1])
+                yield pa.record_batch([part.column(0), pa.array(tokens), *part.columns[2:]],
                                       names=[id_column, "tokens", "size", "text_crc32", "text_hash"])
 
     text = F.coalesce(F.col(text_column), F.lit(""))

@@ -2,44 +2,24 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
+from submetrics.llm import spans
+
 SHINGLE_WORDS = 5
-_U = np.uint64
-_BASE = 0x9E3779B97F4A7C15
-_LETTERS = np.random.default_rng(20240501).integers(1, 1 << 63, 256, np.uint64) | _U(1)
+_LETTERS = spans.LETTERS.copy()
 _LETTERS[65:91] = _LETTERS[97:123]  # A to Z count as a to z
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, modulo 2 to the 64."""
-    inverse = np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-    power = np.full(size, _BASE, np.uint64)
-    power[0] = inverse[0] = 1
-    return np.cumprod(power), np.cumprod(inverse)
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> _U(30))) * _U(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> _U(27))) * _U(0x94D049BB133111EB)
-    return values ^ (values >> _U(31))
-
-
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the number of words before each text (one more than texts).
 
     Words are runs of characters other than ASCII white space, with A to Z in lower
     case; a null text has none.
     """
-    texts = texts.fill_null("").cast(pa.large_binary())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    bounds = offsets - offsets[0]
+    data, bounds = spans.text_buffer(texts)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
     edge = np.zeros(len(data) + 1, bool)
@@ -48,11 +28,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     before, after = np.concatenate([[False], word[:-1]]), np.concatenate([word[1:], [False]])
     start = np.flatnonzero(word & (~before | edge[:-1]))
     end = np.flatnonzero(word & (~after | edge[1:])) + 1
-    power, inverse = _powers(1 << max(21, int(len(data)).bit_length()))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTERS[data] * power[:len(data)], out=total[1:])
-    hashes = _mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
-    return hashes, np.searchsorted(start, bounds)
+    return spans.hashes(data, start, end, _LETTERS)[0], np.searchsorted(start, bounds)
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -64,8 +40,8 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]
     words, bounds = word_hashes(texts)
     rolled = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for k in range(size):
-        rolled = rolled * _U(_BASE) + words[k:k + len(rolled)]
-    rolled = _mix(rolled)
+        rolled = spans.join(rolled, words[k:k + len(rolled)])
+    rolled = spans.mix(rolled)
     sets = []
     for first, last in zip(bounds[:-1], bounds[1:], strict=True):
         if last - first >= size:
@@ -73,6 +49,6 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]
         else:
             whole = np.full(min(1, last - first), last - first, np.uint64)
             for word in words[first:last]:
-                whole = _mix(whole * _U(_BASE) + word)
+                whole = spans.mix(spans.join(whole, word))
             sets.append(whole)
     return sets

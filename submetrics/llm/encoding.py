@@ -15,6 +15,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from submetrics.llm.inputs import read, slices, vocabulary_file
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 REMEMBERED_PIECES = 3_000_000
-_LAST_BUT_ONE = np.array([0xC2, 0x80, 0x81, 0x9A], np.uint8)
+_LAST_BUT_ONE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -71,7 +72,9 @@ class ByteBpe:
         first = _piece_starts(data, bounds)
         last = np.append(first[1:], len(data))
         ordered, loose = spans.hashes(data, first, last)
-        distinct, sample, piece = np.unique(ordered, return_index=True, return_inverse=True)
+        piece, distinct = pd.factorize(ordered)
+        sample = np.empty(len(distinct), np.int64)
+        sample[piece[::-1]] = np.arange(len(piece) - 1, -1, -1)
         if (loose[sample][piece] != loose).any():
             # Two different pieces share a hash: encode the texts one by one.
             ids = [self.encoding.encode_ordinary(text or "") for text in texts.to_pylist()]
@@ -84,7 +87,9 @@ class ByteBpe:
     def _look_up(self, pieces: np.ndarray, check: np.ndarray, data: np.ndarray, first: np.ndarray,
                  last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and number of each distinct piece's ids, and the ids they point into."""
-        at = np.searchsorted(self.known, pieces)
+        order = np.argsort(pieces)
+        at = np.empty(len(pieces), np.int64)
+        at[order] = np.searchsorted(self.known, pieces[order])
         near = np.minimum(at, max(len(self.known) - 1, 0))
         old = (self.known[near] == pieces) & (self.check[near] == check) if len(self.known) else np.zeros(len(pieces), bool)
         start, length = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
@@ -94,6 +99,7 @@ class ByteBpe:
         start[new] = len(self.ids) + np.cumsum(length[new]) - length[new]
         every = np.concatenate([self.ids, ids])
         if len(self.known) + len(new) <= REMEMBERED_PIECES:
+            new = order[~old[order]]
             self.known, self.check = np.insert(self.known, at[new], pieces[new]), np.insert(self.check, at[new], check[new])
             self.start, self.length = np.insert(self.start, at[new], start[new]), np.insert(self.length, at[new], length[new])
             self.ids = every
@@ -133,7 +139,7 @@ def _piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     before = np.concatenate([np.zeros(2, np.uint8), data])
     previous, earlier = before[1:-1], before[:-2]
     # White space beyond ASCII has one of these as its last byte but one.
-    visible = (previous > 32) & (previous < 127) | (previous > 127) & ~np.isin(earlier, _LAST_BUT_ONE)
+    visible = (previous > 32) & (previous < 127) | (previous > 127) & ~_LAST_BUT_ONE[earlier]
     start = (data == 32) & visible
     start[bounds[:-1][np.diff(bounds) > 0]] = True
     return np.flatnonzero(start)

@@ -12,6 +12,7 @@ one number that workers remember; the cost of a document grows with its words.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from submetrics.llm.inputs import read, slices
 
 #: At most so many labelled rows, and so many words from each (spread over the whole
 #: text), are used for fitting; the classifier is applied to whole texts of all rows.
-FIT_ROWS = 8_000
+FIT_ROWS = 5_000
 FIT_WORDS = 400
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -55,8 +56,14 @@ class Model:
     bias: float
 
 
-def fit(texts: list[list[bytes]], labels: np.ndarray, seed: int = 0) -> Model:
-    """Learn embeddings and softmax weights from the words of texts with labels 0 and 1.
+def feature_counts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashed rows of all words together, and how often each occurs."""
+    rows = [row for word, times in Counter(words).items() for row in features(word) * times]
+    return np.unique(np.array(rows, np.int32), return_counts=True)
+
+
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: int = 0) -> Model:
+    """Learn embeddings and softmax weights from the feature counts of texts with labels 0 and 1.
 
     Classes weigh the same however rare one is. With a single class the model answers
     that class's share for every text; with no rows it answers one half.
@@ -68,19 +75,14 @@ def fit(texts: list[list[bytes]], labels: np.ndarray, seed: int = 0) -> Model:
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     output, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
-    documents = []
-    known: dict[bytes, list[int]] = {}
-    for words in texts:
-        rows = [row for word in words for row in (known.get(word) or known.setdefault(word, features(word)))]
-        documents.append(np.unique(np.array(rows, np.int64), return_counts=True) if rows else None)
     weight = len(labels) / (2 * share)
     steps, step = EPOCHS * len(labels), 0
     for _ in range(EPOCHS):
         for i in rng.permutation(len(labels)):
             rate, step = RATE * (1 - step / steps), step + 1
-            if documents[i] is None:
+            rows, counts = texts[i]
+            if not len(rows):
                 continue
-            rows, counts = documents[i]
             part = (counts / counts.sum()).astype(np.float32)
             vector = part @ table[rows]
             logits = vector @ output + bias
@@ -158,13 +160,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> Model:
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [words_of(text or "") for text in batch.column(1).to_pylist()]
-            thinned = [w[::-(-len(w) // FIT_WORDS) or 1] for w in words]
-            yield pa.record_batch([batch.column(0), pa.array(thinned, pa.list_(pa.binary())), batch.column(2)],
-                                  names=["doc_id", "words", "quality"])
-
-    sample = rows.mapInArrow(thin, "doc_id long, words array<binary>, quality int").toArrow().to_pylist()
-    sample.sort(key=lambda row: (row["doc_id"], row["quality"], row["words"]))
-    return fit([row["words"] for row in sample], np.array([row["quality"] for row in sample], np.int64))
+            counted = [feature_counts(w[::-(-len(w) // FIT_WORDS) or 1]) for w in words]
+            rows, counts = zip(*counted, strict=True) if counted else ((), ())
+            yield pa.record_batch([batch.column(0), pa.array(rows, pa.list_(pa.int32())),
+                                   pa.array([c.astype(np.int32) for c in counts], pa.list_(pa.int32())), batch.column(2)],
+                                  names=["doc_id", "rows", "counts", "quality"])
+
+    kind = "doc_id long, rows array<int>, counts array<int>, quality int"
+    sample = rows.mapInArrow(thin, kind).toArrow().combine_chunks()
+    texts = [(r.values.to_numpy(), c.values.to_numpy()) for r, c in zip(sample["rows"], sample["counts"], strict=True)]
+    # The same order on every run, whichever task answered first.
+    order = sorted(range(len(texts)), key=lambda i: (sample["doc_id"][i].as_py(), sample["quality"][i].as_py(),
+                                                     texts[i][0].tobytes(), texts[i][1].tobytes()))
+    return fit([texts[i] for i in order], sample["quality"].to_numpy()[order])
 
 
 def run_classify_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ def test_classifier_on_held_out_labels(spark):
 
 def test_classifier_answers_for_odd_texts(texts):
     rows, frame = texts
-    one_class = classifier.fit([[b"a"]], np.array([1]))
+    one_class = classifier.fit([classifier.feature_counts([b"a"])], np.array([1]))
     scores = classifier.score_documents(frame, one_class).collect()
     assert len(scores) == len(rows) and all(r.score > 0.5 for r in scores)
     assert classifier.score_documents(frame, classifier.fit([], np.array([]))).first().score == 0.5

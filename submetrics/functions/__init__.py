@@ -1,8 +1,8 @@
 """Column expressions shared by the operators."""
 
 from submetrics.functions.columns import (
-    add_months_ts, as_ts, dec, margin_pct, month_of, months_covered, unit_hash, unit_uniform,
+    add_months_ts, as_ts, dec, margin_pct, month_of, months_covered, unit_hash,
 )
 
 __all__ = ["add_months_ts", "as_ts", "dec", "margin_pct", "month_of", "months_covered",
-           "unit_hash", "unit_uniform"]
+           "unit_hash"]

@@ -54,11 +54,6 @@ def unit_hash(salt: str, key) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 
-def unit_uniform(salt: str, key) -> Column:
-    """A repeatable uniform value in [0, 1) derived from a key and a salt."""
-    return unit_hash(salt, key) / F.lit(float(2 ** 32))
-
-
 def margin_pct(profit: Column, revenue: Column) -> Column:
     """100 * profit / revenue rounded half away from zero to 2 decimals; NULL at 0 revenue."""
     ratio = F.try_divide(profit * F.lit(Decimal(100)), revenue)

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from submetrics.operators.quality import orphan_count
-from submetrics.operators.skew import salted_join
 from submetrics.schema import (
     CURRENCY_PATTERN, ENUMS, FOREIGN_KEYS, MAX_LENGTHS, NON_NEGATIVE, PRIMARY_KEYS, SCHEMAS,
     TABLE_NAMES, UNIQUE_COLUMNS, required_columns,
 )
-from submetrics.sources.tables import Tables, conformance_problems, stored_schemas
+from submetrics.sources.tables import Tables, stored_schemas, table_path
 
 PARTIAL_UNIQUE_RULE = "ux_plan_price_one_active_per_interval"
 
@@ -28,10 +27,6 @@ class ContractViolation(ValueError):
     """Raised in strict mode when a table has rejected rows."""
 
 
-def _c(name: str) -> Column:
-    return F.col(f"`{name}`")
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -191,16 +186,14 @@ def _flag_repeats(df: DataFrame, cols: list[str], flag: str, nulls_offend: bool,
     return out.withColumn(flag, broken)
 
 
-def annotate(frames: dict[str, DataFrame], table: str, small: frozenset = frozenset(),
-             balance: bool = False) -> DataFrame:
+def annotate(frames: dict[str, DataFrame], table: str, small: frozenset = frozenset()) -> DataFrame:
     """The rows of ``frames[table]`` with ``reasons``: every contract rule each row breaks.
 
     ``frames`` maps table names to the (collapsed) tables; foreign keys are
     judged against the parents found there.  Parents named in ``small`` have
     a checked size and are broadcast.  A reference shared by very many rows
     (one account may own a large share of the events) is split at run time
-    by Adaptive Query Execution's skew-join handling; ``balance`` salts
-    sampled hot references explicitly instead.
+    by Adaptive Query Execution's skew-join handling.
     """
     df = frames[table]
     cols = df.columns
@@ -217,8 +210,6 @@ def annotate(frames: dict[str, DataFrame], table: str, small: frozenset = frozen
                     .distinct().withColumn(f"_fk{i}", F.lit(True)))
             if parent in small:
                 df = df.join(F.broadcast(keys), F.col(col) == F.col(f"_fk_key{i}"), "left")
-            elif balance:
-                df = salted_join(df, keys, [col], [f"_fk_key{i}"], F.struct(*PRIMARY_KEYS[table]), how="left")
             else:
                 df = df.join(keys, F.col(col) == F.col(f"_fk_key{i}"), "left")
             df = df.drop(f"_fk_key{i}")
@@ -259,52 +250,41 @@ def split_by_contract(frames: dict[str, DataFrame], table: str) -> tuple[DataFra
     return valid, rejected
 
 
-def contract_summary(tagged: DataFrame, table: str) -> DataFrame:
-    """(table_name, reason, rejected_rows): one row per reason carried, plus 'valid'."""
-    per_reason = (tagged.select(F.explode_outer("reasons").alias("reason"))
-                  .groupBy("reason").agg(F.count(F.lit(1)).alias("rejected_rows")))
-    valid = tagged.agg(F.count_if(F.size("reasons") == 0).alias("rejected_rows")).select(
-        F.lit("valid").alias("reason"), "rejected_rows")
-    rows = per_reason.filter(F.col("reason").isNotNull()).unionByName(valid)
-    return rows.select(F.lit(table).alias("table_name"), "reason",
-                       F.col("rejected_rows").cast("long").alias("rejected_rows"))
+def written_summary(written: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """(table_name, reason, rejected_rows) from each table's stored valid and rejected rows.
 
+    One row per reason that a row carries, and one row 'valid' with the valid rows.
+    """
+    parts = []
+    for table, (valid, rejected) in written.items():
+        reasons = rejected.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(
+            F.count(F.lit(1)).alias("rejected_rows"))
+        parts += [part.select(F.lit(table).alias("table_name"), "reason", "rejected_rows") for part in (
+            reasons, valid.agg(F.count(F.lit(1)).alias("rejected_rows")).withColumn("reason", F.lit("valid")))]
+    return _union(parts)
 
-def ingest_with_contract(t: Tables, strict: bool = False) -> DataFrame:
-    """Per table and reason the rows rejected by the contract, plus the valid count.
 
-    With ``strict`` any rejected row raises ``ContractViolation``.
-    """
-    frames = collapse(t)
-    small = small_tables(t)
-    summary = _union([contract_summary(annotate(frames, name, small), name) for name in TABLE_NAMES])
-    if strict:
-        bad = summary.filter((F.col("reason") != "valid") & (F.col("rejected_rows") > 0)).limit(20).collect()
-        if bad:
-            raise ContractViolation(", ".join(f"{r.table_name}/{r.reason}={r.rejected_rows}" for r in bad))
-    return summary
+def raise_on_rejected(summary: DataFrame) -> None:
+    """Stop with every table and reason that has rejected rows; the rule list bounds their number."""
+    bad = summary.filter(F.col("reason") != "valid").orderBy("table_name", "reason").collect()
+    if bad:
+        raise ContractViolation(", ".join(f"{r.table_name}/{r.reason}={r.rejected_rows}" for r in bad))
 
 
 def schema_conformance(spark, path: str) -> DataFrame:
-    """Declared against stored columns and types of each table, read from the file footers."""
-    found = stored_schemas(spark, path)
+    """Declared against stored columns and types of each table, read from every file's footer."""
     rows = []
     for table in TABLE_NAMES:
         declared = {f.name: f.dataType.simpleString() for f in SCHEMAS[table].fields}
-        have = {f.name: f.dataType.simpleString() for f in found[table].fields}
-        for col in list(declared) + [c for c in have if c not in declared]:
-            exp, got = declared.get(col), have.get(col)
+        files = [{f.name: f.dataType.simpleString() for f in schema.fields}
+                 for schema in stored_schemas(spark, table_path(path, table))]
+        for col in dict.fromkeys([*declared, *(c for have in files for c in have)]):
+            exp = declared.get(col)
+            # One file that departs from the declaration decides the column's status.
+            got = next((have.get(col) for have in files if have.get(col) != exp), exp)
             status = ("ok" if exp == got else "missing" if got is None
                       else "extra" if exp is None else "mismatch")
             rows.append((table, col, exp, got, status))
     schema = T.StructType([T.StructField(n, T.StringType()) for n in
                            ("table_name", "column_name", "expected_type", "found_type", "status")])
     return spark.createDataFrame(rows, schema)
-
-
-def require_conformance(spark, path: str) -> None:
-    """Stop a job before it reads a table with a missing or mistyped column."""
-    found = stored_schemas(spark, path)
-    problems = [p for name in TABLE_NAMES for p in conformance_problems(found[name], name)]
-    if problems:
-        raise ContractViolation("; ".join(problems))

@@ -401,10 +401,8 @@ def subscription_transitions(t: Tables) -> DataFrame:
 def plan_entitlements(t: Tables) -> DataFrame:
     """The feature-by-plan matrix: every plan with every feature, with its limits.
 
-    Both sides are size-checked catalog tables, so the full pairing is bounded.
+    Every pair is a row of the result, so the pairing does no more work than its answer.
     """
-    if not (t.is_small("plan") and t.is_small("feature")):
-        raise ValueError("the plan-by-feature matrix needs plan and feature within the catalog size bound")
     plans = t.lookup("plan").select("plan_id", "plan_name")
     features = t.lookup("feature").select("feature_id", "feature_name")
     grants = t.plan_feature.select("plan_id", "feature_id", "is_enabled", "daily_limit",

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from submetrics.functions import month_of, months_covered
-from submetrics.operators.skew import salted_join
 
 
 def events_in_terms(events: DataFrame, user_col: str, time_col: str, terms: DataFrame,
-                    term_cols: list[str], balance: bool = False) -> DataFrame:
+                    term_cols: list[str]) -> DataFrame:
     """Pairs of an event and a term of the same user with start <= time <= end.
 
     ``terms`` needs ``user_account_id``, ``plan_start_date`` and
@@ -29,8 +28,7 @@ def events_in_terms(events: DataFrame, user_col: str, time_col: str, terms: Data
 
     A (user, month) that is still hot is split at run time by Adaptive Query
     Execution's skew-join handling, which sizes the pieces from the actual
-    shuffle; ``balance`` salts sampled hot keys explicitly instead, for
-    sessions that run without it.
+    shuffle.
     """
     ev = events.withColumn("_bucket", month_of(time_col))
     tm = terms.select(
@@ -42,12 +40,8 @@ def events_in_terms(events: DataFrame, user_col: str, time_col: str, terms: Data
                                  inclusive_end=True)).alias("_term_bucket"),
     )
     inside = (F.col(time_col) >= F.col("_term_start")) & (F.col(time_col) <= F.col("_term_end"))
-    if balance:
-        joined = salted_join(ev, tm, [user_col, "_bucket"], ["_term_user", "_term_bucket"],
-                             F.struct(*events.columns), inside)
-    else:
-        cond = ((F.col(user_col) == F.col("_term_user")) & (F.col("_bucket") == F.col("_term_bucket")) & inside)
-        joined = ev.join(tm, cond, "inner")
+    cond = (F.col(user_col) == F.col("_term_user")) & (F.col("_bucket") == F.col("_term_bucket")) & inside
+    joined = ev.join(tm, cond, "inner")
     return joined.drop("_bucket", "_term_bucket", "_term_user", "_term_start", "_term_end")
 
 

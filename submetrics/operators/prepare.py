@@ -21,7 +21,7 @@ from submetrics.model import DEFAULT_AS_OF
 from submetrics.operators.quality import resolved_terms
 from submetrics.operators.ranking import global_row_number
 from submetrics.schema import TABLE_NAMES
-from submetrics.sources.tables import Tables
+from submetrics.sources.tables import BROADCAST_ROW_LIMIT, Tables
 
 TWO_32 = 2 ** 32
 
@@ -73,8 +73,7 @@ def build_subscriptions(signups: DataFrame, prices: DataFrame, tier_plans=TIER_P
         plan = F.when(F.col("tier") == tier, F.lit(name)).otherwise(plan)
         interval = F.when(F.col("tier") == tier, F.lit(every)).otherwise(interval)
     wanted = signups.select("user_account_id", "start", plan.alias("plan_name"), interval.alias("billing_interval"))
-    # Current prices are a filtered catalog table, small by construction.
-    matched = wanted.join(F.broadcast(prices.select("plan_name", "billing_interval", "plan_price_id")),
+    matched = wanted.join(prices.select("plan_name", "billing_interval", "plan_price_id"),
                           ["plan_name", "billing_interval"])
     end = add_months_ts(F.col("start"), _interval_months(F.col("billing_interval")))
     return matched.select("user_account_id", "plan_price_id", "billing_interval",
@@ -86,14 +85,15 @@ def billing_schedule(t: Tables, as_of: dt.date = DEFAULT_AS_OF, periods: int = 1
                      plans=("Pro",)) -> DataFrame:
     """Charges each paid subscription owes up to as_of's midnight, at list price.
 
-    Charge i falls i - 1 billing intervals after the original start.
+    Charge i falls i - 1 billing intervals after the original start; without
+    periods there are no charges.
     """
     c = F.col
     terms = resolved_terms(t).filter(c("plan_name").isin(*plans))
     charges = terms.select(
         "subscription_id", "plan_start_date", "billing_interval", c("price").alias("amount"),
         c("price_currency").alias("currency_code"),
-        F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("charge_number"))
+        F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("charge_number")).filter(c("charge_number").between(1, periods))
     step = _interval_months(c("billing_interval")) * (c("charge_number") - 1)
     dated = charges.withColumn("charge_date", add_months_ts(c("plan_start_date"), step))
     return (dated.filter(c("charge_date") <= as_ts(as_of))
@@ -145,16 +145,19 @@ def expand_rows(df: DataFrame, count: Column, seq: str = "seq") -> DataFrame:
 def assign_dimension(df: DataFrame, key: str, dim: DataFrame, dim_key: str, salt: str = "") -> DataFrame:
     """Attach to each row the dimension row at position floor(u * S) in ``dim_key`` order.
 
-    The dimension is a small catalog table: it is numbered once (its size is
-    counted first) and broadcast.
+    A dimension within the broadcast bound is numbered in one task and broadcast;
+    a larger one is numbered and joined by shuffles, with the same result.
     """
     size = dim.count()
     if size == 0:
         return df.withColumn(dim_key, F.lit(None).cast("long"))
-    numbered = dim.select(dim_key, F.row_number().over(Window.orderBy(dim_key)).alias("_pos"))
+    if size <= BROADCAST_ROW_LIMIT:
+        numbered = F.broadcast(dim.select(dim_key, F.row_number().over(Window.orderBy(dim_key)).alias("_pos")))
+    else:
+        numbered = global_row_number(dim.select(dim_key), [F.col(dim_key).asc_nulls_first()], "_pos")
     # floor(u * S) computed exactly on integers: (hash * S) >> 32.
     picked = df.withColumn("_pos", F.shiftright(unit_hash(salt, key) * F.lit(size), 32) + 1)
-    return picked.join(F.broadcast(numbered), "_pos", "left").drop("_pos")
+    return picked.join(numbered, "_pos", "left").drop("_pos")
 
 
 def assign_ids(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:

@@ -86,15 +86,11 @@ def monthly_revenue_by_plan(t: Tables) -> DataFrame:
     plans = t.lookup("plan").select("plan_id", "plan_name")
     pay = (t.payment.filter(F.col("payment_status") == "succeeded")
            .select("subscription_id", "amount", "currency_code", month_of("payment_date").alias("month_ref")))
-    # Pre-aggregate per subscription and month before the join: a term has few
-    # payments, and the partial aggregate keeps the shuffle small.
-    per_sub = (pay.groupBy("subscription_id", "month_ref", "currency_code")
-               .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")))
     subs = t.subscription.select("subscription_id", "plan_price_id")
-    linked = per_sub.join(subs, "subscription_id").join(prices, "plan_price_id").join(plans, "plan_id")
+    linked = pay.join(subs, "subscription_id").join(prices, "plan_price_id").join(plans, "plan_id")
     return (linked.groupBy("month_ref", "plan_name", "billing_interval", "currency_code")
             .agg(F.sum("amount").cast(D20_2).alias("gross_revenue"),
-                 F.sum("n").cast("long").alias("payment_count")))
+                 F.count(F.lit(1)).alias("payment_count")))
 
 
 def monthly_ai_cost_by_user(t: Tables, m: CostModel = DEFAULT_MODEL) -> DataFrame:

@@ -8,9 +8,11 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from submetrics.model import DEFAULT_AS_OF
 from submetrics.operators import contracts as ct
@@ -23,6 +25,10 @@ from submetrics.sources.storage import scratch_path
 from submetrics.sources.store import TableStore
 from submetrics.sources.tables import Tables, load_tables, table_path, tables_from_frames
 
+#: Each table's columns with the reasons for which a row was rejected.
+QUARANTINE = {name: StructType([*SCHEMAS[name].fields, StructField("reasons", ArrayType(StringType()))])
+              for name in TABLE_NAMES}
+
 ACTIVITY_TABLES = ("ad_impression", "ai_request", "document_metadata")
 
 
@@ -41,15 +47,38 @@ def link_delivered(store: TableStore, path: str) -> None:
 
 
 def _stage_split(store: TableStore, frames: dict[str, DataFrame], names, small=frozenset()) -> list:
+    """Write valid and rejected rows of each table in one pass; returns the entries that publish them."""
     entries = []
     for name in names:
-        tagged = ct.annotate(frames, name, small).persist()
-        entries += store.stage_table(name, tagged.filter(F.size("reasons") == 0).drop("reasons"))
-        entries += store.stage_table(f"quarantine_{name}", tagged.filter(F.size("reasons") > 0))
-        tagged.unpersist()
+        location = store.new_location(name)
+        (ct.annotate(frames, name, small).withColumn("_valid", F.size("reasons") == 0)
+         .write.partitionBy("_valid").parquet(location))
+        files = store.spark.read.schema(QUARANTINE[name]).parquet(location).inputFiles()
+        for folder, table in (("_valid=true", name), ("_valid=false", f"quarantine_{name}")):
+            if any(f"/{folder}/" in file for file in files):
+                entries += [(table, "", f"{location}/{folder}"), *((table, p, None) for p in store.parts(table) if p)]
+            else:
+                entries += store.stage_table(table, store.spark.createDataFrame([], QUARANTINE[name]))
     return entries
 
 
+def ingest_with_contract(t: Tables, store: TableStore, strict: bool = False) -> DataFrame:
+    """Write valid rows per table and rejected rows with all their reasons to a quarantine.
+
+    Returns, per table and reason, the rejected rows that were written, and the
+    valid ones. With ``strict`` any rejected row raises ``ContractViolation`` and
+    nothing is published.
+    """
+    entries = _stage_split(store, ct.collapse(t), TABLE_NAMES, ct.small_tables(t))
+    written = {table: store.spark.read.schema(QUARANTINE[table.removeprefix("quarantine_")]).parquet(location)
+               for table, _, location in entries if location}
+    summary = ct.written_summary({name: (written[name], written[f"quarantine_{name}"]) for name in TABLE_NAMES})
+    if strict:
+        ct.raise_on_rejected(summary)
+    store.commit(entries, tag="ingest")
+    return summary
+
+
 def setup_refresh(t: Tables, store: TableStore) -> DataFrame:
     """Guard inputs, split each table by its contract, replace the stored tables with valid rows.
 
@@ -87,16 +116,19 @@ def refresh_activity_tables(t: Tables, store: TableStore) -> DataFrame:
     return pr.row_counts(stored_tables(store), ACTIVITY_TABLES)
 
 
-def append_validated(t: Tables, store: TableStore, batch: str = "delivered",
+def append_validated(t: Tables, store: TableStore, batch: str | None = None,
                      incoming: DataFrame | None = None, table: str = "ai_request") -> DataFrame:
     """Append a batch of rows to a stored table after checking it against the contract.
 
     The batch (by default the delivered table) collapses its repeats; rows
     breaking a rule of the table, judged against the delivered parents, or
-    whose key is already stored, are quarantined with their reasons.  The
-    batch is one part of the stored table, so appending the same batch again
-    adds nothing.  Returns (appended_rows, rejected_rows).
+    whose key is already stored, are quarantined with their reasons.  Each
+    append adds parts of its own and leaves earlier ones alone; appending the
+    same rows again adds nothing, neither valid rows nor rejected ones that the
+    quarantine already holds.  ``batch`` labels the append in the manifest.
+    Returns (appended_rows, rejected_rows).
     """
+    part = uuid.uuid4().hex
     key = list(PRIMARY_KEYS[table])
     batch_rows = (incoming if incoming is not None else t.get(table)).distinct()
     parents = {parent for child, _, parent, _ in FOREIGN_KEYS if child == table and parent != table}
@@ -115,24 +147,23 @@ def append_validated(t: Tables, store: TableStore, batch: str = "delivered",
     appended = valid.count()
     entries = []
     if appended:
-        entries.append(store.stage_batch(table, valid, batch))
-        entries.append(store.stage_batch(f"quarantine_{table}", rejected, batch))
-    store.commit(entries, tag=f"append:{table}:{batch}")
+        entries.append(store.stage_batch(table, valid, part))
+    held = store.read(f"quarantine_{table}")
+    row = F.to_json(F.struct(*SCHEMAS[table].names))
+    new = rejected if held is None else rejected.join(held.select(row.alias("_row")).distinct(), row == F.col("_row"), "left_anti")
+    if not new.isEmpty():
+        entries.append(store.stage_batch(f"quarantine_{table}", new, part))
+    store.commit(entries, tag=f"append:{table}:{batch or part}")
     result = t.spark.createDataFrame([(appended, rejected.count())], "appended_rows bigint, rejected_rows bigint")
     tagged.unpersist()
     return result
 
 
-def seed_catalog(store: TableStore) -> list[str]:
-    """Write the starter catalog into a store for every catalog table it lacks; returns those written."""
-    from submetrics.sources.catalog import starter_catalog
+def seed_catalog(store: TableStore, catalog: dict[str, DataFrame]) -> list[str]:
+    """Write the given catalog tables into a store where it lacks them; returns those written."""
     current = {r.table_name for r in store.current() if r.location}
-    frames = starter_catalog(store.spark)
-    missing = [name for name in frames if name not in current]
-    entries = []
-    for name in missing:
-        entries += store.stage_table(name, frames[name])
-    store.commit(entries, tag="seed")
+    missing = [name for name in catalog if name not in current]
+    store.commit([entry for name in missing for entry in store.stage_table(name, catalog[name])], tag="seed")
     return missing
 
 
@@ -144,6 +175,8 @@ def profitability_upsert(t: Tables, store: TableStore, from_month: dt.date) -> D
     touched.  All months are published by one manifest commit, so a stopped
     run leaves no partial month and a rerun gives the same table.
     """
+    if from_month.day != 1:
+        raise ValueError(f"from_month must be the first day of a month, not {from_month}")
     fresh = pf.monthly_user_profitability(t, since=from_month)
     entries = store.stage_months("monthly_user_profitability", fresh, refresh_from=from_month)
     store.commit(entries, tag=f"upsert:{from_month.isoformat()}")
@@ -163,6 +196,10 @@ def run_setup_refresh(spark: SparkSession, path: str, store: str | None = None)
     return setup_refresh(load_tables(spark, path), _store(spark, store, "setup"))
 
 
+def run_ingest_with_contract(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    return ingest_with_contract(load_tables(spark, path), _store(spark, store, "ingest"))
+
+
 def run_validate_run(spark: SparkSession, path: str, as_of: dt.date = DEFAULT_AS_OF,
                      report_path: str | None = None) -> DataFrame:
     quality, report = validate_run(load_tables(spark, path), as_of)

@@ -85,7 +85,6 @@ run_check_lengths = _contract(ct.check_lengths)
 run_check_non_negative = _contract(ct.check_non_negative)
 run_check_row_rules = _contract(ct.check_row_rules)
 run_check_partial_unique = _contract(ct.check_partial_unique)
-run_ingest_with_contract = _contract(ct.ingest_with_contract)
 
 
 def run_schema_conformance(spark: SparkSession, path: str) -> DataFrame:

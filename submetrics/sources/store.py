@@ -36,6 +36,14 @@ MANIFEST_SCHEMA = T.StructType([
 
 MONTH_DIR = "_month"
 
+#: Spark's folder name for rows without a value in the partition column.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
+
+def month_part(month: dt.date | None) -> str:
+    """Name of a month's part; rows without a month have one of their own."""
+    return f"month={month.isoformat() if month else 'none'}"
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -93,7 +101,7 @@ class TableStore:
 
         Month parts are named ``month=YYYY-MM-DD`` or ``month=YYYY-MM-DD/batch=<id>``.
         """
-        wanted = {f"month={m.isoformat()}" for m in months}
+        wanted = {month_part(m) for m in months}
         locations = sorted(loc for part, loc in self.parts(table).items() if part.split("/")[0] in wanted)
         if not locations:
             return None
@@ -117,6 +125,16 @@ class TableStore:
         """An entry that makes an existing Parquet location the table's current version."""
         return (table, "", location)
 
+    def _written_months(self, location: str) -> list[tuple[dt.date | None, str]]:
+        """The months a write left at ``location`` and their folders, read from the folder names."""
+        try:
+            files = self.spark.read.parquet(location).inputFiles()
+        except AnalysisException:  # a write without rows leaves no file to take a schema from
+            files = []
+        names = {file.rsplit("/", 2)[1].removeprefix(f"{MONTH_DIR}=") for file in files}
+        return [(None if name == NO_MONTH else dt.date.fromisoformat(name), f"{location}/{MONTH_DIR}={name}")
+                for name in sorted(names)]
+
     def stage_months(self, table: str, df: DataFrame, month_col: str = "month_ref",
                      refresh_from: dt.date | None = None, months: list | None = None):
         """Write ``df`` as new versions of the months it holds.
@@ -131,15 +149,13 @@ class TableStore:
         order = [MONTH_DIR] + (["user_account_id"] if "user_account_id" in df.columns else [])
         (laid.repartitionByRange(*order).write.mode("errorifexists")
          .partitionBy(MONTH_DIR).parquet(location))
-        written = [r[0] for r in df.select(month_col).distinct().collect()]
-        entries = [(table, f"month={m.isoformat()}", f"{location}/{MONTH_DIR}={m.isoformat()}")
-                   for m in written if m is not None]
+        entries = [(table, month_part(m), folder) for m, folder in self._written_months(location)]
         keep = {e[1] for e in entries}
         for part in self.parts(table):
             if not part.startswith("month="):
                 continue
-            month = dt.date.fromisoformat(part[len("month="):])
-            stale = (refresh_from is not None and month >= refresh_from) or (months and month in months)
+            month = None if part == month_part(None) else dt.date.fromisoformat(part[len("month="):])
+            stale = (refresh_from is not None and (month is None or month >= refresh_from)) or (months and month in months)
             if stale and part not in keep:
                 entries.append((table, part, None))
         if "" in self.parts(table):
@@ -154,9 +170,7 @@ class TableStore:
         location = self.new_location(table)
         (df.withColumn(MONTH_DIR, F.col(month_col)).repartition(MONTH_DIR).write.mode("errorifexists")
          .partitionBy(MONTH_DIR).parquet(location))
-        months = [r[0] for r in df.select(month_col).distinct().collect() if r[0] is not None]
-        return [(table, f"month={m.isoformat()}/batch={batch}", f"{location}/{MONTH_DIR}={m.isoformat()}")
-                for m in months]
+        return [(table, f"{month_part(m)}/batch={batch}", folder) for m, folder in self._written_months(location)]
 
     def stage_batch(self, table: str, df: DataFrame, batch: str) -> tuple[str, str, str]:
         """Write one appended batch to a fresh folder.

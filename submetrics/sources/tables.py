@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,11 @@ from submetrics.schema import CATALOG_TABLES, SCHEMAS, TABLE_NAMES
 # A catalog table is broadcast only when it holds at most this many rows.
 BROADCAST_ROW_LIMIT = 100_000
 
-# Footer checks already passed in this process, by session and location.
-_CONFORMING: set[tuple[str, str]] = set()
+# Footers read at the same time when the files of a table are checked.
+FOOTER_JOBS = 16
+
+# Checks already passed in this process, by session, location and files.
+_CONFORMING: set[tuple[str, str, frozenset]] = set()
 
 
 class SchemaMismatchError(ValueError):
@@ -32,9 +37,14 @@ def table_path(path: str, name: str) -> str:
     return os.path.join(path, f"{name}.parquet")
 
 
-def stored_schemas(spark: SparkSession, path: str, names=TABLE_NAMES) -> dict:
-    """Schemas as found in the Parquet footers, without reading any rows."""
-    return {name: spark.read.parquet(table_path(path, name)).schema for name in names}
+def stored_schemas(spark: SparkSession, location: str) -> list:
+    """The schema of every file of a stored table, from the footers alone.
+
+    Spark reads each footer in a job of its own; several jobs run side by side.
+    """
+    files = sorted(spark.read.parquet(location).inputFiles())
+    with ThreadPoolExecutor(FOOTER_JOBS) as pool:
+        return list(pool.map(lambda file: spark.read.parquet(unquote(file)).schema, files))
 
 
 def conformance_problems(found, name: str) -> list[str]:
@@ -53,17 +63,17 @@ def conformance_problems(found, name: str) -> list[str]:
 def read_table(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
     """Read one table with its declared schema.
 
-    With ``check`` the footer schema is compared first (once per session and
-    location) and a missing or mistyped column stops the job before any row
-    is read.
+    With ``check`` the schema of every file is compared first, once per session and
+    set of files, and a missing or mistyped column stops the job before any row is read.
     """
     location = table_path(path, name)
-    key = (spark.sparkContext.applicationId, location)
-    if check and key not in _CONFORMING:
-        problems = conformance_problems(spark.read.parquet(location).schema, name)
-        if problems:
-            raise SchemaMismatchError("; ".join(problems))
-        _CONFORMING.add(key)
+    if check:
+        key = (spark.sparkContext.applicationId, location, frozenset(spark.read.parquet(location).inputFiles()))
+        if key not in _CONFORMING:
+            problems = [p for schema in stored_schemas(spark, location) for p in conformance_problems(schema, name)]
+            if problems:
+                raise SchemaMismatchError("; ".join(dict.fromkeys(problems)))
+            _CONFORMING.add(key)
     return spark.read.schema(SCHEMAS[name]).parquet(location)
 
 

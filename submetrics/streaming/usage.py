@@ -29,10 +29,15 @@ from submetrics.sources.tables import table_path
 KEY = ["user_account_id", "month_ref"]
 
 
-def read_stream(spark: SparkSession, location: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's Parquet files as a stream, read with the declared schema."""
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(location))
+def read_stream(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table's Parquet files as a stream, read with the declared schema.
+
+    A batch takes all files that have arrived, or at most ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(location)
 
 
 def _committed(store: TableStore, table: str, batch_id: int) -> bool:

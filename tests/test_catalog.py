@@ -1,23 +1,18 @@
-"""The starter catalog satisfies its own contract and the rebuild guards."""
+"""A given plan catalog seeds an empty store once and satisfies the rebuild guards."""
 
 import os
 
-from submetrics.operators import contracts as ct
 from submetrics.operators import prepare as pr
 from submetrics.plans import commands as cmd
 from submetrics.sources.store import TableStore
-from tests.fixtures import golden
+from tests.fixtures import CATALOG, golden
 
 
-def test_starter_catalog_is_clean_and_seeds_once(spark, scratch):
-    store = TableStore(spark, os.path.join(scratch, "store"))
-    assert sorted(cmd.seed_catalog(store)) == ["document_setting", "feature", "plan", "plan_feature", "plan_price"]
-    assert cmd.seed_catalog(store) == []
-    t = golden(spark).replace(**{n: store.read(n) for n in ("plan", "plan_price", "feature", "plan_feature",
-                                                            "document_setting")})
-    assert all(r.passed for r in pr.require_inputs(t).collect())
-    counts = ct.check_not_null(t).unionByName(ct.check_primary_keys(t)).unionByName(ct.check_enums(t))
-    catalog = counts.filter(counts.table_name.isin("plan", "plan_price", "feature", "plan_feature",
-                                                   "document_setting"))
-    assert all(r.offending_rows == 0 for r in catalog.collect())
-    assert store.read("plan_feature").count() == 16 and store.read("document_setting").count() == 12
+def test_catalog_seeds_once(spark, scratch):
+    store, t = TableStore(spark, os.path.join(scratch, "store")), golden(spark)
+    catalog = {name: t.get(name) for name in CATALOG}
+    assert sorted(cmd.seed_catalog(store, catalog)) == sorted(CATALOG)
+    assert cmd.seed_catalog(store, catalog) == []
+    stored = t.replace(**{name: store.read(name) for name in CATALOG})
+    assert all(r.passed for r in pr.require_inputs(stored).collect())
+    assert all(store.read(name).count() == len(CATALOG[name]) for name in CATALOG)

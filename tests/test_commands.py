@@ -19,8 +19,8 @@ from tests.conftest import data_dir
 
 
 def _valid_counts(t, names):
-    summary = ct.ingest_with_contract(t).filter(F.col("reason") == "valid").collect()
-    return {r.table_name: r.rejected_rows for r in summary if r.table_name in names}
+    frames = ct.collapse(t)
+    return {name: ct.split_by_contract(frames, name)[0].count() for name in names}
 
 
 def test_setup_writes_valid_rows_and_is_repeatable(spark, scratch):
@@ -129,3 +129,49 @@ def test_append_payments_in_two_batches(spark, scratch):
     assert a.appended_rows + b.appended_rows == valid
     assert store.read("payment").count() == valid
     assert store.read("payment").select("payment_id").distinct().count() == valid
+
+
+def test_appends_keep_earlier_rows_and_quarantine_every_rejection(spark, scratch):
+    t = load_tables(spark, data_dir("sf0.001"))
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    day = F.to_date("request_time")
+    first, second = (t.ai_request.where(day == d) for d in (dt.date(2024, 5, 6), dt.date(2024, 5, 7)))
+    counts = [cmd.append_validated(t, store, incoming=rows).first() for rows in (first, second)]
+    assert all(c.appended_rows for c in counts)
+    assert store.read("ai_request").count() == sum(c.appended_rows for c in counts)
+    cmd.append_validated(t, store, incoming=first)
+    assert store.read("ai_request").count() == sum(c.appended_rows for c in counts)
+    # Made-up request types make every row of a batch invalid.
+    bad = t.ai_request.where(day == dt.date(2024, 5, 8)).withColumn("request_type", F.lit("unknown"))
+    fresh = TableStore(spark, os.path.join(scratch, "bad"))
+    for _ in range(2):
+        assert cmd.append_validated(t, fresh, incoming=bad).first().appended_rows == 0
+        assert fresh.read("quarantine_ai_request").count() == bad.distinct().count()
+
+
+def test_ingest_writes_what_it_counts_and_strict_mode_stops(spark, scratch):
+    t = load_tables(spark, data_dir("odd"))
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    summary = {(r.table_name, r.reason): r.rejected_rows for r in cmd.ingest_with_contract(t, store).collect()}
+    for name, df in ct.collapse(t, ("user_account", "payment", "plan")).items():
+        valid, rejected = store.read(name).count(), store.read(f"quarantine_{name}").count()
+        assert (valid, valid + rejected) == (summary[name, "valid"], df.count())
+    strict = TableStore(spark, os.path.join(scratch, "strict"))
+    with pytest.raises(ct.ContractViolation, match="user_account/"):
+        cmd.ingest_with_contract(t, strict, strict=True)
+    assert strict.current() == []
+
+
+def test_rows_without_a_month_are_stored(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    rows = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (2, None)], "user_account_id long, month_ref date")
+    for _ in range(2):
+        store.commit(store.stage_months("totals", rows))
+        assert same_rows(spark_rows(store.read("totals")), [(1, dt.date(2024, 1, 1)), (2, None)])
+    assert spark_rows(store.read_months("totals", [None])) == [(2, None)]
+
+
+def test_upsert_refuses_a_day_inside_a_month(spark, scratch):
+    t = load_tables(spark, data_dir("sf0.001"))
+    with pytest.raises(ValueError, match="first day"):
+        cmd.profitability_upsert(t, TableStore(spark, scratch), dt.date(2024, 7, 15))

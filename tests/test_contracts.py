@@ -1,10 +1,12 @@
 """Contract checks agree with SQL; the contract split accounts for every collapsed row."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from submetrics.operators import contracts as ct
 from submetrics.operators.sqltext import load_sql
-from submetrics.sources.tables import load_tables
+from submetrics.schema import TABLE_NAMES
+from submetrics.sources.tables import SchemaMismatchError, load_tables
 from tests.compare import diff, duck_rows, same_rows, spark_rows
 from tests.conftest import data_dir
 from tests.fixtures import make_tables, ts
@@ -34,8 +36,9 @@ def test_matches_sql(spark, scale, name, build):
 def test_split_adds_up_and_matches_counts(spark):
     path = data_dir("odd")
     t = load_tables(spark, path)
-    summary = {(r.table_name, r.reason): r.rejected_rows for r in ct.ingest_with_contract(t).collect()}
     frames = ct.collapse(t)
+    summary = {(r.table_name, r.reason): r.rejected_rows for r in ct.written_summary(
+        {name: ct.split_by_contract(frames, name) for name in frames}).collect()}
     for name, df in frames.items():
         valid, rejected = ct.split_by_contract(frames, name)
         assert valid.count() + rejected.count() == df.count()
@@ -67,3 +70,17 @@ def test_rules_fire_on_made_up_rows(spark):
 def test_schema_conformance_all_ok(spark):
     rows = ct.schema_conformance(spark, data_dir("sf0.001")).collect()
     assert rows and all(r.status == "ok" for r in rows)
+
+
+def test_one_departing_file_stops_the_job_and_shows(spark, scratch):
+    source = data_dir("sf0.001")
+    for name in TABLE_NAMES:
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    requests = spark.read.parquet(f"{source}/ai_request.parquet")
+    requests.drop("context_length").withColumn("note", F.lit("x")).write.mode("append").parquet(f"{scratch}/ai_request.parquet")
+    (spark.read.parquet(f"{source}/plan.parquet").withColumn("plan_name", F.lit(1))
+     .write.mode("append").parquet(f"{scratch}/plan.parquet"))
+    status = {(r.table_name, r.column_name): r.status for r in ct.schema_conformance(spark, scratch).collect() if r.status != "ok"}
+    assert status == {("ai_request", "context_length"): "missing", ("ai_request", "note"): "extra", ("plan", "plan_name"): "mismatch"}
+    with pytest.raises(SchemaMismatchError, match="context_length is missing"):
+        load_tables(spark, scratch).ai_request.count()

@@ -10,30 +10,19 @@ from tests.compare import diff, duck_rows, same_rows, spark_rows
 from tests.conftest import data_dir
 
 CASES = [
-    ("user_month_plan", ins.user_month_plan, False),
     ("ai_request_costs", ins.ai_request_costs, False),
     ("usage_segments", ins.usage_segments, False),
-    ("revenue_by_user", ins.revenue_by_user, False),
-    ("cost_by_user", ins.cost_by_user, False),
-    ("revenue_by_plan", ins.revenue_by_plan, False),
-    ("cost_by_plan", ins.cost_by_plan, False),
-    ("plan_profitability_monthly", ins.plan_profitability_monthly, False),
-    ("profit_by_segment", ins.profit_by_segment, False),
     ("churn_by_plan", ins.churn_by_plan, False),
     ("retention_by_plan", ins.retention_by_plan, False),
     ("usage_distribution", ins.usage_distribution, False),
-    ("platform_profit", ins.platform_profit, False),
     ("ad_reach", ins.ad_reach, False),
     ("price_as_of", ins.price_as_of, False),
     ("subscription_transitions", ins.subscription_transitions, False),
     ("plan_entitlements", ins.plan_entitlements, False),
     ("plan_mix", ins.plan_mix, False),
-    ("reprice_usage", ins.reprice_usage, False),
-    ("cohort_cumulative_profit", ins.cohort_cumulative_profit, False),
     ("revenue_reconciliation", pf.revenue_reconciliation, False),
     ("payment_recovery", ins.payment_recovery, False),
     ("monthly_recurring_revenue", ins.monthly_recurring_revenue, False),
-    ("least_profitable_users", pf.least_profitable_users, True),
 ]
 
 

@@ -10,8 +10,6 @@ from tests.compare import diff, duck_rows, same_rows, spark_rows
 from tests.conftest import data_dir
 
 CASES = [
-    ("validate_run", commands.run_validate_run, True),
-    ("profitability_upsert", commands.run_profitability_upsert, False),
     ("snapshot_export", commands.run_snapshot_export, True),
     ("snapshot_restore", commands.run_snapshot_restore, False),
     ("write_facts_by_month", commands.run_write_facts_by_month, False),

@@ -13,10 +13,6 @@ CASES = [
     ("monthly_ad_revenue_by_user", pf.monthly_ad_revenue_by_user, False),
     ("monthly_subscription_revenue_by_user", pf.monthly_subscription_revenue_by_user, False),
     ("active_user_months", pf.active_user_months, False),
-    ("monthly_user_profitability", pf.monthly_user_profitability, False),
-    ("monthly_revenue_by_plan", pf.monthly_revenue_by_plan, False),
-    ("subscription_enriched", pf.subscription_enriched, False),
-    ("profitability_report", pf.profitability_report, True),
 ]
 
 

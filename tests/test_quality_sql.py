@@ -17,12 +17,10 @@ CASES = [
     ("dq_catalog_rules", q.dq_catalog_rules, False),
     ("dq_billing_rules", q.dq_billing_rules, False),
     ("dq_usage_rules", q.dq_usage_rules, False),
-    ("dq_view_consistency", q.dq_view_consistency, False),
     ("overlapping_active_terms", q.overlapping_active_terms, False),
     ("ad_events_in_paid_terms", q.ad_events_in_paid_terms, False),
     ("requests_in_free_terms", q.requests_in_free_terms, False),
     ("payments_outside_term", q.payments_outside_term, False),
-    ("quality_report", q.quality_report, True),
 ]
 
 

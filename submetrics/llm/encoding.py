@@ -26,7 +26,7 @@ from submetrics.llm.inputs import read, slices, vocabulary_file
 #: The split pattern published with the vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_PIECES = 3_000_000
+REMEMBERED_PIECES = 2_000_000
 _LAST_BUT_ONE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
 
 

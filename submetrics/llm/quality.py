@@ -12,12 +12,14 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
+from submetrics.llm import spans
 from submetrics.llm.inputs import read, slices, vocabulary_file
 
 MIN_WORDS = 50
@@ -61,19 +63,26 @@ class Fertility:
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.size = self.model.get_piece_size()
         self.is_byte = np.array([self.model.is_byte(i) or self.model.is_unknown(i) for i in range(self.size)])
-        self.ids: dict[bytes, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
         self.number: dict[bytes, int] = {}
+        self.length, self.start = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint16 if self.size <= 1 << 16 else np.uint32)
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self.ids) > REMEMBERED_WORDS:
-            self.ids, self.number = {}, {}
-        new = list(words.difference(self.ids))
-        for word, ids in zip(new, self.model.encode([w.decode() for w in new], num_threads=1), strict=True):
-            self.ids[word] = np.array(ids, np.uint32).tobytes()
-            self.number[word] = len(self.number)
+        if len(self.number) > REMEMBERED_WORDS:
+            self.forget()
+        new = [word for word in words if word not in self.number]
+        ids = self.model.encode([word.decode() for word in new], num_threads=1)
+        length = np.fromiter(map(len, ids), np.int32, len(ids))
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
+        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(length, dtype=np.int64) - length])
+        self.length = np.concatenate([self.length, length])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), self.ids.dtype, int(length.sum()))])
 
-    def tokens(self, words: list[bytes]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.uint32)
+    def tokens(self, numbers: np.ndarray) -> np.ndarray:
+        return self.ids[spans.gather(self.start[numbers], self.length[numbers])]
 
 
 @lru_cache(maxsize=2)
@@ -107,8 +116,8 @@ def main_script(text: str) -> str:
 
 def judge(text: str, words: list[bytes], vocabulary: Fertility, bands: dict[str, Band]) -> tuple:
     """All measures of one text, in the order of ``COLUMNS``."""
-    data, tokens = text.encode(), vocabulary.tokens(words)
-    numbers = np.fromiter(map(vocabulary.number.__getitem__, words), np.int64, len(words))
+    data, numbers = text.encode(), np.fromiter(map(vocabulary.number.__getitem__, words), np.int64, len(words))
+    tokens = vocabulary.tokens(numbers)
     chars = len(text) - (len(data) - len(data.translate(None, _SPACE)))
     symbols = len(data) - len(data.translate(None, _SYMBOLS))
     lines = [line for line in data.split(b"\n") if line.strip(_SPACE)]

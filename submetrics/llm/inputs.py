@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 8_000_000
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:

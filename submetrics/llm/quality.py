@@ -57,7 +57,7 @@ COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 
 
 class Fertility:
-    """Token ids per word under a SentencePiece vocabulary, remembered per worker."""
+    """Token ids per word under a SentencePiece vocabulary, remembered during a task."""
 
     def __init__(self, path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -166,6 +166,7 @@ def score_quality(docs: DataFrame, path: str, bands: dict[str, Band] | None = No
             for part in slices(batch, 1, SLICE_BYTES):
                 columns = zip(*judged(part, 1, path, bands), strict=True)
                 yield pa.record_batch([part.column(0), *map(pa.array, columns, kinds)], names=[id_column, *names])
+        fertility(path).forget()
 
     return rows.mapInArrow(score, schema)
 
@@ -179,6 +180,7 @@ def keep_good(docs: DataFrame, path: str, bands: dict[str, Band] | None = None,
         for batch in batches:
             for part in slices(batch, at, SLICE_BYTES):
                 yield part.filter(pa.array([row[6] for row in judged(part, at, path, bands)], pa.bool_()))
+        fertility(path).forget()
 
     return docs.mapInArrow(keep, docs.schema)
 

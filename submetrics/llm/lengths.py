@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from submetrics.llm.encoding import encode_texts
 from submetrics.llm.inputs import read, vocabulary_file
+from submetrics.sources.storage import reliable_checkpoint
 
 BAND = 1024
 
@@ -29,6 +30,7 @@ def limit_totals(histogram: DataFrame) -> DataFrame:
     Suffix sums run within bands of 1,024 lengths; one row per band carries the sums
     of the bands above, so no task sees the whole histogram.
     """
+    histogram = reliable_checkpoint(histogram)
     rows = histogram.withColumn("band", F.floor(F.col("length") / BAND))
     tokens = F.col("length") * F.col("n_docs")
     above = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)

@@ -124,6 +124,23 @@ def usage_distribution(t: Tables, quantiles=QUANTILES) -> DataFrame:
     return exact_quantiles(usage, ["requests", "context_characters"], quantiles, "user_account_id")
 
 
+def usage_histogram(t: Tables) -> DataFrame:
+    """Accounts per band of requests and context characters; bands double in width from 1 on.
+
+    Values of 0 or less share the band from 0 to 0, so idle accounts are counted.
+    """
+    usage = _per_account_usage(t).select(F.explode(F.array(*[
+        F.struct(F.lit(metric).alias("metric"), F.col(metric).alias("value"))
+        for metric in ("requests", "context_characters")])).alias("m")).select("m.*")
+    # The number of binary digits names the band without rounding.
+    width = F.expr("shiftleft(1L, length(bin(value)) - 1)")
+    lower = F.when(F.col("value") > 0, width).otherwise(F.lit(0))
+    bands = usage.groupBy("metric", lower.cast("long").alias("lower_bound")).agg(F.count(F.lit(1)).alias("accounts"))
+    total = F.sum("accounts").over(Window.partitionBy("metric"))
+    return bands.select("metric", "lower_bound", F.greatest(F.col("lower_bound") * 2 - 1, F.lit(0)).alias("upper_bound"),
+                        "accounts", (F.col("accounts") / total).alias("share"))
+
+
 def approx_usage_quantiles(t: Tables, quantiles=QUANTILES, accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of requests and characters per account; 0 and 1 are exact."""
     usage = _per_account_usage(t)

@@ -80,6 +80,7 @@ run_profit_by_segment = _job(ins.profit_by_segment)
 run_churn_by_plan = _job(ins.churn_by_plan)
 run_retention_by_plan = _job(ins.retention_by_plan)
 run_usage_distribution = _job(ins.usage_distribution)
+run_usage_histogram = _job(ins.usage_histogram)
 run_approx_usage_quantiles = _job(ins.approx_usage_quantiles)
 run_platform_profit = _job(ins.platform_profit)
 run_ad_reach = _job(ins.ad_reach)

@@ -48,7 +48,7 @@ def link_delivered(store: TableStore, path: str) -> None:
 
 def _stage_split(store: TableStore, frames: dict[str, DataFrame], names, small=frozenset()) -> list:
     """Write valid and rejected rows of each table in one pass; returns the entries that publish them."""
-    entries = []
+    entries, current = [], store.current()
     for name in names:
         location = store.new_location(name)
         (ct.annotate(frames, name, small).withColumn("_valid", F.size("reasons") == 0)
@@ -56,7 +56,8 @@ def _stage_split(store: TableStore, frames: dict[str, DataFrame], names, small=f
         files = store.spark.read.schema(QUARANTINE[name]).parquet(location).inputFiles()
         for folder, table in (("_valid=true", name), ("_valid=false", f"quarantine_{name}")):
             if any(f"/{folder}/" in file for file in files):
-                entries += [(table, "", f"{location}/{folder}"), *((table, p, None) for p in store.parts(table) if p)]
+                entries.append((table, "", f"{location}/{folder}"))
+                entries += [(table, r.part, None) for r in current if r.table_name == table and r.part and r.location]
             else:
                 entries += store.stage_table(table, store.spark.createDataFrame([], QUARANTINE[name]))
     return entries

@@ -8,6 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from submetrics.operators import insights as ins
+from submetrics.operators import prepare as pr
 from submetrics.operators import profitability as pf
 from submetrics.operators import quality as q
 from submetrics.sources.tables import load_tables
@@ -69,6 +70,16 @@ def test_worked_example(spark, job):
     assert same_rows(got, comparable(WORKED[job])), got
 
 
+def test_usage_bands_count_every_account(spark):
+    rows = {(r.metric, r.lower_bound, r.upper_bound): (r.accounts, round(r.share, 3)) for r in ins.usage_histogram(golden(spark)).collect()}
+    assert rows == {("requests", 0, 0): (4, 0.667), ("requests", 2, 3): (2, 0.333), ("context_characters", 0, 0): (4, 0.667),
+                    ("context_characters", 8, 15): (1, 0.167), ("context_characters", 512, 1023): (1, 0.167)}
+
+
+def test_no_periods_owe_no_charges(spark):
+    assert pr.billing_schedule(golden(spark), periods=0).collect() == []
+
+
 def test_cohort_profit_adds_up_month_by_month(spark):
     rows = {r.month_ref: (r.cohort_users, r.cumulative_profit) for r in ins.cohort_cumulative_profit(golden(spark)).collect()}
     assert rows[dt.date(2023, 11, 1)] == (6, 0)

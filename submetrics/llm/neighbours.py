@@ -39,7 +39,7 @@ def neighbour_graph(vectors: np.ndarray, neighbours: int) -> np.ndarray:
     for start in range(0, len(vectors), 256):
         scores = vectors[start:start + 256] @ vectors.T
         scores[np.arange(len(scores)), np.arange(start, start + len(scores))] = -np.inf
-        found.append(np.argpartition(-scores, neighbours - 1, axis=1)[:, :neighbours])
+        found.append(np.argpartition(-scores, neighbours - 1, axis=1)[:, :neighbours].copy())
     return np.concatenate(found)
 
 
@@ -133,7 +133,7 @@ def probes_needed(router: Router, vectors: np.ndarray, queries: np.ndarray, reca
     parts = len(router.layers[3])
     if parts == 1 or len(vectors) <= k or not len(queries):
         return parts
-    near = np.concatenate([np.argpartition(-(queries[i:i + 128] @ vectors.T), k - 1, axis=1)[:, :k]
+    near = np.concatenate([np.argpartition(-(queries[i:i + 128] @ vectors.T), k - 1, axis=1)[:, :k].copy()
                            for i in range(0, len(queries), 128)])
     order = np.argsort(np.argsort(-router.scores(queries), axis=1, kind="stable"), axis=1)
     visit = np.take_along_axis(order, router.scores(vectors).argmax(axis=1)[near], axis=1)

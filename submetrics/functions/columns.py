@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import string
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -54,6 +55,21 @@ def unit_hash(salt: str, key) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 
+def trim_space(text: Column) -> Column:
+    """Text without spaces, tabs, line feeds and carriage returns at its ends."""
+    return F.trim(text, F.lit(" \t\n\r"))
+
+
+def lower_ascii(text: Column) -> Column:
+    """Text with A-Z lower-cased and every other letter as it was."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def upper_ascii(text: Column) -> Column:
+    """Text with a-z upper-cased and every other letter as it was."""
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
 def margin_pct(profit: Column, revenue: Column) -> Column:
     """100 * profit / revenue rounded half away from zero to 2 decimals; NULL at 0 revenue."""
     ratio = F.try_divide(profit * F.lit(Decimal(100)), revenue)

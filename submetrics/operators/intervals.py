@@ -95,3 +95,19 @@ def plan_held_per_month(keys: DataFrame, terms: DataFrame) -> DataFrame:
         F.col("t.subscription_id").alias("subscription_id"),
         F.coalesce(F.col("t.plan_name"), F.lit("none")).alias("plan_name"),
         F.coalesce(F.col("t.billing_interval"), F.lit("none")).alias("billing_interval"))
+
+
+def term_of_event(events: DataFrame, time_col: str, terms: DataFrame, term_cols: list[str]) -> DataFrame:
+    """Each event with the columns ``term_cols`` of its user's term at that time.
+
+    A term holds from its start until just before its end. Of several the latest start
+    wins, then the highest subscription id. Events must differ from each other in at
+    least one column; those outside every term drop.
+    """
+    carried = ["plan_start_date", "plan_end_date", "subscription_id", *term_cols]
+    inside = events_in_terms(events, "user_account_id", time_col, terms, list(dict.fromkeys(carried)))
+    inside = inside.filter(F.col(time_col) < F.col("term_plan_end_date"))
+    latest = F.max(F.struct("term_plan_start_date", "term_subscription_id",
+                            *[F.col(f"term_{c}").alias(c) for c in term_cols]))
+    return inside.groupBy(*events.columns).agg(latest.alias("_term")).select(
+        *events.columns, *[F.col(f"_term.{c}").alias(c) for c in term_cols])

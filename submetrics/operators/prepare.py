@@ -112,21 +112,37 @@ def pseudonymize_accounts(users: DataFrame, width: int = 14) -> DataFrame:
                         phone.alias("telephone"), "created_date", "last_login_date")
 
 
+def _weighted_pick(h: Column, weights) -> Column:
+    """The first category whose cumulative weight exceeds h / 2**32; the last one takes the rest."""
+    *firsts, (rest, _) = weights
+    running, bounds = Decimal(0), []
+    for name, weight in firsts:
+        running += Decimal(str(weight))
+        bounds.append((name, _hash_bound(running)))
+    label = F.lit(rest)
+    for name, bound in reversed(bounds):
+        label = F.when(h < F.lit(bound), F.lit(name)).otherwise(label)
+    return label
+
+
 def assign_weighted(df: DataFrame, key: str, weights, salt: str = "", out: str = "category") -> DataFrame:
     """Give each row the first category whose cumulative weight exceeds u(salt, key).
 
     ``weights`` is an ordered sequence of (category, weight).
     """
+    return df.withColumn(out, F.when(F.col(key).isNotNull(), _weighted_pick(unit_hash(salt, key), weights)))
+
+
+def assign_weighted_by(df: DataFrame, key: str, stratum: str, weights_of: dict, default, salt: str = "",
+                       out: str = "category") -> DataFrame:
+    """Like ``assign_weighted``, with weights that depend on the value of ``stratum``.
+
+    ``weights_of`` maps exact values to their weights; all others, NULL included, get ``default``.
+    """
     h = unit_hash(salt, key)
-    running = Decimal(0)
-    label = None
-    for i, (name, weight) in enumerate(weights):
-        running += Decimal(str(weight))
-        if i == len(weights) - 1:
-            label = F.lit(name) if label is None else label.otherwise(F.lit(name))
-        else:
-            cond = h < F.lit(_hash_bound(running))
-            label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+    label = _weighted_pick(h, default)
+    for value, weights in weights_of.items():
+        label = F.when(F.col(stratum).eqNullSafe(F.lit(value)), _weighted_pick(h, weights)).otherwise(label)
     return df.withColumn(out, F.when(F.col(key).isNotNull(), label))
 
 
@@ -160,9 +176,10 @@ def assign_dimension(df: DataFrame, key: str, dim: DataFrame, dim_key: str, salt
     return picked.join(numbered, "_pos", "left").drop("_pos")
 
 
-def assign_ids(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
-    """Dense ids 1..N in ``order`` without gathering the rows on one machine."""
-    return global_row_number(df, order, name)
+def assign_ids(df: DataFrame, order: list[Column], name: str = "row_number", start: int = 1) -> DataFrame:
+    """Dense ids from ``start`` on in ``order`` without gathering the rows on one machine."""
+    numbered = global_row_number(df, order, name)
+    return numbered if start == 1 else numbered.withColumn(name, F.col(name) + (start - 1))
 
 
 def ad_event_ids(t: Tables) -> DataFrame:
@@ -186,6 +203,26 @@ def jitter_values(t: Tables, low: int = -100, high: int = 100, salt: str = "ctx"
     return jitter(base, "ai_request_id", "context_length", low, high, salt, out="masked_context_length")
 
 
+def jitter_time(df: DataFrame, key: str, low: str, high: Column, salt: str, out: str) -> DataFrame:
+    """Add a repeatable time between column ``low`` and ``high``, in whole seconds after ``low``.
+
+    NULL where a bound is NULL or ``low`` is after ``high``.
+    """
+    span = (high - F.col(low)).cast("interval second").cast("long")
+    # A decimal product is exact for spans of any length.
+    seconds = F.floor(unit_hash(salt, key).cast("decimal(10,0)") * span.cast("decimal(12,0)") / F.lit(Decimal(TWO_32)))
+    moved = F.col(low) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+    return df.withColumn(out, F.when(F.col(low) <= high, moved))
+
+
+def mask_request_times(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each request moved to a repeatable time between its document's creation and as_of's midnight."""
+    documents = t.document_metadata.select("document_metadata_id", "created_date")
+    dated = t.ai_request.select("ai_request_id", "document_metadata_id").join(documents, "document_metadata_id", "left")
+    return jitter_time(dated, "ai_request_id", "created_date", as_ts(as_of), "time", "masked_request_time").select(
+        "ai_request_id", "masked_request_time")
+
+
 GUARDS = ("free_plan", "free_monthly_price", "pro_monthly_price", "pro_yearly_price", "users_present",
           "settings_present")
 
@@ -245,6 +282,15 @@ def tier_by_weight(t: Tables) -> DataFrame:
     return assign_weighted(t.user_account.select("user_account_id"), "user_account_id", weights, "tier")
 
 
+def charge_outcomes(t: Tables) -> DataFrame:
+    """A stand-in charge outcome per subscription: charges of past-due terms fail at times, others never."""
+    overdue = (("failed", Decimal("0.40")), ("succeeded", Decimal("0.552")), ("pending", Decimal("0.048")))
+    others = (("succeeded", Decimal("0.92")), ("pending", Decimal("0.08")))
+    picked = assign_weighted_by(t.subscription, "subscription_id", "plan_status", {"past_due": overdue}, others,
+                                "charge", "payment_status")
+    return picked.select("subscription_id", "payment_status")
+
+
 def ad_audience_sample(t: Tables) -> DataFrame:
     """The repeatable 65% of accounts chosen to see ads."""
     return sample_by_key(t.user_account.select("user_account_id"), "user_account_id", Decimal("0.65"), "ads")

@@ -10,15 +10,17 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from submetrics.model import DEFAULT_AS_OF
 from submetrics.operators import contracts as ct
+from submetrics.operators import insights as ins
 from submetrics.operators import prepare as pr
 from submetrics.operators import profitability as pf
 from submetrics.operators import quality as q
+from submetrics.operators import standardize as std
 from submetrics.schema import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from submetrics.sources import snapshots as snap
 from submetrics.sources.storage import scratch_path
@@ -186,6 +188,82 @@ def profitability_upsert(t: Tables, store: TableStore, from_month: dt.date) -> D
         "baseline_cost", "estimated_profit")
 
 
+def standardize_tables(t: Tables, store: TableStore) -> DataFrame:
+    """Write all tables with repaired coded and contact text; report repairs and what stays invalid.
+
+    Whole-row repeats collapse to one row, and no other row drops. Repairs are counted
+    while the tables are written, so each table is read once.
+    """
+    entries, counts = [], {}
+    for name, rows in ct.collapse(t).items():
+        fixed = std.repairs(name)
+        if fixed:
+            seen = Observation(f"repairs-{name}")
+            rows = rows.observe(seen, *std.repair_counts(name)).withColumns(fixed)
+        entries += store.stage_table(name, rows)
+        if fixed:
+            counts[name] = seen.get
+    store.commit(entries, tag="standardize")
+    users = store.read("user_account", SCHEMAS["user_account"])
+    report = []
+    for table, column, _, broken in std.TREATED:
+        if broken:
+            invalid = counts[table].get(f"invalid_{column}", 0)
+        else:
+            shared = users.filter(F.col(column).isNotNull()).groupBy(column).count().filter("count > 1")
+            invalid = shared.agg(F.sum("count")).first()[0] or 0
+        report.append((table, column, counts[table].get(f"changed_{column}", 0), invalid))
+    return t.spark.createDataFrame(
+        report, "table_name string, column_name string, changed_rows bigint, invalid_rows bigint")
+
+
+def analytics_refresh(t: Tables, store: TableStore, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Standardise the tables, store the reports built from them, and return a monthly scorecard per plan.
+
+    Revenue is added over intervals and currencies without conversion. New users are
+    those whose first term starts that month on that plan.
+    """
+    standardize_tables(t, store)
+    clean = stored_tables(store)
+    reports = {"monthly_revenue_by_plan": pf.monthly_revenue_by_plan(clean), "churn_by_plan": ins.churn_by_plan(clean),
+               "retention_by_plan": ins.retention_by_plan(clean, as_of), "usage_distribution": ins.usage_distribution(clean)}
+    store.commit([entry for name, report in reports.items() for entry in store.stage_table(name, report)], tag="analytics")
+    revenue, churn, retention = (store.read(name, reports[name].schema) for name in list(reports)[:3])
+    parts = [revenue.select("month_ref", "plan_name", "gross_revenue", "payment_count"),
+             churn.select("month_ref", "plan_name", "terms_ending", "canceled_terms"),
+             retention.select(F.col("cohort_month").alias("month_ref"), "plan_name",
+                              F.when(F.col("months_since") == 0, F.col("cohort_users")).alias("new_users"))]
+    rows = parts[0].unionByName(parts[1], True).unionByName(parts[2], True)
+    measures = {"gross_revenue": "decimal(20,2)", "payment_count": "bigint", "terms_ending": "bigint",
+                "canceled_terms": "bigint", "new_users": "bigint"}
+    return rows.groupBy("month_ref", "plan_name").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name) for name, kind in measures.items()])
+
+
+def post_due_charges(t: Tables, store: TableStore, as_of: dt.date = DEFAULT_AS_OF, plans=("Pro",)) -> DataFrame:
+    """Add a pending payment for each first charge due by as_of that is neither paid nor pending.
+
+    New payments are numbered on from the highest stored id by charge date, then
+    subscription, and published in one step; as they are pending, a rerun adds none
+    twice. Returns the stored payments with those added now marked ``is_new``.
+    """
+    schema = SCHEMAS["payment"]
+    before = store.read("payment", schema)
+    if before is None:
+        before = t.spark.createDataFrame([], schema)
+    settled = before.filter(F.col("payment_status").isin("succeeded", "pending")).select("subscription_id").distinct()
+    due = pr.billing_schedule(t, as_of, 1, plans).join(settled, "subscription_id", "left_anti")
+    last = before.agg(F.max("payment_id")).first()[0] or 0
+    numbered = pr.assign_ids(due, [F.col("charge_date"), F.col("subscription_id")], "payment_id", last + 1)
+    posted = numbered.select("payment_id", "subscription_id", "amount", "currency_code",
+                             F.col("charge_date").alias("payment_date"), F.lit("pending").alias("payment_status"))
+    entry = store.stage_batch("payment", posted, uuid.uuid4().hex)
+    added = t.spark.read.schema(schema).parquet(entry[2])
+    if not added.isEmpty():
+        store.commit([entry], tag=f"charges:{as_of.isoformat()}")
+    return before.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+
+
 # -- jobs over a folder of delivered tables ---------------------------------------------
 
 
@@ -230,6 +308,24 @@ def run_append_validated(spark: SparkSession, path: str, store: str | None = Non
     return append_validated(load_tables(spark, path), _store(spark, store, "append"))
 
 
+def run_standardize_tables(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    return standardize_tables(load_tables(spark, path), _store(spark, store, "standardized"))
+
+
+def run_analytics_refresh(spark: SparkSession, path: str, store: str | None = None,
+                          as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return analytics_refresh(load_tables(spark, path), _store(spark, store, "analytics"), as_of)
+
+
+def run_post_due_charges(spark: SparkSession, path: str, store: str | None = None,
+                         as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Post charges to a store's payments; a new store starts from the delivered ones."""
+    target = _store(spark, store, "billing")
+    if "payment" not in {r.table_name for r in target.current()}:
+        target.commit([target.link_table("payment", table_path(path, "payment"))], tag="link")
+    return post_due_charges(load_tables(spark, path), target, as_of)
+
+
 def run_profitability_upsert(spark: SparkSession, path: str, store: str | None = None,
                              from_month: dt.date = dt.date(1970, 1, 1)) -> DataFrame:
     return profitability_upsert(load_tables(spark, path), _store(spark, store, "upsert"), from_month)

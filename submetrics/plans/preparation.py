@@ -49,3 +49,5 @@ run_assign_ids = _job(pr.ad_event_ids)
 run_require_inputs = _job(pr.require_inputs)
 run_row_counts = _job(pr.row_counts)
 run_jitter_values = _job(pr.jitter_values)
+run_mask_request_times = _job(pr.mask_request_times)
+run_assign_charge_outcome = _job(pr.charge_outcomes)

@@ -54,6 +54,17 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(sorted(SCHEMAS))
 
+# Tables beside the eleven: only single reports read them, and no contract rule covers them.
+SIDE_SCHEMAS: dict[str, T.StructType] = {
+    "feature_request_type": _struct(("feature_id", LONG), ("request_type", STR)),
+    "plan_feature_version": _struct(
+        ("plan_feature_version_id", LONG), ("plan_id", LONG), ("feature_id", LONG), ("is_enabled", BOOL),
+        ("daily_limit", INT), ("monthly_limit", INT), ("effective_date", TS)),
+    "ai_request_arrival": _struct(("ai_request_id", LONG), ("arrival_time", TS)),
+    "ad_impression_arrival": _struct(("ad_impression_id", LONG), ("arrival_time", TS)),
+}
+READABLE = SCHEMAS | SIDE_SCHEMAS
+
 # Catalog tables have a fixed, small size; the others grow with the business.
 CATALOG_TABLES = ("plan", "plan_price", "feature", "plan_feature", "document_setting")
 FACT_TABLES = ("user_account", "subscription", "payment", "document_metadata", "ai_request",

@@ -17,7 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submetrics.schema import CATALOG_TABLES, SCHEMAS, TABLE_NAMES
+from submetrics.schema import CATALOG_TABLES, READABLE, TABLE_NAMES
 
 # A catalog table is broadcast only when it holds at most this many rows.
 BROADCAST_ROW_LIMIT = 100_000
@@ -48,7 +48,7 @@ def stored_schemas(spark: SparkSession, location: str) -> list:
 
 
 def conformance_problems(found, name: str) -> list[str]:
-    expected = {f.name: f.dataType for f in SCHEMAS[name].fields}
+    expected = {f.name: f.dataType for f in READABLE[name].fields}
     have = {f.name: f.dataType for f in found.fields}
     problems = []
     for col, dtype in expected.items():
@@ -74,11 +74,11 @@ def read_table(spark: SparkSession, path: str, name: str, check: bool = True) ->
             if problems:
                 raise SchemaMismatchError("; ".join(dict.fromkeys(problems)))
             _CONFORMING.add(key)
-    return spark.read.schema(SCHEMAS[name]).parquet(location)
+    return spark.read.schema(READABLE[name]).parquet(location)
 
 
 class Tables:
-    """The eleven tables of one data set, as lazy DataFrames opened on first use."""
+    """The tables of one data set, as lazy DataFrames opened on first use."""
 
     def __init__(self, spark: SparkSession, frames: dict[str, DataFrame] | None = None,
                  loader: Callable[[str], DataFrame] | None = None):
@@ -92,7 +92,7 @@ class Tables:
         return self._spark
 
     def get(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
+        if name not in READABLE:
             raise KeyError(name)
         if name not in self._frames:
             if self._loader is None:
@@ -101,7 +101,7 @@ class Tables:
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in READABLE:
             return self.get(name)
         raise AttributeError(name)
 
@@ -144,4 +144,4 @@ def load_tables(spark: SparkSession, path: str, check: bool = True) -> Tables:
 def tables_from_frames(frames: dict[str, DataFrame]) -> Tables:
     """Bundle DataFrames that already carry the declared schemas."""
     first = next(iter(frames.values()))
-    return Tables(first.sparkSession, {name: frames[name] for name in TABLE_NAMES})
+    return Tables(first.sparkSession, frames)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from submetrics.model import DEFAULT_AS_OF
-from submetrics.operators import accounts, arrivals, coverage
+from submetrics.operators import accounts, arrivals, coverage, propensity
 from submetrics.operators import insights as ins
 from submetrics.operators import profitability as pf
 from submetrics.sources.tables import load_tables
@@ -98,3 +98,4 @@ run_paid_coverage_spells = _job(coverage.paid_coverage_spells)
 run_feature_limit_pressure = _job(coverage.feature_limit_pressure)
 run_late_arrival_profile = _job(arrivals.late_arrival_profile)
 run_merge_duplicate_accounts = _job(accounts.merge_duplicate_accounts)
+run_free_to_paid_propensity = _job(propensity.free_to_paid_propensity)

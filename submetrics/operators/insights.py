@@ -46,10 +46,7 @@ def user_month_plan(t: Tables, m: CostModel = DEFAULT_MODEL, keep_measures: bool
     keys = known_user_profitability(t, m)
     if not keep_measures:
         keys = keys.select("user_account_id", "month_ref")
-    held = plan_held_per_month(keys, _term_columns(t))
-    if keep_measures:
-        return keys.join(held, ["user_account_id", "month_ref"])
-    return held
+    return plan_held_per_month(keys, _term_columns(t))
 
 
 def ai_request_costs(t: Tables, m: CostModel = DEFAULT_MODEL) -> DataFrame:
@@ -286,9 +283,10 @@ def platform_profit(t: Tables, m: CostModel = DEFAULT_MODEL) -> DataFrame:
     """Monthly profit after AI cost, baseline cost of all registered accounts and fixed cost."""
     c = F.col
     prof = pf.monthly_user_profitability(t, m)
-    monthly = prof.groupBy("month_ref").agg(
+    # One row per month, stored because the calendar and the sums both come from it.
+    monthly = reliable_checkpoint(prof.groupBy("month_ref").agg(
         F.sum(c("subscription_revenue") + c("estimated_ad_revenue")).alias("revenue"),
-        F.sum("estimated_ai_cost").alias("ai_cost"))
+        F.sum("estimated_ai_cost").alias("ai_cost")))
     grid = _month_grid(monthly.agg(F.min("month_ref").alias("lo"), F.max("month_ref").alias("hi")))
     signups = (t.user_account.groupBy(month_of("created_date").alias("month_ref"))
                .agg(F.count(F.lit(1)).alias("_new")))
@@ -462,10 +460,9 @@ def reprice_usage(t: Tables, candidates=PRICE_CANDIDATES, m: CostModel = DEFAULT
     are unpivoted, so the user-months are never paired with the candidates.
     """
     c = F.col
-    held = user_month_plan(t, m, keep_measures=True).filter(~F.lower("plan_name").isin("none", "free"))
-    requests = pf.monthly_ai_cost_by_user(t, m).select("user_account_id", "month_ref", "total_requests")
-    rows = held.join(requests, ["user_account_id", "month_ref"], "left")
-    n = F.coalesce(c("total_requests"), F.lit(0))
+    months = pf.monthly_user_profitability(t, m, keep_requests=True).filter(c("user_account_id").isNotNull())
+    rows = plan_held_per_month(months, _term_columns(t)).filter(~F.lower("plan_name").isin("none", "free"))
+    n = c("total_requests")
     aggs = [F.count(F.lit(1)).alias("user_months"), F.sum("estimated_profit").alias("actual")]
     for name, fee, included, overage in candidates:
         extra = F.greatest(n - F.lit(included), F.lit(0)).cast(T.DecimalType(20, 0))
@@ -491,11 +488,14 @@ def cohort_cumulative_profit(t: Tables, m: CostModel = DEFAULT_MODEL) -> DataFra
     prof = pf.monthly_user_profitability(t, m)
     users = t.user_account.select("user_account_id", month_of("created_date").alias("cohort_month"))
     cohorts = users.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
-    hi = prof.agg(F.max("month_ref")).first()[0]
+    # One row per cohort and month, stored to find the last month too; unknown users have no cohort.
+    monthly = reliable_checkpoint(prof.join(users, "user_account_id", "left").groupBy("cohort_month", "month_ref")
+                                  .agg(F.sum("estimated_profit").alias("_p")))
+    hi = monthly.agg(F.max("month_ref")).first()[0]
     # Profit before the cohort's first month counts from that first month on.
-    rows = (prof.join(users, "user_account_id")
+    rows = (monthly.filter(c("cohort_month").isNotNull())
             .groupBy("cohort_month", F.greatest(c("month_ref"), c("cohort_month")).alias("month_ref"))
-            .agg(F.sum("estimated_profit").alias("_p")))
+            .agg(F.sum("_p").alias("_p")))
     if hi is None:
         hi = dt.date(1, 1, 1)
     last = F.lit(hi)

@@ -83,6 +83,7 @@ def plan_held_per_month(keys: DataFrame, terms: DataFrame) -> DataFrame:
     plan_end_date > m.  Ties on start go to the highest subscription id.
     ``terms`` carries subscription_id, user_account_id, the two dates and
     plan_name, billing_interval.  Keys without a term get 'none' and a NULL id.
+    Other columns of ``keys`` are carried along at the end.
     """
     live = terms.select(
         "user_account_id",
@@ -94,7 +95,8 @@ def plan_held_per_month(keys: DataFrame, terms: DataFrame) -> DataFrame:
         "user_account_id", "month_ref",
         F.col("t.subscription_id").alias("subscription_id"),
         F.coalesce(F.col("t.plan_name"), F.lit("none")).alias("plan_name"),
-        F.coalesce(F.col("t.billing_interval"), F.lit("none")).alias("billing_interval"))
+        F.coalesce(F.col("t.billing_interval"), F.lit("none")).alias("billing_interval"),
+        *[c for c in keys.columns if c not in ("user_account_id", "month_ref")])
 
 
 def term_of_event(events: DataFrame, time_col: str, terms: DataFrame, term_cols: list[str]) -> DataFrame:

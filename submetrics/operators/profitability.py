@@ -141,15 +141,16 @@ def _ledger(t: Tables, since: dt.date | None = None) -> DataFrame:
     return pay.unionByName(ai).unionByName(ads)
 
 
-def monthly_user_profitability(t: Tables, m: CostModel = DEFAULT_MODEL,
-                               since: dt.date | None = None) -> DataFrame:
+def monthly_user_profitability(t: Tables, m: CostModel = DEFAULT_MODEL, since: dt.date | None = None,
+                               keep_requests: bool = False) -> DataFrame:
     """Revenue minus cost for each user-month with a succeeded payment, request or ad event.
 
     A NULL user never matches a measure, so its keys carry zero parts and a
     profit of minus the baseline cost.  ``since`` limits the months computed
-    to those starting on or after a first-of-month date.
+    to those starting on or after a first-of-month date.  ``keep_requests``
+    adds the number of AI requests as ``total_requests``.
     """
-    return profitability_from_ledger(_ledger(t, since), m)
+    return profitability_from_ledger(_ledger(t, since), m, keep_requests)
 
 
 def payment_ledger(t: Tables, since: dt.date | None = None) -> DataFrame:
@@ -160,7 +161,8 @@ def payment_ledger(t: Tables, since: dt.date | None = None) -> DataFrame:
         zero_l.alias("requests"), zero_l.alias("chars"))
 
 
-def profitability_from_ledger(ledger: DataFrame, m: CostModel = DEFAULT_MODEL) -> DataFrame:
+def profitability_from_ledger(ledger: DataFrame, m: CostModel = DEFAULT_MODEL,
+                              keep_requests: bool = False) -> DataFrame:
     """Monthly user profitability from ledger rows (user, month, revenue, impressions, requests, chars)."""
     totals = (ledger.groupBy(*KEY)
               .agg(F.sum("revenue").alias("revenue"), F.sum("impressions").alias("impressions"),
@@ -172,7 +174,8 @@ def profitability_from_ledger(ledger: DataFrame, m: CostModel = DEFAULT_MODEL) -
     base = dec(m.baseline_cost).cast(D3_2)
     out = totals.select(*KEY, sub_rev.alias("subscription_revenue"),
                         ad_rev.alias("estimated_ad_revenue"), ai.alias("estimated_ai_cost"),
-                        base.alias("baseline_cost"))
+                        base.alias("baseline_cost"),
+                        *([F.col("requests").alias("total_requests")] if keep_requests else []))
     profit = (F.col("subscription_revenue") + F.col("estimated_ad_revenue")
               - F.col("estimated_ai_cost") - F.col("baseline_cost")).cast(D12_4)
     return out.withColumn("estimated_profit", profit)

@@ -5,14 +5,14 @@ hashed to a row of a small embedding table. A document is the average of its row
 a softmax layer turns the average into class probabilities. The table and the layer
 are learned together by stochastic gradient descent in numpy.
 
-Scoring needs only each feature's product with the output layer, so a word is worth
-one number that workers remember; the cost of a document grows with its words.
+Scoring needs only each feature's product with the output layer, so a feature is worth
+one number. Features are hashed by numpy over the whole text, slice by slice: a long
+word, such as an unbroken run of Chinese or an encoded blob, counts with every letter.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,15 +31,28 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 EPOCHS = 6
 RATE = 0.5
-REMEMBERED_WORDS = 1_000_000
+SLICE_LETTERS = 1 << 18
 _AGAIN = b"\x00again"
 
 
-def features(word: bytes) -> list[int]:
-    """Hashed rows of a word and of its character n-grams of 2 to 4 bytes, edges marked."""
-    marked = b"\x02" + word[:40] + b"\x03"
-    grams = [marked[i:i + n] for n in (2, 3, 4) for i in range(len(marked) - n + 1)]
-    return [zlib.crc32(gram) % BUCKETS for gram in (b"w" + word, *grams)]
+def _rows(keys: np.ndarray) -> np.ndarray:
+    """Embedding rows of 32-bit keys, by the upper bits of a product."""
+    return keys * np.uint32(2_654_435_761) >> np.uint32(33 - BUCKETS.bit_length())
+
+
+def features(words: list[bytes]) -> Iterator[np.ndarray]:
+    """Hashed rows of all words and of their character n-grams of 2 to 4 bytes, edges marked, in slices."""
+    yield _rows(np.fromiter(map(zlib.crc32, words), np.uint32, len(words)))
+    # No word has a space, so spaces mark the edges, and an n-gram with one inside belongs to no word.
+    letters = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
+    for start in range(0, len(letters), SLICE_LETTERS):
+        grams = letters[start:start + SLICE_LETTERS].astype(np.uint32)
+        inside = np.ones(len(grams), bool)
+        for n in (1, 2, 3):
+            last = letters[start + n:start + n + SLICE_LETTERS]
+            grams, inside = grams[:len(last)] | last.astype(np.uint32) << np.uint32(8 * n), inside[:len(last)]
+            yield _rows(grams[inside])
+            inside = inside & (last != ord(" "))
 
 
 def words_of(text: str) -> list[bytes]:
@@ -58,8 +71,9 @@ class Model:
 
 def feature_counts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed rows of all words together, and how often each occurs."""
-    rows = [row for word, times in Counter(words).items() for row in features(word) * times]
-    return np.unique(np.array(rows, np.int32), return_counts=True)
+    counts = sum(np.bincount(rows, minlength=BUCKETS) for rows in features(words))
+    rows = np.flatnonzero(counts)
+    return rows.astype(np.int32), counts[rows]
 
 
 def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: int = 0) -> Model:
@@ -99,23 +113,13 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, seed: in
     return Model(table @ (output[:, 1] - output[:, 0]), float(bias[1] - bias[0]))
 
 
-class _Words(dict):
-    """Evidence and number of features of each word."""
-
-    def __init__(self, evidence: np.ndarray):
-        self.evidence = evidence
-
-    def __missing__(self, word: bytes) -> complex:
-        rows = features(word)
-        value = complex(float(self.evidence[rows].sum()), len(rows))
-        if len(self) < REMEMBERED_WORDS:
-            self[word] = value
-        return value
-
-
-def probabilities(texts: list[str | None], model: Model, known: _Words) -> np.ndarray:
-    totals = np.array([sum(map(known.__getitem__, words_of(text or "")), 0j) for text in texts])
-    logits = model.bias + totals.real / np.maximum(totals.imag, 1)
+def probabilities(texts: list[str | None], model: Model) -> np.ndarray:
+    logits = np.full(len(texts), model.bias)
+    for i, text in enumerate(texts):
+        total = found = 0
+        for rows in features(words_of(text or "")):
+            total, found = total + float(model.evidence[rows].sum()), found + len(rows)
+        logits[i] += total / max(found, 1)
     return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
 
@@ -124,10 +128,9 @@ def score_documents(docs: DataFrame, model: Model, id_column: str = "doc_id", te
     rows = docs.select(id_column, text_column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words(model.evidence)
         for batch in batches:
             for part in slices(batch, 1):
-                yield pa.record_batch([part.column(0), pa.array(probabilities(part.column(1).to_pylist(), model, known))],
+                yield pa.record_batch([part.column(0), pa.array(probabilities(part.column(1).to_pylist(), model))],
                                       names=[id_column, "score"])
 
     return rows.mapInArrow(score, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, score double")
@@ -138,10 +141,9 @@ def keep_scored(docs: DataFrame, model: Model, threshold: float = 0.5, text_colu
     at = docs.columns.index(text_column)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words(model.evidence)
         for batch in batches:
             for part in slices(batch, at):
-                yield part.filter(pa.array(probabilities(part.column(at).to_pylist(), model, known) >= threshold))
+                yield part.filter(pa.array(probabilities(part.column(at).to_pylist(), model) >= threshold))
 
     return docs.mapInArrow(keep, docs.schema)
 

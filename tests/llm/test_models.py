@@ -55,6 +55,30 @@ def test_classifier_answers_for_odd_texts(texts):
     assert classifier.keep_scored(frame, one_class).columns == frame.columns
 
 
+def test_long_words_count_with_every_letter(monkeypatch):
+    word = ("语言模型" * 30 + "训练数据" * 30).encode()
+
+    def grams(words):
+        marked = [b" " + w + b" " for w in words]
+        return sorted(int.from_bytes(w[i:i + n], "little") for w in marked for n in (2, 3, 4) for i in range(len(w) - n + 1))
+
+    monkeypatch.setattr(classifier, "_rows", lambda keys: keys)
+    for size in (1 << 18, 50, 1):
+        monkeypatch.setattr(classifier, "SLICE_LETTERS", size)
+        for words in ([word], [b"a", word, b"bc", b"def"], []):
+            found = np.concatenate(list(classifier.features(words))[1:]).tolist()
+            assert sorted(found) == grams(words)
+
+
+def test_texts_that_differ_late_in_a_long_word_score_apart():
+    # Made-up unbroken runs that share their first 60 bytes.
+    good, bad = ["语言模型" * 5 + part * 40 for part in ("训练数据", "垃圾广告")]
+    counts = [classifier.feature_counts(classifier.words_of(text)) for text in (good, bad) * 20]
+    model = classifier.fit(counts, np.array([1, 0] * 20))
+    scores = classifier.probabilities([good + "一", bad + "一"], model)
+    assert scores[0] > 0.9 and scores[1] < 0.1
+
+
 def test_neighbours_recall_and_exact_scores(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(20, 16))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from submetrics.llm.encoding import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts, load_ranks
-from submetrics.llm.lengths import length_histogram, limit_totals
+from submetrics.llm.lengths import length_histogram, limit_totals, totals_at
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +54,19 @@ def test_limit_totals_match_a_direct_count(spark):
         assert r.truncated_tokens == np.minimum(lengths, r.length).sum()
         assert r.quantile == pytest.approx((lengths <= r.length).mean())
     assert limit_totals(length_histogram(frame.limit(0))).collect() == []
+
+
+def test_any_limit_is_answered(spark):
+    lengths = np.array([0, 1000, 1000, 10_000])
+    histogram = length_histogram(spark.createDataFrame([(int(n),) for n in lengths], "n_tokens long"))
+    limits = [0, 1, 999, 1000, 2048, 10_000, 10_001, 1 << 20]
+    totals = limit_totals(histogram, [4096])
+    assert sorted(r.length for r in totals.collect()) == [0, 1000, 4096, 10_000]
+    for source in (histogram, totals):
+        rows = sorted(totals_at(source, limits).collect())
+        assert [r.length for r in rows] == limits
+        for r in rows:
+            assert (r.n_docs, r.docs_at_least) == ((lengths == r.length).sum(), (lengths >= r.length).sum())
+            assert (r.truncated_tokens, r.total_tokens) == (np.minimum(lengths, r.length).sum(), lengths.sum())
+            assert r.quantile == pytest.approx((lengths <= r.length).mean())
+    assert totals_at(histogram.limit(0), limits).collect() == []

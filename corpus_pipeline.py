@@ -7,6 +7,7 @@ classifier, one document per group of near duplicates, and packing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from submetrics.llm import classifier, jaccard, packing, quality
 from submetrics.llm.inputs import read, vocabulary_file
@@ -25,10 +26,19 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = jaccard.similar_texts(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Exactly one row of each group of near duplicates: the one with the smallest id.
+
+    A row without an id counts like any other, but comes after those with one. Of rows
+    that repeat an id in a group, one stays; texts that are not alike stay even under one id.
+    """
+    # Ids can be missing or repeated, so each row gets a key, stored so that every reader sees the same.
+    target = scratch_path(spark, "keyed-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(target)
+    keyed = spark.read.parquet(target)
+    groups = jaccard.similar_texts(keyed, "_row").select("_row", "component_id")
+    best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("best")
+    first = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(best)
+    return keyed.join(first.select("best._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

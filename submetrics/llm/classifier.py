@@ -41,8 +41,13 @@ def _rows(keys: np.ndarray) -> np.ndarray:
 
 
 def features(words: list[bytes]) -> Iterator[np.ndarray]:
-    """Hashed rows of all words and of their character n-grams of 2 to 4 bytes, edges marked, in slices."""
-    yield _rows(np.fromiter(map(zlib.crc32, words), np.uint32, len(words)))
+    """Hashed rows of all words, of pairs of neighbouring words, and of the words' character n-grams, in slices.
+
+    N-grams have 2 to 4 bytes and mark the edges of a word.
+    """
+    keys = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+    yield _rows(keys)
+    yield _rows(keys[:-1] * np.uint32(2_246_822_519) ^ keys[1:])
     # No word has a space, so spaces mark the edges, and an n-gram with one inside belongs to no word.
     letters = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
     for start in range(0, len(letters), SLICE_LETTERS):

@@ -66,10 +66,22 @@ def test_long_words_count_with_every_letter(monkeypatch):
     for size in (1 << 18, 50, 1):
         monkeypatch.setattr(classifier, "SLICE_LETTERS", size)
         for words in ([word], [b"a", word, b"bc", b"def"], []):
-            found = np.concatenate(list(classifier.features(words))[1:]).tolist()
+            found = np.concatenate(list(classifier.features(words))[2:]).tolist()
             assert sorted(found) == grams(words)
 
 
+def test_order_of_words_counts():
+    rng = np.random.default_rng(6)
+    names = [f"{a}{b}" for a in "bcdfg" for b in "aeiou"]
+    ordered = [[w for k in rng.integers(0, 25, 60) for w in (names[k], names[(k + 1) % 25])] for _ in range(200)]
+    shuffled = [rng.permutation(words).tolist() for words in ordered]
+    texts = [" ".join(words) for pair in zip(ordered, shuffled, strict=True) for words in pair]
+    labels = np.array([1, 0] * 200)
+    model = classifier.fit([classifier.feature_counts(classifier.words_of(t)) for t in texts[:300]], labels[:300])
+    scores = classifier.probabilities(texts[300:], model)
+    assert (scores[::2, None] > scores[1::2]).mean() > 0.9
+
+
 def test_texts_that_differ_late_in_a_long_word_score_apart():
     # Made-up unbroken runs that share their first 60 bytes.
     good, bad = ["语言模型" * 5 + part * 40 for part in ("训练数据", "垃圾广告")]

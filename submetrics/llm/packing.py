@@ -3,9 +3,10 @@
 Documents of equal length are interchangeable, so the packing is decided on the exact
 histogram of piece lengths: at most ``capacity`` numbers, whatever the size of the
 corpus. A segment tree over remaining capacities finds the tightest open sequence for
-a length in logarithmic time, and all pieces of that length that meet equally tight
-sequences are placed in one step. The result is a short list of runs, which the tasks
-look up to place each piece.
+a length in logarithmic time. Once it holds a piece, it is tighter than the others, so it
+takes as many pieces of that length as it can before the next one; equally tight sequences
+are filled in one step. The result is a short list of runs, which the tasks look up to
+place each piece.
 """
 
 from __future__ import annotations
@@ -81,15 +82,22 @@ def plan_runs(counts: dict[int, int], capacity: int) -> np.ndarray:
         rank, left = 0, counts[length]
         while left:
             remaining = open_sequences.tightest(length)
+            fit = (remaining or capacity) // length
             if remaining is None:
-                # Nothing open fits: as many equal pieces as fit go into each new sequence.
-                remaining, first, count = capacity, opened, -(-left // (capacity // length))
+                remaining, first, count = capacity, opened, -(-left // fit)
                 opened += count
             else:
-                first, count = open_sequences.take(remaining, left)
-            runs.append((length, rank, first, capacity - remaining))
-            open_sequences.add(remaining - length, first, count)
-            rank, left = rank + count, left - count
+                first, count = open_sequences.take(remaining, -(-left // fit))
+            # All are filled, but for the last one if the pieces run out.
+            full = min(count, left // fit)
+            for some, pieces in ((full, fit), (count - full, left % fit)):
+                if not some:
+                    continue
+                for k in range(pieces):
+                    runs.append((length, rank, first, capacity - remaining + k * length))
+                    rank += some
+                open_sequences.add(remaining - pieces * length, first, some)
+                first, left = first + some, left - some * pieces
     return np.array(runs, np.int64).reshape(-1, 4)
 
 

@@ -40,6 +40,25 @@ def test_packing_equals_best_fit_decreasing():
     assert len(bins) == len(open_bins) and max(bins.values()) <= 100
 
 
+@pytest.mark.parametrize("counts", [{500: 5, 380: 4}, {1000: 3, 400: 4, 90: 7}, None])
+def test_packing_equals_placing_pieces_one_by_one(counts):
+    rng = np.random.default_rng(8)
+    for _ in range(1 if counts else 200):
+        case = counts or {int(n): int(rng.integers(1, 12)) for n in rng.integers(1, 2049, rng.integers(1, 30))}
+        left = []
+        for length in sorted(case, reverse=True):
+            for _ in range(case[length]):
+                fitting = [i for i, room in enumerate(left) if room >= length]
+                best = min(fitting, key=left.__getitem__) if fitting else left.append(2048) or len(left) - 1
+                left[best] -= length
+        runs, filled = packing.plan_runs(case, 2048).tolist(), defaultdict(int)
+        for (length, rank, first, offset), following in zip(runs, [*runs[1:], [0] * 4], strict=True):
+            for k in range((following[1] if following[0] == length else case[length]) - rank):
+                assert filled[first + k] == offset
+                filled[first + k] += length
+        assert sorted(2048 - n for n in filled.values()) == sorted(left)
+
+
 def test_packed_pieces_hold_every_document(texts, path):
     rows, frame = texts
     pieces = packing.cut_documents(frame, path)

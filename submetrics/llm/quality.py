@@ -8,7 +8,6 @@ has an accepted band per script, and a document outside one of them is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -48,8 +47,12 @@ BANDS = {
     "han": Band((0.3, 4.0), 0.90, 3.5),
     "other": Band((0.2, 8.0), 0.95, 3.0),
 }
-_SCRIPTS = [("latin", re.compile("[A-Za-zÀ-ɏ]")), ("cyrillic", re.compile("[Ѐ-ӿ]")),
-            ("greek", re.compile("[Ͱ-Ͽ]")), ("han", re.compile("[぀-ヿ一-鿿]"))]
+_SCRIPTS = {"latin": ("AZ", "az", "Àɏ"), "cyrillic": ("Ѐӿ",), "greek": ("ͰϿ",), "han": ("぀ヿ", "一鿿")}
+#: For each 16-bit code unit, the number of its script from 1, or 0.
+_SCRIPT_OF = np.zeros(1 << 16, np.uint8)
+for _number, _ranges in enumerate(_SCRIPTS.values(), 1):
+    for _first, _last in _ranges:
+        _SCRIPT_OF[ord(_first):ord(_last) + 1] = _number
 
 COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "base_failed boolean, kept boolean, script string, chars_per_token double, "
@@ -107,11 +110,13 @@ def repeated_words(numbers: np.ndarray, window: int = 3) -> int:
 
 
 def main_script(text: str) -> str:
-    """Script of most letters among up to 2,000 characters spread evenly over the whole text."""
-    sample = text[::max(1, len(text) // 2000)]
-    counts = {name: len(letters.findall(sample)) for name, letters in _SCRIPTS}
-    best = max(counts, key=counts.get)
-    return best if counts[best] * 2 > sum(counts.values()) else "other"
+    """Script of more than half of the text's letters, or "other"."""
+    counts = np.zeros(len(_SCRIPTS) + 1, np.int64)
+    for start in range(0, len(text), SLICE_BYTES):
+        units = np.frombuffer(text[start:start + SLICE_BYTES].encode("utf-16-le"), np.uint16)
+        counts += np.bincount(_SCRIPT_OF[units], minlength=len(counts))
+    best = int(counts[1:].argmax()) + 1
+    return list(_SCRIPTS)[best - 1] if counts[best] * 2 > counts[1:].sum() else "other"
 
 
 def judge(text: str, words: list[bytes], vocabulary: Fertility, bands: dict[str, Band]) -> tuple:

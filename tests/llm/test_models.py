@@ -37,6 +37,16 @@ def test_fertility_bands_reject_encoded_data_and_keep_prose(spark, vocabularies)
     assert {r.doc_id: (r.base_failed, r.kept) for r in found} == {1: (False, True), 2: (False, False)}
 
 
+def test_main_script_counts_every_letter(monkeypatch):
+    # Lines of fixed width that hold a digit in every tenth column.
+    table = "1abcdefgh\n" * 2000
+    for size in (quality.SLICE_BYTES, 7):
+        monkeypatch.setattr(quality, "SLICE_BYTES", size)
+        assert quality.main_script(table) == "latin"
+        assert [quality.main_script(t) for t in ("Привет, мир", "καλημέρα", "语言モデル", "abc где", "12 😀", "")] == [
+            "cyrillic", "greek", "han", "other", "other", "other"]
+
+
 def test_classifier_on_held_out_labels(spark):
     data = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     labels = spark.read.parquet(f"{data}/labels.parquet").select("doc_id", "quality")

@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 
 from submetrics.llm.inputs import read, slices
 
-#: At most so many labelled rows, and so many words from each (spread over the whole
-#: text), are used for fitting; the classifier is applied to whole texts of all rows.
+#: At most so many labelled rows are used for fitting, each with its whole text.
 FIT_ROWS = 5_000
-FIT_WORDS = 400
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 EPOCHS = 6
@@ -164,17 +162,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> Model:
               .orderBy(F.xxhash64("doc_id"), "quality").limit(FIT_ROWS))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [words_of(text or "") for text in batch.column(1).to_pylist()]
-            counted = [feature_counts(w[::-(-len(w) // FIT_WORDS) or 1]) for w in words]
+            counted = [feature_counts(words_of(text or "")) for text in batch.column(1).to_pylist()]
             rows, counts = zip(*counted, strict=True) if counted else ((), ())
             yield pa.record_batch([batch.column(0), pa.array(rows, pa.list_(pa.int32())),
                                    pa.array([c.astype(np.int32) for c in counts], pa.list_(pa.int32())), batch.column(2)],
                                   names=["doc_id", "rows", "counts", "quality"])
 
     kind = "doc_id long, rows array<int>, counts array<int>, quality int"
-    sample = rows.mapInArrow(thin, kind).toArrow().combine_chunks()
+    sample = rows.mapInArrow(count, kind).toArrow().combine_chunks()
     texts = [(r.values.to_numpy(), c.values.to_numpy()) for r, c in zip(sample["rows"], sample["counts"], strict=True)]
     # The same order on every run, whichever task answered first.
     order = sorted(range(len(texts)), key=lambda i: (sample["doc_id"][i].as_py(), sample["quality"][i].as_py(),

@@ -56,6 +56,17 @@ def test_classifier_on_held_out_labels(spark):
     assert rows.predicted[rows.quality == 1].mean() > 0.97
 
 
+def test_fitting_reads_whole_texts(spark, monkeypatch):
+    rows = [(i, " ".join(f"w{i}n{k}" for k in range(3000)), i % 2) for i in range(12)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    monkeypatch.setattr(classifier, "fit", lambda texts, labels: texts)
+    found = classifier.fit_quality(frame.drop("quality"), frame.drop("text"))
+    chosen = [r.doc_id for r in frame.where(~classifier.held_out()).orderBy("doc_id").collect()]
+    expected = [classifier.feature_counts(classifier.words_of(rows[i][1])) for i in chosen]
+    assert len(found) == len(expected) > 0
+    assert all((a == b).all() for x, y in zip(found, expected, strict=True) for a, b in zip(x, y, strict=True))
+
+
 def test_classifier_answers_for_odd_texts(texts):
     rows, frame = texts
     one_class = classifier.fit([classifier.feature_counts([b"a"])], np.array([1]))

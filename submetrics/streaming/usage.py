@@ -121,8 +121,9 @@ def quarantine_batch(store: TableStore, batch: DataFrame, users: DataFrame, batc
     clean = tagged.filter(F.size("reasons") == 0).drop("reasons").dropDuplicates(["ad_impression_id"])
     bad = tagged.select("ad_impression_id", "month_ref", F.explode("reasons").alias("reason")).distinct()
     # A repeat is a whole-row copy, so it falls in its original's month: the ids
-    # already written are looked up in the months this batch touches only.
-    months = [r[0] for r in tagged.select("month_ref").distinct().collect() if r[0] is not None]
+    # already written are looked up in the months this batch touches only. Events
+    # without a time have a part of their own, which counts as a month here.
+    months = [r[0] for r in tagged.select("month_ref").distinct().collect()]
     stored_clean = store.read_months("clean_ad_impression", months)
     if stored_clean is not None:
         clean = clean.join(stored_clean.select("ad_impression_id"), "ad_impression_id", "left_anti")
@@ -131,11 +132,6 @@ def quarantine_batch(store: TableStore, batch: DataFrame, users: DataFrame, batc
         bad = bad.join(stored_bad.select("ad_impression_id", "reason"), ["ad_impression_id", "reason"], "left_anti")
     entries = (store.stage_batch_by_month("clean_ad_impression", clean, str(batch_id))
                + store.stage_batch_by_month("quarantine_ad_impression", bad, str(batch_id)))
-    # Events without a time cannot be placed in a month; they are kept in a batch part of their own.
-    undated_clean = clean.filter(F.col("month_ref").isNull())
-    undated_bad = bad.filter(F.col("month_ref").isNull())
-    entries += [store.stage_batch("clean_ad_impression", undated_clean, f"{batch_id}-undated"),
-                store.stage_batch("quarantine_ad_impression", undated_bad, f"{batch_id}-undated")]
     store.commit(entries, tag=f"batch:{batch_id}")
     tagged.unpersist()
 
@@ -176,11 +172,11 @@ def clean_events(store: TableStore) -> DataFrame | None:
 
 
 def stream_location(path: str, table: str) -> str:
-    """A glob matching a table stored as one Parquet file or as a folder of files.
+    """A glob matching a table stored as one Parquet file or as a folder of files, and nothing else.
 
     A file stream source watches folders or globs, not single files.
     """
-    return f"{table_path(path, table)}*"
+    return f"{table_path(path, table)[:-1]}[t]"
 
 
 def _run(spark: SparkSession, path: str, table: str, purpose: str, work: str | None):

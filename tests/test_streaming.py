@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from submetrics.operators import profitability as pf
 from submetrics.operators.sqltext import load_sql
+from submetrics.schema import SCHEMAS
 from submetrics.sources.store import TableStore
 from submetrics.sources.tables import load_tables, read_table
 from submetrics.streaming import usage as su
 from tests.compare import duck_rows, same_rows, spark_rows
 from tests.conftest import data_dir
+from tests.fixtures import ts
 
 
 def _split(src: str, folder: str, parts: int) -> list[str]:
@@ -76,3 +78,17 @@ def test_quarantine_writes_each_clean_id_once(spark, scratch):
     expected = (events.filter(F.col("event_type").isin("impression", "click"))
                 .join(known, "user_account_id", "left_semi").select("ad_impression_id").distinct().count())
     assert clean.count() == expected
+
+
+def test_events_without_a_time_are_written_once(spark, scratch):
+    # Made-up events, delivered twice: clean ones, unknown accounts and wrong types, with and without a time.
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    rows = [(i, i % 3, "click" if i % 2 else "view", ts("2024-05-01") if i < 6 else None) for i in range(12)]
+    events = spark.createDataFrame(rows, SCHEMAS["ad_impression"])
+    users = spark.createDataFrame([(1,), (2,)], "user_account_id long")
+    for batch in range(2):
+        su.quarantine_batch(store, events, users, batch)
+    clean = [row[0] for row in spark_rows(su.clean_events(store))]
+    assert sorted(clean) == [i for i in range(12) if i % 2 and i % 3]
+    stored = [(r.ad_impression_id, r.reason) for r in store.read("quarantine_ad_impression").collect()]
+    assert len(stored) == len(set(stored)) == 10

@@ -9,6 +9,8 @@ tagged with all the rules it breaks, and rows with no reason are valid.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,8 @@ from submetrics.schema import (
     CURRENCY_PATTERN, ENUMS, FOREIGN_KEYS, MAX_LENGTHS, NON_NEGATIVE, PRIMARY_KEYS, SCHEMAS,
     TABLE_NAMES, UNIQUE_COLUMNS, required_columns,
 )
-from submetrics.sources.tables import Tables, stored_schemas, table_path
+from submetrics.sources.storage import reliable_checkpoint
+from submetrics.sources.tables import BROADCAST_ROW_LIMIT, Tables, stored_schemas, table_path
 
 PARTIAL_UNIQUE_RULE = "ux_plan_price_one_active_per_interval"
 
@@ -164,61 +167,101 @@ def check_partial_unique(t: Tables) -> DataFrame:
 # Write-time split
 
 
-def _flag_repeats(df: DataFrame, cols: list[str], flag: str, nulls_offend: bool,
-                  where: Column | None = None) -> DataFrame:
-    """Add boolean ``flag``: the row's value of ``cols`` is shared by another row (or is NULL).
+@dataclass(frozen=True)
+class KeyRule:
+    """A rule on the values of a column over a whole table: no value twice, or each in a parent table."""
+
+    table: str
+    name: str
+    value: Column
+    parent: tuple[str, str] | None = None
+
+
+def key_rules() -> list[KeyRule]:
+    """Every unique and foreign-key rule; values are compared as text, which is exact for keys."""
+    def text(column: str) -> Column:
+        return F.col(column).cast("string")
+
+    def together(*columns: str) -> Column:
+        return F.concat(*(part for column in columns for part in (text(column), F.lit(" "))))
+
+    price = F.when(F.col("is_enabled"), together("plan_id", "billing_interval"))
+    return [*(KeyRule(table, "primary_key", together(*PRIMARY_KEYS[table])) for table in TABLE_NAMES),
+            *(KeyRule(table, f"unique:{column}", text(column)) for table, column in UNIQUE_COLUMNS),
+            *(KeyRule(child, f"foreign_key:{column}", text(column), (parent, key)) for child, column, parent, key in FOREIGN_KEYS),
+            KeyRule("plan_price", PARTIAL_UNIQUE_RULE, price)]
+
+
+@dataclass(frozen=True)
+class Offending:
+    """Values that break a key rule, as rows (rule, value), and how many each rule has."""
 
-    Repeated values are found with a distributed count and joined back; the
-    join moves one row per repeated value, never a whole group.
+    values: DataFrame
+    counts: dict[str, int]
+
+
+def offending_values(frames: dict[str, DataFrame], names) -> Offending:
+    """Find all repeated and unknown values of the tables ``names`` in one pass.
+
+    Each table is read once and gives a narrow row per value of a rule; NULLs give none.
+    Values are combined before they are shuffled, so a frequent one costs a row per task.
+    Whole-row repeats count as one row: a value is repeated if rows with different
+    contents have it. Foreign keys are judged against the parents in ``frames``.
     """
-    scope = df if where is None else df.filter(where)
-    repeated = (scope.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-                .select(*cols, F.lit(True).alias(flag)))
-    for col in cols:
-        repeated = repeated.filter(F.col(col).isNotNull())
-    out = df.join(repeated, cols, "left")
-    broken = F.coalesce(F.col(flag), F.lit(False))
-    if where is not None:
-        broken = broken & F.coalesce(where, F.lit(False))
-    if nulls_offend:
-        for col in cols:
-            broken = broken | F.col(col).isNull()
-    return out.withColumn(flag, broken)
-
-
-def annotate(frames: dict[str, DataFrame], table: str, small: frozenset = frozenset()) -> DataFrame:
+    rules = [rule for rule in key_rules() if rule.table in names]
+    parents = list(dict.fromkeys(rule.parent for rule in rules if rule.parent))
+    facts: dict[str, list[Column]] = {}
+
+    def fact(table: str, group: int, value: Column, rule: int | None, row: Column) -> None:
+        """Values of a group meet; ``rules`` has a bit for each rule that refers to the value."""
+        bit = F.lit(0 if rule is None else 1 << rule).cast("long")
+        facts.setdefault(table, []).append(F.struct(
+            F.lit(group).alias("group"), value.alias("value"), bit.alias("rules"), row.cast("long").alias("row"), F.lit(rule is None).alias("known")))
+
+    for i, rule in enumerate(rules):
+        if rule.parent:
+            fact(rule.table, -1 - parents.index(rule.parent), rule.value, i, F.lit(None))
+        else:
+            fact(rule.table, i, rule.value, i, F.xxhash64(*frames[rule.table].columns))
+    for i, (table, key) in enumerate(parents):
+        fact(table, -1 - i, F.col(key).cast("string"), None, F.lit(None))
+    rows = _union([frames[table].select(F.explode(F.array(*columns)).alias("fact")).select("fact.*") for table, columns in facts.items()])
+    met = rows.filter(F.col("value").isNotNull()).groupBy("group", "value").agg(
+        F.bit_or("rules").alias("rules"), F.min("row").alias("low"), F.max("row").alias("high"), F.max("known").alias("known"))
+    broken = met.filter(F.when(F.col("group") < 0, ~F.col("known")).otherwise(F.col("low") != F.col("high")))
+    names_of = [F.when(F.col("rules").bitwiseAND(F.lit(1 << i).cast("long")) != 0, F.lit(f"{rule.table}/{rule.name}"))
+                for i, rule in enumerate(rules)]
+    values = reliable_checkpoint(broken.select(F.explode(F.array_compact(F.array(*names_of))).alias("rule"), "value"))
+    return Offending(values, {r.rule: r["count"] for r in values.groupBy("rule").count().collect()})
+
+
+def annotate(frames: dict[str, DataFrame], table: str, offending: Offending | None = None) -> DataFrame:
     """The rows of ``frames[table]`` with ``reasons``: every contract rule each row breaks.
 
-    ``frames`` maps table names to the (collapsed) tables; foreign keys are
-    judged against the parents found there.  Parents named in ``small`` have
-    a checked size and are broadcast.  A reference shared by very many rows
-    (one account may own a large share of the events) is split at run time
-    by Adaptive Query Execution's skew-join handling.
+    ``frames`` maps table names to the (collapsed) tables. Offending values of all its
+    tables may be found beforehand; a rule without any costs nothing here. Up to a
+    checked number they are broadcast, so rows stay where they are; beyond it the rows
+    are shuffled, those without a value spread evenly.
     """
     df = frames[table]
     cols = df.columns
-    named: list[tuple[str, Column]] = []
-    df = _flag_repeats(df, list(PRIMARY_KEYS[table]), "_pk", True)
-    named.append(("primary_key", F.col("_pk")))
-    for i, (tbl, col) in enumerate(UNIQUE_COLUMNS):
-        if tbl == table:
-            df = _flag_repeats(df, [col], f"_uq{i}", False)
-            named.append((f"unique:{col}", F.col(f"_uq{i}")))
-    for i, (child, col, parent, pkey) in enumerate(FOREIGN_KEYS):
-        if child == table:
-            keys = (frames[parent].select(F.col(pkey).alias(f"_fk_key{i}")).filter(F.col(f"_fk_key{i}").isNotNull())
-                    .distinct().withColumn(f"_fk{i}", F.lit(True)))
-            if parent in small:
-                df = df.join(F.broadcast(keys), F.col(col) == F.col(f"_fk_key{i}"), "left")
-            else:
-                df = df.join(keys, F.col(col) == F.col(f"_fk_key{i}"), "left")
-            df = df.drop(f"_fk_key{i}")
-            named.append((f"foreign_key:{col}",
-                          F.col(col).isNotNull() & F.col(f"_fk{i}").isNull()))
-    if table == "plan_price":
-        df = _flag_repeats(df, ["plan_id", "billing_interval"], "_ux", False, where=F.col("is_enabled"))
-        named.append((PARTIAL_UNIQUE_RULE, F.col("_ux")))
-    named = simple_rules(table) + named
+    offending = offending or offending_values(frames, (table,))
+    named = simple_rules(table)
+    for i, rule in enumerate(rule for rule in key_rules() if rule.table == table):
+        name = f"{table}/{rule.name}"
+        count = offending.counts.get(name, 0)
+        broken = F.lit(False)
+        if count:
+            bad = offending.values.filter(F.col("rule") == name).select(F.col("value").alias(f"_value{i}"), F.lit(True).alias(f"_bad{i}"))
+            if count <= BROADCAST_ROW_LIMIT:
+                bad = F.broadcast(bad)
+            # No key holds a line break, so a row without a value meets nothing.
+            value = F.coalesce(rule.value, F.concat(F.lit("\n"), F.xxhash64(*PRIMARY_KEYS[table]).cast("string")))
+            df = df.join(bad, value == F.col(f"_value{i}"), "left")
+            broken = F.coalesce(F.col(f"_bad{i}"), F.lit(False))
+        if rule.name == "primary_key":
+            broken = broken | rule.value.isNull()
+        named.append((rule.name, broken))
     reasons = F.array_compact(F.array(*[
         F.when(F.coalesce(broken, F.lit(False)), F.lit(rule)) for rule, broken in named]))
     return df.select(*cols, reasons.alias("reasons"))
@@ -227,19 +270,9 @@ def annotate(frames: dict[str, DataFrame], table: str, small: frozenset = frozen
 def collapse(t: Tables, names=TABLE_NAMES) -> dict[str, DataFrame]:
     """Each table with whole-row repeats collapsed to one row.
 
-    The rows are first hash-partitioned on the primary key: that one shuffle
-    serves the collapse, the key check and the join that flags repeated keys.
-    Size-checked catalog tables are small enough to skip it.
+    Equal rows are combined before the shuffle.
     """
-    out = {}
-    for name in names:
-        df = t.get(name)
-        out[name] = (df if t.is_small(name) else df.repartition(*PRIMARY_KEYS[name])).distinct()
-    return out
-
-
-def small_tables(t: Tables) -> frozenset:
-    return frozenset(name for name in TABLE_NAMES if t.is_small(name))
+    return {name: t.get(name).distinct() for name in names}
 
 
 def split_by_contract(frames: dict[str, DataFrame], table: str) -> tuple[DataFrame, DataFrame]:

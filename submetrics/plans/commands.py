@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from submetrics.sources.tables import Tables, load_tables, table_path, tables_fr
 QUARANTINE = {name: StructType([*SCHEMAS[name].fields, StructField("reasons", ArrayType(StringType()))])
               for name in TABLE_NAMES}
 
+TABLES_AT_ONCE = 4
+
 ACTIVITY_TABLES = ("ad_impression", "ai_request", "document_metadata")
 
 
@@ -48,12 +51,18 @@ def link_delivered(store: TableStore, path: str) -> None:
     store.commit([store.link_table(name, table_path(path, name)) for name in TABLE_NAMES], tag="link")
 
 
-def _stage_split(store: TableStore, frames: dict[str, DataFrame], names, small=frozenset()) -> list:
-    """Write valid and rejected rows of each table in one pass; returns the entries that publish them."""
-    entries, current = [], store.current()
-    for name in names:
-        location = store.new_location(name)
-        (ct.annotate(frames, name, small).withColumn("_valid", F.size("reasons") == 0)
+def _stage_split(store: TableStore, t: Tables, names=TABLE_NAMES) -> list:
+    """Write valid and rejected rows of each table in one pass; returns the entries that publish them.
+
+    Several tables are written side by side, so a small one does not hold up the others.
+    """
+    current = store.current()
+    offending = ct.offending_values(t.as_dict(), names)
+    frames = ct.collapse(t, names)
+
+    def stage(name: str) -> list:
+        location, entries = store.new_location(name), []
+        (ct.annotate(frames, name, offending).withColumn("_valid", F.size("reasons") == 0)
          .write.partitionBy("_valid").parquet(location))
         files = store.spark.read.schema(QUARANTINE[name]).parquet(location).inputFiles()
         for folder, table in (("_valid=true", name), ("_valid=false", f"quarantine_{name}")):
@@ -62,7 +71,10 @@ def _stage_split(store: TableStore, frames: dict[str, DataFrame], names, small=f
                 entries += [(table, r.part, None) for r in current if r.table_name == table and r.part and r.location]
             else:
                 entries += store.stage_table(table, store.spark.createDataFrame([], QUARANTINE[name]))
-    return entries
+        return entries
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        return [entry for entries in pool.map(stage, names) for entry in entries]
 
 
 def ingest_with_contract(t: Tables, store: TableStore, strict: bool = False) -> DataFrame:
@@ -72,7 +84,7 @@ def ingest_with_contract(t: Tables, store: TableStore, strict: bool = False) ->
     valid ones. With ``strict`` any rejected row raises ``ContractViolation`` and
     nothing is published.
     """
-    entries = _stage_split(store, ct.collapse(t), TABLE_NAMES, ct.small_tables(t))
+    entries = _stage_split(store, t)
     written = {table: store.spark.read.schema(QUARANTINE[table.removeprefix("quarantine_")]).parquet(location)
                for table, _, location in entries if location}
     summary = ct.written_summary({name: (written[name], written[f"quarantine_{name}"]) for name in TABLE_NAMES})
@@ -90,7 +102,7 @@ def setup_refresh(t: Tables, store: TableStore) -> DataFrame:
     together by one manifest commit.  Returns the row counts written.
     """
     pr.ensure_inputs(t)
-    entries = _stage_split(store, ct.collapse(t), TABLE_NAMES, ct.small_tables(t))
+    entries = _stage_split(store, t)
     store.commit(entries, tag="setup")
     return pr.row_counts(stored_tables(store))
 
@@ -111,11 +123,8 @@ def refresh_activity_tables(t: Tables, store: TableStore) -> DataFrame:
     """
     stored = stored_tables(store)
     pr.ensure_inputs(stored, guards=("users_present", "settings_present"))
-    frames = stored.as_dict()
-    collapsed = ct.collapse(t, ACTIVITY_TABLES)
-    for name in ACTIVITY_TABLES:
-        frames[name] = collapsed[name]
-    store.commit(_stage_split(store, frames, ACTIVITY_TABLES, ct.small_tables(stored)), tag="refresh_activity")
+    delivered = stored.replace(**{name: t.get(name) for name in ACTIVITY_TABLES})
+    store.commit(_stage_split(store, delivered, ACTIVITY_TABLES), tag="refresh_activity")
     return pr.row_counts(stored_tables(store), ACTIVITY_TABLES)
 
 
@@ -137,7 +146,7 @@ def append_validated(t: Tables, store: TableStore, batch: str | None = None,
     parents = {parent for child, _, parent, _ in FOREIGN_KEYS if child == table and parent != table}
     frames = {name: t.get(name).distinct() for name in parents}
     frames[table] = batch_rows
-    tagged = ct.annotate(frames, table, ct.small_tables(t) & frozenset(parents))
+    tagged = ct.annotate(frames, table)
     stored = store.read(table, SCHEMAS[table])
     if stored is not None:
         known = stored.select(*key).distinct().withColumn("_stored", F.lit(True))

@@ -86,10 +86,10 @@ def usage_segments(t: Tables) -> DataFrame:
     or below it, found by an exact distributed rank selection; equal scores
     always share a segment.
     """
-    # The scores feed a count, a numbering and the labelling: one reliable copy serves all three.
+    # The scores are counted a few times and then labelled: one reliable copy serves both.
     scores = reliable_checkpoint(usage_scores(t))
     cuts = {r.quantile: r.value for r in
-            exact_quantiles(scores, ["usage_score"], (0.5, 0.85), "user_account_id").collect()}
+            exact_quantiles(scores, ["usage_score"], (0.5, 0.85)).collect()}
     return scores.select("user_account_id", "usage_score",
                          _segment(F.col("usage_score"), cuts[0.5], cuts[0.85]).alias("segment"))
 
@@ -118,7 +118,7 @@ def _per_account_usage(t: Tables) -> DataFrame:
 def usage_distribution(t: Tables, quantiles=QUANTILES) -> DataFrame:
     """Exact quantiles of requests and context characters per account, idle accounts included."""
     usage = reliable_checkpoint(_per_account_usage(t))
-    return exact_quantiles(usage, ["requests", "context_characters"], quantiles, "user_account_id")
+    return exact_quantiles(usage, ["requests", "context_characters"], quantiles)
 
 
 def usage_histogram(t: Tables) -> DataFrame:

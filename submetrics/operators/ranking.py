@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from submetrics.sources.storage import reliable_checkpoint
 
+#: Parts into which a range of values is cut when a quantile is searched.
+CELLS = 1024
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -53,27 +56,47 @@ def quantile_ranks(n: int, quantiles) -> dict:
     return ranks
 
 
-def exact_quantiles(values: DataFrame, metric_cols: list[str], quantiles, tiebreak: str | None = None) -> DataFrame:
-    """Rows (metric, quantile, value) with exact discrete quantiles of each metric column.
+def exact_quantiles(values: DataFrame, metric_cols: list[str], quantiles) -> DataFrame:
+    """Rows (metric, quantile, value) with exact discrete quantiles of whole-number metric columns.
 
-    Each metric is numbered globally in ascending order and the values at the
-    wanted ranks are picked; nothing but those few values reaches the driver.
-    ``tiebreak`` names a unique column added to the order, so many equal
-    values (idle accounts all scoring 0) are split over range partitions.
+    Values are selected by counting: the range that holds a wanted rank is cut into equal
+    cells, the rows of each cell are counted, and the cell with the rank is cut again
+    until one value is left. All metrics and ranks share each pass, nothing is sorted, and
+    a pass sends at most ``CELLS`` counts per range to the driver. NULLs rank lowest.
+    ``values`` is read once per pass (a thousandfold narrower each time), so store it
+    first if it is costly.
     """
-    spark = values.sparkSession
-    n = values.count()
-    ranks = quantile_ranks(n, quantiles)
-    frames = []
+    bounds = values.agg(F.count(F.lit(1)).alias("n"), *[
+        part for m in metric_cols for part in (F.count(m).alias(f"n_{m}"), F.min(m).alias(f"low_{m}"), F.max(m).alias(f"high_{m}"))]).first()
+    ranks = quantile_ranks(bounds["n"], quantiles)
+    # The range that holds the value of each rank, and the value's rank within it.
+    search = {}
     for metric in metric_cols:
-        extra = [F.col(tiebreak).alias("_tie")] if tiebreak else []
-        col = values.select(F.col(metric).alias("value"), *extra)
-        order = [F.col("value").asc_nulls_first()] + ([F.col("_tie")] if tiebreak else [])
-        if n:
-            numbered = global_row_number(col, order, "_rank")
-            picked = {r["_rank"]: r["value"] for r in
-                      numbered.filter(F.col("_rank").isin(sorted(set(ranks.values())))).collect()}
-        else:
-            picked = {}
-        frames += [(metric, float(q), picked.get(ranks[q])) for q in quantiles]
-    return spark.createDataFrame(frames, "metric string, quantile double, value bigint")
+        nulls = bounds["n"] - bounds[f"n_{metric}"]
+        for rank in {r for r in ranks.values() if r is not None and r > nulls}:
+            search[metric, rank] = (bounds[f"low_{metric}"], bounds[f"high_{metric}"], rank - nulls)
+    while ranges := sorted({(metric, low, high) for (metric, _), (low, high, _) in search.items() if low < high}):
+        width = {span: -(-(span[2] - span[1] + 1) // CELLS) for span in ranges}
+        cells = []
+        for metric in dict.fromkeys(span[0] for span in ranges):
+            cell = F.lit(None)
+            for i, span in enumerate(ranges):
+                if span[0] == metric:
+                    place = F.expr(f"(`{metric}` - {span[1]}L) div {width[span]}L")
+                    cell = F.when(F.col(metric).between(span[1], span[2]), F.struct(F.lit(i).alias("range"), place.alias("cell"))).otherwise(cell)
+            cells.append(cell)
+        counted = (values.select(F.explode(F.array_compact(F.array(*cells))).alias("c")).groupBy("c.range", "c.cell")
+                   .count().orderBy("range", "cell").collect())
+        for (metric, rank), (low, high, within) in search.items():
+            if low == high:
+                continue
+            span = (metric, low, high)
+            for row in counted:
+                if row["range"] == ranges.index(span):
+                    if within <= row["count"]:
+                        low += row["cell"] * width[span]
+                        search[metric, rank] = (low, min(high, low + width[span] - 1), within)
+                        break
+                    within -= row["count"]
+    found = [(metric, float(q), search.get((metric, ranks[q]), (None,))[0]) for metric in metric_cols for q in quantiles]
+    return values.sparkSession.createDataFrame(found, "metric string, quantile double, value bigint")

@@ -54,26 +54,30 @@ def _count_if(cond: Column, name: str) -> Column:
 class SharedFacts:
     """Event tables reduced once to per-key row counts, shared by the checks of one report.
 
-    AI requests collapse to one row per (user, document, month) and ad events
-    to one row per (user, month), each with its row count and the measures
-    the checks need.  The profiles are persisted (memory, spilling to disk;
-    rebuilt from lineage if an executor is lost), so the report scans each
-    event table once for all key, NULL, negative-value and view checks.
+    AI requests are counted per user and month and, in the same scan, per document;
+    ad events per user and month. Each profile has its row count and the measures the
+    checks need. The profiles are persisted (memory, spilling to disk; rebuilt from
+    lineage if an executor is lost), so the report scans each event table once for all
+    key, NULL, negative-value and view checks.
     """
 
     def __init__(self, t: Tables, persist: bool = True):
         c = F.col
         self.t = t
-        self.ai = t.ai_request.groupBy(
-            "user_account_id", "document_metadata_id", month_of("request_time").alias("month_ref")).agg(
-            F.count(F.lit(1)).alias("n"), F.sum(c("context_length").cast("long")).alias("chars"),
-            F.count_if(c("context_length") < 0).alias("negative"))
+        user, document, month = c("user_account_id"), c("document_metadata_id"), c("month_ref")
+        self.requests = t.ai_request.withColumns({
+            "month_ref": month_of("request_time"), "has_null": user.isNull() | document.isNull()}).groupingSets(
+            [[user, month], [document]], user, month, document).agg(
+            F.grouping(document).alias("by_user"), F.count(F.lit(1)).alias("n"),
+            F.sum(c("context_length").cast("long")).alias("chars"), F.count_if(c("context_length") < 0).alias("negative"),
+            F.count_if(c("has_null")).alias("null_keys"))
         self.ads = t.ad_impression.groupBy("user_account_id", month_of("impression_date").alias("month_ref")).agg(
             F.count(F.lit(1)).alias("n"), F.count_if(c("event_type") == "impression").alias("impressions"))
         self._persisted = []
         if persist:
-            self.ai = self._keep(self.ai)
+            self.requests = self._keep(self.requests)
             self.ads = self._keep(self.ads)
+        self.ai = self.requests.filter("by_user = 1")
         zero_l = F.lit(0).cast("long")
         no_money = F.lit(None).cast("decimal(10,2)")
         self.ledger = pf.payment_ledger(t).unionByName(self.ai.select(
@@ -85,11 +89,9 @@ class SharedFacts:
         if persist:
             self.profitability = self._keep(self.profitability)
         self.keys = self.ledger.select("user_account_id", "month_ref").distinct()
-        per_month = self.ai.groupBy("user_account_id", "month_ref").agg(
-            F.sum("n").alias("total_requests"), F.sum("chars").alias("total_context_length"))
-        self.ai_cost = per_month.select(
-            "user_account_id", "month_ref", "total_requests", "total_context_length",
-            pf.ai_cost(c("total_requests"), c("total_context_length")).alias("estimated_ai_cost"))
+        self.ai_cost = self.ai.select(
+            "user_account_id", "month_ref", c("n").alias("total_requests"), c("chars").alias("total_context_length"),
+            pf.ai_cost(c("n"), c("chars")).alias("estimated_ai_cost"))
 
     def _keep(self, df: DataFrame) -> DataFrame:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -103,16 +105,16 @@ class SharedFacts:
 
     def key_counts(self, table: str, col: str) -> DataFrame | None:
         """Row counts per value of an event table's reference column, from the shared profile."""
-        profile = {"ai_request": self.ai, "ad_impression": self.ads}.get(table)
-        if profile is None or col not in profile.columns:
+        profile = {("ai_request", "user_account_id"): self.ai, ("ad_impression", "user_account_id"): self.ads,
+                   ("ai_request", "document_metadata_id"): self.requests.filter("by_user = 0")}.get((table, col))
+        if profile is None:
             return None
         return profile.groupBy(F.col(col).alias("_k")).agg(F.sum("n").alias("_n"))
 
     def row_checks(self) -> DataFrame:
         c = F.col
         ai = self.ai.agg(
-            F.coalesce(F.sum(F.when(c("user_account_id").isNull() | c("document_metadata_id").isNull(), c("n"))),
-                       F.lit(0)).alias("null_ai_request_required_columns"),
+            F.coalesce(F.sum("null_keys"), F.lit(0)).alias("null_ai_request_required_columns"),
             F.coalesce(F.sum("negative"), F.lit(0)).alias("negative_ai_context_length"))
         ads = self.ads.agg(F.coalesce(F.sum(F.when(c("user_account_id").isNull(), c("n"))), F.lit(0))
                            .alias("null_ad_impression_user_account_id"))

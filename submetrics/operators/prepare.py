@@ -182,6 +182,17 @@ def assign_ids(df: DataFrame, order: list[Column], name: str = "row_number", sta
     return numbered if start == 1 else numbered.withColumn(name, F.col(name) + (start - 1))
 
 
+def complete_ids(df: DataFrame, id_column: str, order: list[Column]) -> DataFrame:
+    """Give each row without an id the next free one above the highest supplied, in ``order``.
+
+    Supplied ids stay as they are, and only the rows without one are numbered.
+    """
+    missing = F.col(id_column).isNull()
+    highest = df.agg(F.max(id_column)).first()[0] or 0
+    numbered = assign_ids(df.filter(missing).drop(id_column), order, id_column, highest + 1)
+    return df.filter(~missing).unionByName(numbered.select(*df.columns))
+
+
 def ad_event_ids(t: Tables) -> DataFrame:
     """Ad events numbered densely by time, then event id; NULLs sort first."""
     numbered = assign_ids(t.ad_impression.select("ad_impression_id", "impression_date"),
@@ -189,12 +200,16 @@ def ad_event_ids(t: Tables) -> DataFrame:
     return numbered.select("row_number", "ad_impression_id", "impression_date")
 
 
-def jitter(df: DataFrame, key: str, col: str, low: int, high: int, salt: str = "",
+def jitter(df: DataFrame, key: str, col: str, low: int | Column, high: int | Column, salt: str = "",
            out: str | None = None) -> DataFrame:
-    """Add a repeatable offset in [low, high] derived from the key; NULL stays NULL."""
-    width = high - low + 1
-    offset = F.lit(low) + F.shiftright(unit_hash(salt, key) * F.lit(width), 32)
-    return df.withColumn(out or col, F.col(col).cast("long") + offset)
+    """Add a repeatable whole offset between ``low`` and ``high``, derived from the key; NULL stays NULL.
+
+    The bounds are numbers or columns, for instance wider ones for heavier users. The
+    result is NULL where a bound is NULL or ``low`` is above ``high``.
+    """
+    low, high = (bound.cast("long") if isinstance(bound, Column) else F.lit(bound).cast("long") for bound in (low, high))
+    offset = low + F.shiftright(unit_hash(salt, key) * (high - low + 1), 32)
+    return df.withColumn(out or col, F.when(low <= high, F.col(col).cast("long") + offset))
 
 
 def jitter_values(t: Tables, low: int = -100, high: int = 100, salt: str = "ctx") -> DataFrame:

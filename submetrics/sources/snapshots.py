@@ -39,16 +39,24 @@ def restore_snapshot(spark: SparkSession, root: str, stamp: str) -> Tables:
 def compare_tables(source: Tables, restored: Tables) -> DataFrame:
     """Per table: restored row count and whether both hold the same rows as a multiset.
 
-    Equality is proven with ``exceptAll`` in both directions, a distributed
-    multiset difference, plus equal column names and types.
+    Each distinct row is counted once over both tables, up for the source and down for
+    the copy; the tables are equal if every count is zero and columns and types agree.
     """
-    rows = []
+    parts = []
     for name in TABLE_NAMES:
         a, b = source.get(name), restored.get(name)
         same_schema = [(f.name, f.dataType) for f in a.schema] == [(f.name, f.dataType) for f in b.schema]
-        identical = same_schema and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-        rows.append((name, b.count(), identical))
-    return source.spark.createDataFrame(rows, "table_name string, row_count bigint, identical boolean")
+        rows = b.withColumn("_side", F.lit(-1))
+        if same_schema:
+            rows = rows.unionByName(a.withColumn("_side", F.lit(1)))
+        per_row = rows.groupBy(*b.columns).agg(F.sum("_side").alias("_surplus"), F.count_if(F.col("_side") < 0).alias("_copies"))
+        parts.append(per_row.agg(
+            F.lit(name).alias("table_name"), F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("row_count"),
+            (F.lit(same_schema) & (F.count_if(F.col("_surplus") != 0) == 0)).alias("identical")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 # Event time and clustering key of each fact table in the month layout.

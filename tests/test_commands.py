@@ -175,3 +175,12 @@ def test_upsert_refuses_a_day_inside_a_month(spark, scratch):
     t = load_tables(spark, data_dir("sf0.001"))
     with pytest.raises(ValueError, match="first day"):
         cmd.profitability_upsert(t, TableStore(spark, scratch), dt.date(2024, 7, 15))
+
+
+def test_a_changed_repeat_count_is_a_difference(spark):
+    t = load_tables(spark, data_dir("odd"))
+    extra = t.payment.limit(1)
+    one, two = t.replace(payment=t.payment.unionByName(extra)), t.replace(payment=t.payment.unionByName(extra).unionByName(extra))
+    same = {r.table_name: (r.row_count, r.identical) for r in snap.compare_tables(one, two).collect()}
+    assert same.pop("payment") == (t.payment.count() + 2, False)
+    assert all(identical for _, identical in same.values())

@@ -65,3 +65,21 @@ def test_month_end_clamp_and_zero_expansion(spark):
     docs = spark.createDataFrame([(1, 999), (2, 2999), (3, None), (4, -5000)], "id long, words int")
     out = pr.expand_rows(docs, F.floor(F.col("words") / 1000)).select("id", "seq").collect()
     assert sorted((r.id, r.seq) for r in out) == [(2, 1), (2, 2)]
+
+
+def test_supplied_ids_stay_and_others_follow(spark):
+    # Made-up rows, some with an id.
+    rows = [(None, "d"), (7, "a"), (None, "b"), (2, "c"), (None, "e")]
+    frame = spark.createDataFrame(rows, "id long, name string")
+    done = spark_rows(pr.complete_ids(frame, "id", [F.col("name")]))
+    assert same_rows(done, [(7, "a"), (2, "c"), (8, "b"), (9, "d"), (10, "e")])
+    assert same_rows(spark_rows(pr.complete_ids(frame.filter("id is null"), "id", [F.col("name")])), [(1, "b"), (2, "d"), (3, "e")])
+
+
+def test_offsets_keep_to_the_bounds_of_their_row(spark):
+    frame = spark.range(2000).selectExpr("id", "10L as value", "-id % 5 as low", "id % 7 as high").withColumn(
+        "high", F.when(F.col("id") == 3, -9).when(F.col("id") == 4, None).otherwise(F.col("high")))
+    rows = pr.jitter(frame, "id", "value", F.col("low"), F.col("high"), out="moved").collect()
+    assert all(r.moved is None if r.id in (3, 4) else r.low <= r.moved - 10 <= r.high for r in rows)
+    reached = {r.moved - 10 for r in rows if (r.low, r.high) == (-4, 6)}
+    assert reached == set(range(-4, 7))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -26,6 +27,9 @@ from submetrics.llm.inputs import read, slices, vocabulary_file
 #: The split pattern published with the vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space so long that the split pattern would run out of room; the pattern's own white space characters.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 REMEMBERED_PIECES = 2_000_000
 _LAST_BUT_ONE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
 
@@ -54,6 +58,8 @@ class ByteBpe:
         ranks = load_ranks(path)
         self.size = max(ranks.values()) + 1
         self.encoding = tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        # Takes a whole text as one match of the split pattern.
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
         tokens = [b""] * self.size
         for token, rank in ranks.items():
             tokens[rank] = token
@@ -66,6 +72,19 @@ class ByteBpe:
         self.start, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def encode_text(self, text: str) -> list[int]:
+        """Ids of one text of any kind.
+
+        Long white space is one match of the split pattern, but for its last character
+        where visible text follows: that one belongs to what comes next.
+        """
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at:space.start()]) + self.unsplit.encode_ordinary(text[space.start():end])
+            at = end
+        return ids + self.encoding.encode_ordinary(text[at:])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and where each text's begin (one more than texts)."""
         data, bounds = spans.text_buffer(texts)
@@ -77,7 +96,7 @@ class ByteBpe:
         sample[piece[::-1]] = np.arange(len(piece) - 1, -1, -1)
         if (loose[sample][piece] != loose).any():
             # Two different pieces share a hash: encode the texts one by one.
-            ids = [self.encoding.encode_ordinary(text or "") for text in texts.to_pylist()]
+            ids = [self.encode_text(text or "") for text in texts.to_pylist()]
             return np.array([*chain.from_iterable(ids)], np.uint32), np.cumsum([0, *map(len, ids)])
         start, length, ids = self._look_up(distinct, loose[sample], data, first[sample], last[sample])
         sizes = length[piece]
@@ -115,9 +134,9 @@ class ByteBpe:
             return np.zeros(0, np.int64), np.zeros(0, np.uint32)
         apart = (data[first] != 32) | (data[last - 1] <= 32) | (data[last - 1] >= 127)
         text = data[spans.gather(first[~apart], (last - first)[~apart])].tobytes().decode()
-        joined = np.array(self.encoding.encode_ordinary(text), np.uint32)
+        joined = np.array(self.encode_text(text), np.uint32)
         ends = np.searchsorted(np.cumsum(self.token_sizes[joined]), np.cumsum((last - first)[~apart]), side="right")
-        single = [self.encoding.encode_ordinary(data[a:b].tobytes().decode())
+        single = [self.encode_text(data[a:b].tobytes().decode())
                   for a, b in zip(first[apart].tolist(), last[apart].tolist(), strict=True)]
         length, start = np.empty(len(first), np.int64), np.empty(len(first), np.int64)
         length[~apart] = np.diff(ends, prepend=0)

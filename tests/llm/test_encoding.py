@@ -1,4 +1,5 @@
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from submetrics.llm import encoding
 from submetrics.llm.encoding import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts, load_ranks
 from submetrics.llm.lengths import length_histogram, limit_totals, totals_at
 
@@ -25,6 +27,21 @@ def test_cut_texts_encode_like_whole_texts(bpe, texts):
     assert found == [bpe.encoding.encode_ordinary(text) for text in texts]
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \n\t\r", "\u3000 \x85"])
+@pytest.mark.parametrize("around", [("", ""), ("a", "b"), ("It's", " 12"), ("\x1f", "\x1f"), (" x\n", "\n")])
+def test_long_white_space_encodes_like_short(bpe, monkeypatch, space, around):
+    text = around[0] + space * 30 + around[1] + space * 25 + "end" + space * 40
+    monkeypatch.setattr(encoding, "LONG_SPACE", re.compile(encoding.LONG_SPACE.pattern.replace("10000", "20")))
+    assert bpe.encode_text(text) == bpe.encoding.encode_ordinary(text)
+
+
+def test_millions_of_white_space_characters(bpe):
+    texts = [f"a{space * (10_000_000 // len(space))}b" for space in (" ", "\n", " \n\t\r")]
+    ids, bounds = bpe.encode(pa.array([*texts, "c"], pa.string()))
+    decoded, ends = bpe.decode(ids, bounds)
+    assert [decoded[a:b].tobytes().decode() for a, b in zip(ends, ends[1:], strict=False)] == [*texts, "c"]
+
+
 def test_round_trip_of_odd_texts(texts, vocabularies):
     rows, frame = texts
     path = os.path.join(vocabularies, "byte_bpe_multi_50k.tiktoken")

@@ -1,9 +1,10 @@
 """Balanced sharding by vector bin packing over bytes, tokens and rows.
 
-Equal texts form a group. Groups are gathered into items by a hash of their text, and
-an item that is too heavy for an even split is divided by row id. Each item goes to
-the shard where the dot product of its sizes with the shard's residual capacity is
-highest. The number of items depends on the number of shards, not on the corpus.
+Equal texts form a group and stay together. Small groups are gathered into items by a
+hash of their text, a large group is an item of its own, and only a group too large for
+a shard is divided. Each item goes to the shard where the dot product of its sizes with
+the shard's residual capacity is highest. The number of items depends on the number of
+shards, not on the corpus.
 """
 
 from __future__ import annotations
@@ -69,33 +70,40 @@ def assign_shards(measured: DataFrame, shards: int = SHARDS, id_column: str = "d
     """Add ``shard`` (from 0) and ``slot`` (gapless from 0 within the shard) to measured rows.
 
     Shards get nearly equal ``size``; tokens and rows are balanced as far as that
-    allows. Repeated rows get slots of their own. An empty input gives no rows.
+    allows. Equal texts share a shard unless they exceed its even share. Repeated rows
+    get slots of their own. An empty input gives no rows.
     """
     rows = reliable_checkpoint(measured)
-    vector = [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")]
     bins = shards * ITEMS_PER_SHARD
-    rows = rows.withColumn("_bin", F.pmod("text_hash", F.lit(bins)).cast("int"))
     total = rows.agg(F.sum("size")).first()[0] or 0
-    # A bin above an item's even share is divided by row id into slices of about that share.
     share = max(1, total // bins)
-    slices_of = rows.groupBy("_bin").agg(F.least(F.ceil(F.sum("size") / F.lit(4 * share)), F.count("*"))
-                                         .cast("int").alias("_slices")).where("_slices > 1")
+    # Fewer than a quarter as many groups as bins can exceed four times a bin's even share.
+    large = (rows.groupBy("text_hash").agg(F.sum("size").alias("_size"), F.count("*").alias("_rows"))
+             .where(F.col("_size") > 4 * share)
+             .select("text_hash", F.least(F.ceil(F.col("_size") / share), "_rows").alias("_parts"),
+                     (F.col("_size") * shards > total).alias("_divided")))
+    # Rows of a large group are numbered in parts, so that no task gets all of them.
     row_hash = F.xxhash64(F.col(id_column), F.col("text_hash"), F.lit(7))
-    rows = (rows.join(F.broadcast(slices_of), "_bin", "left")
-            .withColumn("_slice", F.pmod(row_hash, F.coalesce("_slices", F.lit(1))).cast("int")).drop("_slices"))
-
-    # At most bins + total / (4 * share) items: about 30,000 for 24 shards.
-    items = rows.groupBy("_bin", "_slice").agg(*vector).orderBy("_bin", "_slice").toPandas()
-    items["shard"] = place_items(items[["size", "tokens", "rows"]].to_numpy(float), shards).astype("int32")
-    items["first_slot"] = items.groupby("shard")["rows"].cumsum() - items["rows"]
+    rows = rows.join(F.broadcast(large), "text_hash", "left").select(
+        *measured.columns, F.col("_parts").isNotNull().alias("_large"), F.coalesce("_divided", F.lit(False)).alias("_divided"),
+        F.when(F.col("_parts").isNull(), F.pmod("text_hash", F.lit(bins))).otherwise(F.col("text_hash")).alias("_item"),
+        F.pmod(row_hash, F.coalesce("_parts", F.lit(1))).cast("int").alias("_part"))
+
+    # About 30,000 items in at most 55,000 parts for 24 shards.
+    part = ["_large", "_item", "_part"]
+    parts = (rows.groupBy(*part, "_divided").agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
+             .orderBy(*part).toPandas())
+    parts["item"] = parts.groupby(["_large", "_item", parts["_part"].where(parts["_divided"], 0)]).ngroup()
+    shard_of = place_items(parts.groupby("item")[["size", "tokens", "rows"]].sum().to_numpy(float), shards)
+    parts["shard"] = shard_of[parts["item"]]
+    parts["first_slot"] = parts.groupby("shard")["rows"].cumsum() - parts["rows"]
     plan = rows.sparkSession.createDataFrame(
-        items[["_bin", "_slice", "shard", "first_slot"]].to_numpy().tolist(),
-        "_bin int, _slice int, shard int, first_slot long")
-    within = Window.partitionBy("_bin", "_slice").orderBy(id_column, "text_hash")
-    return (rows.withColumn("_row", F.row_number().over(within) - 1)
-            .join(F.broadcast(plan), ["_bin", "_slice"])
+        parts[[*part, "shard", "first_slot"]].astype(object).to_numpy().tolist(),
+        "_large boolean, _item long, _part int, shard int, first_slot long")
+    within = Window.partitionBy(*part).orderBy(id_column, "text_hash")
+    return (rows.withColumn("_row", F.row_number().over(within) - 1).join(F.broadcast(plan), part)
             .withColumn("slot", F.col("first_slot") + F.col("_row"))
-            .drop("_bin", "_slice", "_row", "first_slot"))
+            .drop(*part, "_divided", "_row", "first_slot"))
 
 
 def write_shards(docs: DataFrame, assigned: DataFrame, folder: str, id_column: str = "doc_id") -> None:

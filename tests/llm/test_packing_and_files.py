@@ -99,3 +99,30 @@ def test_shards_are_even_even_with_one_hot_text(spark, path):
     assert len(sizes) == 24 and sizes.max() - sizes.min() < 0.01 * sizes.mean()
     assert all(sorted(g.slot) == list(range(len(g))) for _, g in found.groupby("shard"))
     assert shards.assign_shards(shards.measure(frame.limit(0), path)).collect() == []
+
+
+def test_equal_texts_share_a_shard_unless_too_large(spark, path):
+    # Made-up groups: one of a third of all rows, one of half a shard, many small ones.
+    texts = ["hot text"] * 4000 + ["warm text"] * 250 + [f"text {i // 7} {'x' * (i % 700 // 7)}" for i in range(7750)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = shards.assign_shards(shards.measure(frame, path), 24).toPandas()
+    found["text"] = [texts[i] for i in found.doc_id]
+    spread = found.groupby("text").shard.nunique()
+    assert spread["hot text"] > 1 and (spread.drop("hot text") == 1).all()
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(sizes) == 24 and sizes.max() - sizes.min() < 0.02 * sizes.mean()
+    assert all(sorted(g.slot) == list(range(len(g))) for _, g in found.groupby("shard"))
+
+
+def test_items_go_where_the_dot_product_is_highest():
+    sizes = np.random.default_rng(9).integers(1, 100, (400, 3)).astype(float)
+    free, even = [[1.0] * 3 for _ in range(5)], sizes.sum(axis=0) / 5
+    expected = {}
+    for item in sorted(range(400), key=lambda i: -sizes[i][0]):
+        need = [a / b for a, b in zip(sizes[item], even, strict=True)]
+        fitting = [s for s in range(5) if free[s][0] >= need[0]]
+        best = (max(fitting, key=lambda s: sum(a * b for a, b in zip(free[s], need, strict=True))) if fitting
+                else max(range(5), key=lambda s: free[s][0]))
+        free[best] = [a - b for a, b in zip(free[best], need, strict=True)]
+        expected[item] = best
+    assert shards.place_items(sizes, 5).tolist() == [expected[i] for i in range(400)]

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 
 from submetrics.llm import classifier, neighbours, quality
 
@@ -10,12 +11,20 @@ from submetrics.llm import classifier, neighbours, quality
 def test_quality_measures_match_a_direct_count(texts, vocabularies):
     rows, frame = texts
     path = os.path.join(vocabularies, "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
     found = sorted(quality.score_quality(frame, path).collect(), key=lambda r: r.doc_id)
     for (doc, text), r in zip(sorted(rows, key=lambda x: x[0]), found, strict=True):
         words = [w.decode() for w in (text or "").encode().split()]
         triples = Counter(zip(words, words[1:], words[2:], strict=False))
         marked = {i + k for i, t in enumerate(zip(words, words[1:], words[2:], strict=False)) if triples[t] > 1 for k in range(3)}
         assert (r.doc_id, r.n_words, r.word_chars, r.n_repeat_words) == (doc, len(words), sum(map(len, words)), len(marked))
+        lines = [line for line in (text or "").split("\n") if line.strip(" \t\n\x0b\x0c\r")]
+        assert r.n_dup_lines == len(lines) - len(set(lines))
+        tokens = [t for w in words for t in model.encode(w)]
+        if tokens:
+            counts = np.array([*Counter(tokens).values()]) / len(tokens)
+            expected = (r.word_chars / len(tokens), np.mean([model.is_byte(t) or t == model.unk_id() for t in tokens]), -(counts * np.log2(counts)).sum())
+            assert (r.chars_per_token, r.fallback_share, r.token_entropy) == pytest.approx(expected)
         assert r.n_symbols == sum(c in "#*$%&|<>" for c in text or "")
         assert r.base_failed == (len(words) < 50 or 100 * len(marked) > 50 * len(words))
         assert not (r.kept and r.base_failed)
@@ -37,6 +46,20 @@ def test_fertility_bands_reject_encoded_data_and_keep_prose(spark, vocabularies)
     assert {r.doc_id: (r.base_failed, r.kept) for r in found} == {1: (False, True), 2: (False, False)}
 
 
+def test_measured_bands_reject_what_only_fertility_shows(spark, vocabularies):
+    # Made-up prose, and the same with marks glued to its words, which no word rule notices.
+    rng = np.random.default_rng(3)
+    words = ("the river rose after three days of rain and lower fields went under water again farmers moved their animals to "
+             "hill waited there until bridge was safe nobody in village could remember spring as wet this one although older").split()
+    plain = [" ".join(rng.choice(words, 200)) for _ in range(400)]
+    noisy = [" ".join(w + rng.choice(["", "~^", "=;"]) for w in rng.choice(words, 200)) for _ in range(20)]
+    frame = spark.createDataFrame([(i, t, "en") for i, t in enumerate(plain + noisy)], "doc_id long, text string, lang string")
+    rows = quality.score_quality(frame, os.path.join(vocabularies, "piece_bpe_32k.model")).collect()
+    assert not any(r.base_failed for r in rows)
+    kept = {r.doc_id for r in rows if r.kept}
+    assert len(kept & set(range(400))) >= 396 and not kept & set(range(400, 420))
+
+
 def test_main_script_counts_every_letter(monkeypatch):
     # Lines of fixed width that hold a digit in every tenth column.
     table = "1abcdefgh\n" * 2000

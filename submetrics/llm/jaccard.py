@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from submetrics.llm import spans
+from submetrics.llm.encoding import binary_column
 from submetrics.operators.components import connected_components
 from submetrics.llm.inputs import read, size_in_bytes, slices
 from submetrics.llm.shingles import shingle_sets
@@ -34,6 +35,8 @@ from submetrics.sources.storage import reliable_checkpoint
 #: Two sets link when 9 * common >= 4 * (size + size), which is a Jaccard similarity of 0.8.
 BATCH_TEXT_BYTES = 32_000_000
 BUCKET_INPUT_BYTES = 8_000_000
+#: Spark's estimate for frames that do not come from files.
+UNKNOWN_SIZE = 1 << 60
 COMMON_SHINGLES = 50_000
 BLOCK_SHINGLES = 4_000_000
 
@@ -117,8 +120,11 @@ class SetIndex:
 
 def _describe(docs: DataFrame, id_column: str, text_column: str, size: int) -> DataFrame:
     """(id, n_shingles, set_key, shared) of every text; ``shared`` counts the shingles other sets have too."""
-    bits = max(4, int(size_in_bytes(docs) / BUCKET_INPUT_BYTES).bit_length())
-    bits = min(bits, 15)
+    # More text means more buckets, not larger ones; a batch sends only those it has shingles for.
+    total = size_in_bytes(docs)
+    if total >= UNKNOWN_SIZE:
+        total = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    bits = max(4, int(total / BUCKET_INPUT_BYTES).bit_length())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -139,21 +145,25 @@ def _describe(docs: DataFrame, id_column: str, text_column: str, size: int) -> D
                 single, several = np.sort(order[~again]), order[again & first]
                 tokens = np.concatenate([tokens[single], tokens[several]])
                 owner = np.concatenate([owner[single], np.full(len(several), len(sizes))])
-                bucket = (tokens >> np.uint64(64 - bits)).astype(np.uint16)
+                bucket = (tokens >> np.uint64(64 - bits)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
+                bucket, owner = bucket[order], owner[order]
                 short = (tokens[order] >> np.uint64(32 - bits)).astype(np.uint32)
-                counts = np.bincount(bucket.astype(np.int64) * (len(sizes) + 1) + owner,
-                                     minlength=(len(sizes) + 1) << bits).reshape(1 << bits, -1).astype(np.uint32)
-                ends = np.cumsum(counts.sum(axis=1))
-                rows = [r for r in range(1 << bits) if r == 0 or counts[r].any()]
+                # Owners of the shingles in a bucket and how many each has there.
+                runs = np.flatnonzero(np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1])])[:len(bucket)])
+                counts = np.diff(runs, append=len(bucket))
+                met, first_run = np.unique(bucket[runs], return_index=True)
+                run_ends = np.append(first_run, len(runs))
+                if not len(met):
+                    met, run_ends = np.zeros(1, np.int64), np.zeros(2, np.int64)
                 about = [[{"id": i, "at": places[key], "key": key, "n": len(s), "known": int(known[places[key]])}
                           for i, key, s in zip(part.column(0).to_pylist(), keys, sets, strict=True)]]
                 yield pa.record_batch(
-                    [pa.array(rows, pa.int32()), pa.array([number] * len(rows), pa.int64()),
-                     pa.array([short[ends[r] - int(counts[r].sum()):ends[r]].tobytes() for r in rows], pa.binary()),
-                     pa.array([counts[r, :-1].tobytes() for r in rows], pa.binary()),
-                     pa.array(about + [None] * (len(rows) - 1), pa.list_(_ABOUT))],
-                    names=["bucket", "batch", "shingles", "counts", "about"])
+                    [pa.array(met), pa.array(np.full(len(met), number)),
+                     binary_column(short, np.append(runs, len(bucket))[run_ends]),
+                     binary_column(owner[runs].astype(np.uint32), run_ends), binary_column(counts.astype(np.uint32), run_ends),
+                     pa.array(about + [None] * (len(met) - 1), pa.list_(_ABOUT))],
+                    names=["bucket", "batch", "shingles", "owners", "counts", "about"])
                 number += 1
 
     def answer(table: pa.Table) -> pa.Table:
@@ -169,21 +179,22 @@ def _describe(docs: DataFrame, id_column: str, text_column: str, size: int) -> D
             ends = start + np.cumsum(np.frombuffer(counts, np.uint32), dtype=np.int64)
             found.append(np.diff(shared[np.concatenate([[start], ends])]).astype(np.uint32).tobytes())
             start += len(part)
-        return pa.table([table.column("batch"), pa.array(found, pa.binary()), table.column("about")],
-                        names=["batch", "found", "about"])
+        return pa.table([table.column("batch"), table.column("owners"), pa.array(found, pa.binary()), table.column("about")],
+                        names=["batch", "owners", "found", "about"])
 
     def gather(table: pa.Table) -> pa.Table:
-        found = sum(np.frombuffer(x, np.uint32).astype(np.int64) for x in table.column("found").to_pylist())
+        owners, found = (np.frombuffer(b"".join(table.column(name).to_pylist()), np.uint32) for name in ("owners", "found"))
+        found = np.bincount(owners, found, minlength=1)
         rows = next(x for x in table.column("about").to_pylist() if x is not None)
         return pa.table([pa.array([r["id"] for r in rows], pa.int64()), pa.array([r["n"] for r in rows], pa.int64()),
                          pa.array([r["key"] for r in rows], pa.binary()),
-                         pa.array([r["known"] + int(found[r["at"]]) for r in rows], pa.int64())],
+                         pa.array([r["known"] + (int(found[r["at"]]) if r["at"] < len(found) else 0) for r in rows], pa.int64())],
                         names=["id", "n_shingles", "set_key", "shared"])
 
     about = "array<struct<id: long, at: int, key: binary, n: long, known: long>>"
     rows = docs.select(F.col(id_column).cast("long"), text_column)
-    sent = rows.mapInArrow(send, f"bucket int, batch long, shingles binary, counts binary, about {about}")
-    answered = sent.groupBy("bucket").applyInArrow(answer, f"batch long, found binary, about {about}")
+    sent = rows.mapInArrow(send, f"bucket long, batch long, shingles binary, owners binary, counts binary, about {about}")
+    answered = sent.groupBy("bucket").applyInArrow(answer, f"batch long, owners binary, found binary, about {about}")
     return answered.groupBy("batch").applyInArrow(gather, "id long, n_shingles long, set_key binary, shared long")
 
 

@@ -45,6 +45,8 @@ def test_chains_around_the_threshold_match_brute_force(spark, monkeypatch):
     assert found(frame) == expected
     # Large gatherings are divided into blocks; the answer stays the same.
     monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 300)
+    # A large corpus has many buckets: here about as many as shingles.
+    monkeypatch.setattr(jaccard, "BUCKET_INPUT_BYTES", 10)
     assert found(frame) == expected
 
 

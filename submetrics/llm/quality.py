@@ -154,8 +154,8 @@ def measure(text: str, words: list[bytes], vocabulary: Fertility) -> tuple:
             main_script(text), per_token, fallback, entropy)
 
 
-def _measured(docs: DataFrame, path: str, text_column: str, language_column: str | None, kept: list[str]) -> DataFrame:
-    """The ``kept`` columns of every row with their measures, stored so that texts are measured once."""
+def _measure_rows(docs: DataFrame, path: str, text_column: str, language_column: str | None, kept: list[str]) -> DataFrame:
+    """The ``kept`` columns of every row, as ``c0`` and so on, with the row's language and measures."""
     language = F.col(language_column).cast("string") if language_column in docs.columns else F.lit(None).cast("string")
     names = list(dict.fromkeys([*kept, text_column]))
     rows = docs.select(language.alias("language"), *(F.col(name).alias(f"c{i}") for i, name in enumerate(names)))
@@ -179,9 +179,13 @@ def _measured(docs: DataFrame, path: str, text_column: str, language_column: str
     schema = StructType(rows.schema.fields[:width])
     for name, kind in parts:
         schema = schema.add(name, kind)
-    target = scratch_path(docs.sparkSession, "measured-texts")
-    rows.mapInArrow(score, schema).write.parquet(target)
-    return docs.sparkSession.read.parquet(target)
+    return rows.mapInArrow(score, schema)
+
+
+def _stored(measured: DataFrame) -> DataFrame:
+    target = scratch_path(measured.sparkSession, "text-measures")
+    measured.write.parquet(target)
+    return measured.sparkSession.read.parquet(target)
 
 
 def fit_bands(measured: DataFrame) -> DataFrame:
@@ -203,7 +207,7 @@ def fit_bands(measured: DataFrame) -> DataFrame:
     return usual.select(F.col("script").alias("_script"), F.col("language").alias("_language"), *ends)
 
 
-def _verdicts(measured: DataFrame, bands: dict[str, Band]) -> DataFrame:
+def _verdicts(measured: DataFrame, usual_bands: DataFrame, bands: dict[str, Band]) -> DataFrame:
     """Add ``kept``: the word rules and every band hold."""
     wide = F.lit(False)
     for script, band in bands.items():
@@ -214,7 +218,7 @@ def _verdicts(measured: DataFrame, bands: dict[str, Band]) -> DataFrame:
              & (F.col("fallback_share") <= F.col("high_fallback_share")) & (F.col("token_entropy") >= F.col("low_token_entropy")))
     same = (F.col("script") == F.col("_script")) & F.col("language").eqNullSafe(F.col("_language"))
     kept = ~F.col("base_failed") & F.coalesce(wide, F.lit(False)) & F.coalesce(usual, F.lit(True))
-    return measured.join(F.broadcast(fit_bands(measured)), same, "left").select(measured["*"], kept.alias("kept"))
+    return measured.join(F.broadcast(usual_bands), same, "left").select(measured["*"], kept.alias("kept"))
 
 
 def score_quality(docs: DataFrame, path: str, bands: dict[str, Band] | None = None, id_column: str = "doc_id",
@@ -228,15 +232,21 @@ def score_quality(docs: DataFrame, path: str, bands: dict[str, Band] | None = No
     measures and fails. Texts without a language are measured together, as all are where
     the column is missing. Other columns are not read.
     """
-    scored = _verdicts(_measured(docs, path, text_column, language_column, [id_column]), bands or BANDS)
+    measured = _stored(_measure_rows(docs, path, text_column, language_column, [id_column]))
+    scored = _verdicts(measured, fit_bands(measured), bands or BANDS)
     names = [part.split()[0] for part in COLUMNS.split(", ")]
     return scored.select(F.col("c0").alias(id_column), *names[:6], "kept", *names[6:])
 
 
 def keep_good(docs: DataFrame, path: str, bands: dict[str, Band] | None = None, text_column: str = "text",
               language_column: str | None = "lang") -> DataFrame:
-    """The rows whose text passes the rules, with all their columns unchanged."""
-    scored = _verdicts(_measured(docs, path, text_column, language_column, docs.columns), bands or BANDS)
+    """The rows whose text passes the rules, with all their columns unchanged.
+
+    Texts are measured once for the bands and again for the verdict, which takes less
+    room than a copy of all texts beside their measures.
+    """
+    usual_bands = fit_bands(_stored(_measure_rows(docs, path, text_column, language_column, [])))
+    scored = _verdicts(_measure_rows(docs, path, text_column, language_column, docs.columns), usual_bands, bands or BANDS)
     return scored.where("kept").select(*(F.col(f"c{i}").alias(name) for i, name in enumerate(docs.columns)))
 
 

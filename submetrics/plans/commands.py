@@ -135,7 +135,7 @@ def append_validated(t: Tables, store: TableStore, batch: str | None = None,
     The batch (by default the delivered table) collapses its repeats; rows
     breaking a rule of the table, judged against the delivered parents, or
     whose key is already stored, are quarantined with their reasons.  Each
-    append adds parts of its own and leaves earlier ones alone; appending the
+    append adds a part of its own, and many small parts are merged; appending the
     same rows again adds nothing, neither valid rows nor rejected ones that the
     quarantine already holds.  ``batch`` labels the append in the manifest.
     Returns (appended_rows, rejected_rows).
@@ -166,6 +166,8 @@ def append_validated(t: Tables, store: TableStore, batch: str | None = None,
     if not new.isEmpty():
         entries.append(store.stage_batch(f"quarantine_{table}", new, part))
     store.commit(entries, tag=f"append:{table}:{batch or part}")
+    store.merge_batches(table, SCHEMAS[table])
+    store.merge_batches(f"quarantine_{table}", QUARANTINE[table])
     result = t.spark.createDataFrame([(appended, rejected.count())], "appended_rows bigint, rejected_rows bigint")
     tagged.unpersist()
     return result

@@ -13,13 +13,20 @@ Manifest columns: table_name, part ('' for a whole table, 'month=YYYY-MM-DD'
 for a month, 'batch=<id>' for an appended batch), location (NULL removes the
 part), version (increasing per commit) and tag (for example a stream batch).
 
+Many small appends are merged as they come: ten parts of one level become one part of
+the next, so a table that was appended to a thousand times has a few dozen parts, and a
+row is rewritten only a few times. The manifest starts a new generation from its latest
+rows when it has many files. Readers that began before a merge keep their old folders.
+
 A store has one writing job at a time; readers may run alongside it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +41,11 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("tag", T.StringType()),
 ])
 
+#: So many parts of one level are merged into one.
+PARTS_MERGED = 10
+#: So many files of a manifest generation start the next.
+MANIFEST_FILES = 50
+
 MONTH_DIR = "_month"
 
 #: Spark's folder name for rows without a value in the partition column.
@@ -53,11 +65,26 @@ class TableStore:
 
     # -- manifest -------------------------------------------------------------------
 
-    def manifest(self) -> DataFrame:
+    def _generations(self) -> dict[int, list[str]]:
+        """The files of each manifest generation: ``_manifest``, then ``_manifest-1`` and so on."""
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+            files = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.manifest_path}*").inputFiles()
         except AnalysisException:
+            return {}
+        found = defaultdict(list)
+        for file in files:
+            found[int(re.search(r"/_manifest(?:-(\d+))?/[^/]*$", file)[1] or 0)].append(file)
+        return found
+
+    def _generation_path(self, generation: int) -> str:
+        return f"{self.manifest_path}-{generation}" if generation else self.manifest_path
+
+    def manifest(self) -> DataFrame:
+        """All entries of the latest generation, which holds the current state of every part."""
+        generations = self._generations()
+        if not generations:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._generation_path(max(generations)))
 
     def current(self) -> list:
         """Latest manifest row per (table, part); bounded by tables times months or batches."""
@@ -76,11 +103,35 @@ class TableStore:
         """Make written folders visible in one manifest append."""
         if not entries:
             return
+        generations = self._generations()
+        latest = max(generations, default=0)
         row = self.manifest().agg(F.max("version")).first()
         version = (row[0] or 0) + 1
         rows = [(t, p, loc, version, tag) for t, p, loc in entries]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.manifest_path)
+        self._write_manifest(rows, latest)
+        if len(generations.get(latest, [])) + 1 >= MANIFEST_FILES:
+            # One file becomes visible at once, and says the same as the generation before it.
+            state = [(r.table_name, r.part, r.location, r.version, r.tag) for r in self.current() if r.location or r.tag]
+            self._write_manifest(state, latest + 1)
+
+    def _write_manifest(self, rows: list[tuple], generation: int) -> None:
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self._generation_path(generation))
+
+    def merge_batches(self, table: str, schema: T.StructType | None = None) -> None:
+        """Merge appended batches of a table, ten of a level at a time, into parts of the next level."""
+        while True:
+            levels = defaultdict(dict)
+            for part, location in self.parts(table).items():
+                if found := re.fullmatch(r"batch=(?:merged-(\d+)-)?[^/]*", part):
+                    levels[int(found[1] or 0)][part] = location
+            full = next((level for level, parts in sorted(levels.items()) if len(parts) >= PARTS_MERGED), None)
+            if full is None:
+                return
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            rows = reader.parquet(*sorted(levels[full].values()))
+            # Spark reads small files together, so the merged part has fewer and larger ones.
+            merged = self.stage_batch(table, rows, f"merged-{full + 1}-{uuid.uuid4().hex}")
+            self.commit([merged, *((table, part, None) for part in levels[full])])
 
     # -- data -----------------------------------------------------------------------
 

@@ -12,6 +12,7 @@ from submetrics.operators import quality as q
 from submetrics.operators.prepare import MissingInputError
 from submetrics.plans import commands as cmd
 from submetrics.sources import snapshots as snap
+from submetrics.sources import store as storage
 from submetrics.sources.store import TableStore
 from submetrics.sources.tables import load_tables
 from tests.compare import same_rows, spark_rows
@@ -184,3 +185,22 @@ def test_a_changed_repeat_count_is_a_difference(spark):
     same = {r.table_name: (r.row_count, r.identical) for r in snap.compare_tables(one, two).collect()}
     assert same.pop("payment") == (t.payment.count() + 2, False)
     assert all(identical for _, identical in same.values())
+
+
+def test_many_appends_leave_few_parts_and_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(storage, "PARTS_MERGED", 3)
+    monkeypatch.setattr(storage, "MANIFEST_FILES", 5)
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    store.commit([("other", "", "elsewhere")], tag="kept")
+    early = None
+    for i in range(20):
+        store.commit([store.stage_batch("numbers", spark.range(i, i + 1), f"b{i}")], tag=f"append:{i}")
+        store.merge_batches("numbers")
+        early = early or store.read("numbers")
+        assert len(store.parts("numbers")) <= 6
+    assert sorted(r.id for r in store.read("numbers").collect()) == list(range(20))
+    # A reader from before the merges still finds its rows.
+    assert [r.id for r in early.collect()] == [0]
+    assert store.parts("other") == {"": "elsewhere"} and store.last_tag("other") == "kept"
+    generations = store._generations()
+    assert max(generations) > 2 and len(generations[max(generations)]) <= 5

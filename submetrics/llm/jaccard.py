@@ -33,7 +33,7 @@ from submetrics.llm.shingles import shingle_sets
 from submetrics.sources.storage import reliable_checkpoint
 
 #: Two sets link when 9 * common >= 4 * (size + size), which is a Jaccard similarity of 0.8.
-BATCH_TEXT_BYTES = 32_000_000
+BATCH_TEXT_BYTES = 24_000_000
 BUCKET_INPUT_BYTES = 8_000_000
 #: Spark's estimate for frames that do not come from files.
 UNKNOWN_SIZE = 1 << 60
@@ -136,7 +136,7 @@ def _describe(docs: DataFrame, id_column: str, text_column: str, size: int) -> D
                 distinct = dict(zip(keys, sets, strict=True))
                 sizes = np.array([len(s) for s in distinct.values()])
                 tokens = np.concatenate(list(distinct.values()))
-                owner = np.repeat(np.arange(len(sizes)), sizes)
+                owner = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
                 order = np.argsort(tokens)
                 first = np.concatenate([[True], tokens[order][1:] != tokens[order][:-1]])[:len(order)]
                 again = ~first | np.concatenate([~first[1:], [False]])[:len(order)]
@@ -144,8 +144,8 @@ def _describe(docs: DataFrame, id_column: str, text_column: str, size: int) -> D
                 # Shingles of one set here are asked about; those of several go along once, unowned.
                 single, several = np.sort(order[~again]), order[again & first]
                 tokens = np.concatenate([tokens[single], tokens[several]])
-                owner = np.concatenate([owner[single], np.full(len(several), len(sizes))])
-                bucket = (tokens >> np.uint64(64 - bits)).astype(np.int64)
+                owner = np.concatenate([owner[single], np.full(len(several), len(sizes), np.uint32)])
+                bucket = (tokens >> np.uint64(64 - bits)).astype(np.uint32)
                 order = np.argsort(bucket, kind="stable")
                 bucket, owner = bucket[order], owner[order]
                 short = (tokens[order] >> np.uint64(32 - bits)).astype(np.uint32)
@@ -155,13 +155,13 @@ def _describe(docs: DataFrame, id_column: str, text_column: str, size: int) -> D
                 met, first_run = np.unique(bucket[runs], return_index=True)
                 run_ends = np.append(first_run, len(runs))
                 if not len(met):
-                    met, run_ends = np.zeros(1, np.int64), np.zeros(2, np.int64)
+                    met, run_ends = np.zeros(1, np.uint32), np.zeros(2, np.int64)
                 about = [[{"id": i, "at": places[key], "key": key, "n": len(s), "known": int(known[places[key]])}
                           for i, key, s in zip(part.column(0).to_pylist(), keys, sets, strict=True)]]
                 yield pa.record_batch(
-                    [pa.array(met), pa.array(np.full(len(met), number)),
+                    [pa.array(met.astype(np.int64)), pa.array(np.full(len(met), number)),
                      binary_column(short, np.append(runs, len(bucket))[run_ends]),
-                     binary_column(owner[runs].astype(np.uint32), run_ends), binary_column(counts.astype(np.uint32), run_ends),
+                     binary_column(owner[runs], run_ends), binary_column(counts.astype(np.uint32), run_ends),
                      pa.array(about + [None] * (len(met) - 1), pa.list_(_ABOUT))],
                     names=["bucket", "batch", "shingles", "owners", "counts", "about"])
                 number += 1

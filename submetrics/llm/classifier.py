@@ -30,6 +30,8 @@ DIMENSIONS = 8
 EPOCHS = 6
 RATE = 0.5
 SLICE_LETTERS = 1 << 18
+#: Multiplier that tells the letters of an n-gram apart by their place.
+NEXT_LETTER = 1_664_525
 _AGAIN = b"\x00again"
 
 
@@ -41,19 +43,19 @@ def _rows(keys: np.ndarray) -> np.ndarray:
 def features(words: list[bytes]) -> Iterator[np.ndarray]:
     """Hashed rows of all words, of pairs of neighbouring words, and of the words' character n-grams, in slices.
 
-    N-grams have 2 to 4 bytes and mark the edges of a word.
+    N-grams have 2 to 4 characters of any script and mark the edges of a word.
     """
     keys = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
     yield _rows(keys)
     yield _rows(keys[:-1] * np.uint32(2_246_822_519) ^ keys[1:])
     # No word has a space, so spaces mark the edges, and an n-gram with one inside belongs to no word.
-    letters = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
-    for start in range(0, len(letters), SLICE_LETTERS):
-        grams = letters[start:start + SLICE_LETTERS].astype(np.uint32)
-        inside = np.ones(len(grams), bool)
+    text = b" ".join([b"", *words, b""]).decode()
+    for start in range(0, len(text), SLICE_LETTERS):
+        letters = np.frombuffer(text[start:start + SLICE_LETTERS + 3].encode("utf-32-le"), np.uint32)
+        grams, inside = letters[:SLICE_LETTERS], np.ones(min(len(letters), SLICE_LETTERS), bool)
         for n in (1, 2, 3):
-            last = letters[start + n:start + n + SLICE_LETTERS]
-            grams, inside = grams[:len(last)] | last.astype(np.uint32) << np.uint32(8 * n), inside[:len(last)]
+            last = letters[n:n + SLICE_LETTERS]
+            grams, inside = grams[:len(last)] * np.uint32(NEXT_LETTER) + last, inside[:len(last)]
             yield _rows(grams[inside])
             inside = inside & (last != ord(" "))
 

@@ -107,10 +107,11 @@ def pack(pieces: DataFrame, order_by: list[str], length_column: str = "length",
 
     ``order_by`` names columns that identify a piece; rows equal in them get distinct
     places in any order. All other columns are kept; columns that already have the
-    result's names are replaced. Pieces of a null length or none are left out, and a
+    result's names are replaced, and columns named ``_bucket``, ``_n``, ``_start`` or
+    ``_rank`` are dropped. Pieces of a null length or none are left out, and a
     longer piece is an error. An empty input gives an empty result.
     """
-    pieces = pieces.drop("sequence_id", "offset").where(F.col(length_column) > 0)
+    pieces = pieces.drop("sequence_id", "offset", "_bucket", "_n", "_start", "_rank").where(F.col(length_column) > 0)
     pieces = reliable_checkpoint(
         pieces.withColumn("_bucket", F.pmod(F.xxhash64(*order_by), F.lit(RANK_BUCKETS)).cast("int")))
     sizes = pieces.groupBy(length_column, "_bucket").agg(F.count("*").alias("_n"))

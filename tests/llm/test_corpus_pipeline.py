@@ -12,3 +12,13 @@ def test_one_row_stays_of_each_group_whatever_its_id(spark):
     found = [(r.doc_id, (r.text or "none").removesuffix(" end")) for r in kept.collect()]
     expected = [(None, first), (None, second), (7, third), (7, fourth), (3, "none"), (None, "none")]
     assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_columns_named_like_working_columns_keep_their_values(spark):
+    text = " ".join(f"a{i}" for i in range(40))
+    # Made-up rows whose extra columns have the names of keys the work itself needs.
+    docs = spark.createDataFrame([(1, text, "x", 5), (2, text, "y", 6), (3, "other", None, None)],
+                                 "doc_id long, text string, _ROW string, component_id long")
+    kept = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, text, "x", 5), (3, "other", None, None)]

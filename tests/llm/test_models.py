@@ -102,9 +102,15 @@ def test_classifier_answers_for_odd_texts(texts):
 def test_long_words_count_with_every_letter(monkeypatch):
     word = ("语言模型" * 30 + "训练数据" * 30).encode()
 
+    def key(gram):
+        total = 0
+        for letter in gram:
+            total = (total * classifier.NEXT_LETTER + ord(letter)) % 2**32
+        return total
+
     def grams(words):
-        marked = [b" " + w + b" " for w in words]
-        return sorted(int.from_bytes(w[i:i + n], "little") for w in marked for n in (2, 3, 4) for i in range(len(w) - n + 1))
+        marked = [f" {w.decode()} " for w in words]
+        return sorted(key(w[i:i + n]) for w in marked for n in (2, 3, 4) for i in range(len(w) - n + 1))
 
     monkeypatch.setattr(classifier, "_rows", lambda keys: keys)
     for size in (1 << 18, 50, 1):

@@ -32,13 +32,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     that repeat an id in a group, one stays; texts that are not alike stay even under one id.
     """
     # Ids can be missing or repeated, so each row gets a key, stored so that every reader sees the same.
-    target = scratch_path(spark, "keyed-documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(target)
+    target, key = scratch_path(spark, "keyed-documents"), "_row"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(target)
     keyed = spark.read.parquet(target)
-    groups = jaccard.similar_texts(keyed, "_row").select("_row", "component_id")
-    best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("best")
-    first = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(best)
-    return keyed.join(first.select("best._row"), "_row", "left_semi").select(*docs.columns)
+    groups = jaccard.similar_texts(keyed, key).select(key, "component_id")
+    best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("best")
+    first = keyed.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(best)
+    return keyed.join(first.select(f"best.{key}"), key, "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from submetrics.schema import (
     TABLE_NAMES, UNIQUE_COLUMNS, required_columns,
 )
 from submetrics.sources.storage import reliable_checkpoint
-from submetrics.sources.tables import BROADCAST_ROW_LIMIT, Tables, stored_schemas, table_path
+from submetrics.sources.tables import BROADCAST_ROW_LIMIT, Tables, stored_schemas, table_files
 
 PARTIAL_UNIQUE_RULE = "ux_plan_price_one_active_per_interval"
 
@@ -310,7 +310,7 @@ def schema_conformance(spark, path: str) -> DataFrame:
     for table in TABLE_NAMES:
         declared = {f.name: f.dataType.simpleString() for f in SCHEMAS[table].fields}
         files = [{f.name: f.dataType.simpleString() for f in schema.fields}
-                 for schema in stored_schemas(spark, table_path(path, table))]
+                 for schema in stored_schemas(spark, table_files(spark, path, table))]
         for col in dict.fromkeys([*declared, *(c for have in files for c in have)]):
             exp = declared.get(col)
             # One file that departs from the declaration decides the column's status.

@@ -16,6 +16,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from submetrics.schema import CATALOG_TABLES, READABLE, TABLE_NAMES
 
@@ -25,8 +26,8 @@ BROADCAST_ROW_LIMIT = 100_000
 # Footers read at the same time when the files of a table are checked.
 FOOTER_JOBS = 16
 
-# Checks already passed in this process, by session, location and files.
-_CONFORMING: set[tuple[str, str, frozenset]] = set()
+# Files that passed their check in this process: session, table and file.
+_CONFORMING: set[tuple[str, str, str]] = set()
 
 
 class SchemaMismatchError(ValueError):
@@ -37,14 +38,18 @@ def table_path(path: str, name: str) -> str:
     return os.path.join(path, f"{name}.parquet")
 
 
-def stored_schemas(spark: SparkSession, location: str) -> list:
-    """The schema of every file of a stored table, from the footers alone.
+def table_files(spark: SparkSession, path: str, name: str) -> list[str]:
+    """The files of a stored table in order of name; a folder without files is an empty table."""
+    return sorted(unquote(f) for f in spark.read.schema(READABLE[name]).parquet(table_path(path, name)).inputFiles())
+
+
+def stored_schemas(spark: SparkSession, files: list[str]) -> list:
+    """The schema of every one of these Parquet files, from the footers alone.
 
     Spark reads each footer in a job of its own; several jobs run side by side.
     """
-    files = sorted(spark.read.parquet(location).inputFiles())
     with ThreadPoolExecutor(FOOTER_JOBS) as pool:
-        return list(pool.map(lambda file: spark.read.parquet(unquote(file)).schema, files))
+        return list(pool.map(lambda file: spark.read.parquet(file).schema, files))
 
 
 def conformance_problems(found, name: str) -> list[str]:
@@ -60,21 +65,51 @@ def conformance_problems(found, name: str) -> list[str]:
     return problems
 
 
-def read_table(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
+def require_schema(spark: SparkSession, files: list[str], name: str) -> None:
+    """Raise unless each of these files holds the table's declared columns and types."""
+    problems = [p for schema in stored_schemas(spark, files) for p in conformance_problems(schema, name)]
+    if problems:
+        raise SchemaMismatchError("; ".join(dict.fromkeys(problems)))
+
+
+def check_arrivals(spark: SparkSession, path: str, name: str, record: str) -> int:
+    """Check the files of a table that are new since the last call, and return their number.
+
+    ``record`` is a folder, shared by all tables and sessions, that keeps the path, size
+    and time of each file that passed. One job compares it with the table's listing, so
+    only new or rewritten files have their schema read. If one of them lacks a declared
+    column, or has it in another type, none is recorded and ``SchemaMismatchError`` is raised.
+    """
+    # Spark lists binary files without opening them, as long as their content is not selected.
+    listed = spark.read.format("binaryFile").load(table_path(path, name)).select("path", "length", "modificationTime")
+    new = listed
+    try:
+        new = listed.join(spark.read.schema(listed.schema).parquet(record), listed.columns, "left_anti")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    arrived = new.toArrow()
+    if arrived.num_rows:
+        require_schema(spark, arrived["path"].to_pylist(), name)
+        spark.createDataFrame(arrived).coalesce(1).write.mode("append").parquet(record)
+    return arrived.num_rows
+
+
+def read_table(spark: SparkSession, path: str, name: str, check: bool = True, record: str | None = None) -> DataFrame:
     """Read one table with its declared schema.
 
-    With ``check`` the schema of every file is compared first, once per session and
-    set of files, and a missing or mistyped column stops the job before any row is read.
+    With ``check`` the schema of every file is compared first, and a missing or mistyped
+    column stops the job before any row is read. A file is checked once per session, or
+    once for all sessions that name the same ``record`` folder (see ``check_arrivals``).
     """
-    location = table_path(path, name)
-    if check:
-        key = (spark.sparkContext.applicationId, location, frozenset(spark.read.parquet(location).inputFiles()))
-        if key not in _CONFORMING:
-            problems = [p for schema in stored_schemas(spark, location) for p in conformance_problems(schema, name)]
-            if problems:
-                raise SchemaMismatchError("; ".join(dict.fromkeys(problems)))
-            _CONFORMING.add(key)
-    return spark.read.schema(READABLE[name]).parquet(location)
+    if check and record:
+        check_arrivals(spark, path, name, record)
+    elif check:
+        session = spark.sparkContext.applicationId
+        files = [f for f in table_files(spark, path, name) if (session, name, f) not in _CONFORMING]
+        require_schema(spark, files, name)
+        _CONFORMING.update((session, name, f) for f in files)
+    return spark.read.schema(READABLE[name]).parquet(table_path(path, name))
 
 
 class Tables:
@@ -136,9 +171,12 @@ class Tables:
         return F.broadcast(df) if self.is_small(name) else df
 
 
-def load_tables(spark: SparkSession, path: str, check: bool = True) -> Tables:
-    """The eleven tables stored as ``<path>/<name>.parquet``, each scanned when first used."""
-    return Tables(spark, loader=lambda name: read_table(spark, path, name, check))
+def load_tables(spark: SparkSession, path: str, check: bool = True, record: str | None = None) -> Tables:
+    """The eleven tables stored as ``<path>/<name>.parquet``, each checked and scanned when first used.
+
+    Name a ``record`` folder for tables of many files, so that later sessions check new files only.
+    """
+    return Tables(spark, loader=lambda name: read_table(spark, path, name, check, record))
 
 
 def tables_from_frames(frames: dict[str, DataFrame]) -> Tables:

@@ -32,12 +32,9 @@ def flat_fee_coverage(t: Tables, as_of: dt.date = DEFAULT_AS_OF, m: CostModel =
     """
     c = F.col
     terms = paid_terms(t).filter(c("plan_end_date") <= as_ts(as_of))
-    requests = (t.ai_request.filter(c("request_time") < as_ts(as_of))
-                .groupBy("ai_request_id", "user_account_id", "request_time", "context_length")
-                .agg(F.count(F.lit(1)).alias("copies")))
+    requests = t.ai_request.filter(c("request_time") < as_ts(as_of)).select("user_account_id", "request_time", "context_length")
     usage = (term_of_event(requests, "request_time", terms, ["subscription_id"]).groupBy("subscription_id")
-             .agg(F.sum("copies").alias("requests"),
-                  F.sum(c("copies") * F.coalesce("context_length", F.lit(0))).alias("chars")))
+             .agg(F.count(F.lit(1)).alias("requests"), F.sum(c("context_length").cast("long")).alias("chars")))
     months = F.when(c("billing_interval") == "yearly", 12).otherwise(1)
 
     def amount(count, price):

@@ -11,7 +11,7 @@ then spread over as many keys as it has active months.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from submetrics.functions import month_of, months_covered
@@ -99,17 +99,37 @@ def plan_held_per_month(keys: DataFrame, terms: DataFrame) -> DataFrame:
         *[c for c in keys.columns if c not in ("user_account_id", "month_ref")])
 
 
-def term_of_event(events: DataFrame, time_col: str, terms: DataFrame, term_cols: list[str]) -> DataFrame:
-    """Each event with the columns ``term_cols`` of its user's term at that time.
+def held_stretches(terms: DataFrame, term_cols: list[str]) -> DataFrame:
+    """The times at which each term is its user's current one, as stretches that never overlap.
 
     A term holds from its start until just before its end. Of several the latest start
-    wins, then the highest subscription id. Events must differ from each other in at
-    least one column; those outside every term drop.
+    wins, then the highest subscription id. Stretches end with the calendar month:
+    user_account_id, ``month``, ``from``, ``until`` (excluded; NULL is the month's end)
+    and the columns ``term_cols``.
+    """
+    start, end, key = F.col("plan_start_date"), F.col("plan_end_date"), ["user_account_id", "month"]
+    live = terms.filter(start < end).select(
+        "user_account_id", F.explode(months_covered(start, end)).alias("month"), start.alias("start"), end.alias("end"),
+        F.struct(start, F.col("subscription_id"), *[F.col(c).alias(f"held_{c}") for c in term_cols]).alias("term"))
+    # The current term can only change where one starts or ends.
+    opens = F.greatest("start", F.col("month").cast("timestamp_ntz"))
+    turns = live.select(*key, F.explode(F.array(opens, F.when(month_of("end") == F.col("month"), F.col("end")))).alias("from"))
+    until = F.lead("from").over(Window.partitionBy(*key).orderBy("from"))
+    stretches = turns.filter("from IS NOT NULL").distinct().withColumn("until", until)
+    return (stretches.join(live, key).filter((F.col("start") <= F.col("from")) & (F.col("from") < F.col("end")))
+            .groupBy(*key, "from", "until").agg(F.max("term").alias("term"))
+            .select(*key, "from", "until", *[F.col(f"term.held_{c}").alias(c) for c in term_cols]))
+
+
+def term_of_event(events: DataFrame, time_col: str, terms: DataFrame, term_cols: list[str]) -> DataFrame:
+    """Each event with the columns ``term_cols`` of its user's current term at that time.
+
+    Terms are cut into stretches first, so an event meets one term at most and is
+    shuffled once. Repeated events stay repeated; those outside every term drop.
     """
-    carried = ["plan_start_date", "plan_end_date", "subscription_id", *term_cols]
-    inside = events_in_terms(events, "user_account_id", time_col, terms, list(dict.fromkeys(carried)))
-    inside = inside.filter(F.col(time_col) < F.col("term_plan_end_date"))
-    latest = F.max(F.struct("term_plan_start_date", "term_subscription_id",
-                            *[F.col(f"term_{c}").alias(c) for c in term_cols]))
-    return inside.groupBy(*events.columns).agg(latest.alias("_term")).select(
-        *events.columns, *[F.col(f"_term.{c}").alias(c) for c in term_cols])
+    stretches = held_stretches(terms, term_cols).withColumnsRenamed(
+        {"month": "_month", "from": "_from", "until": "_until"})
+    time = F.col(time_col)
+    return (events.withColumn("_month", month_of(time_col)).join(stretches, ["user_account_id", "_month"])
+            .filter((F.col("_from") <= time) & (F.col("_until").isNull() | (time < F.col("_until"))))
+            .select(*events.columns, *term_cols))

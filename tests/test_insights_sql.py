@@ -4,6 +4,7 @@ import pytest
 
 from submetrics.operators import insights as ins
 from submetrics.operators import profitability as pf
+from submetrics.operators import renewals
 from submetrics.operators.sqltext import load_sql
 from submetrics.sources.tables import load_tables
 from tests.compare import diff, duck_rows, same_rows, spark_rows
@@ -23,6 +24,8 @@ CASES = [
     ("revenue_reconciliation", pf.revenue_reconciliation, False),
     ("payment_recovery", ins.payment_recovery, False),
     ("monthly_recurring_revenue", ins.monthly_recurring_revenue, False),
+    ("recurring_revenue_movements", renewals.recurring_revenue_movements, False),
+    ("price_change_retention", renewals.price_change_retention, False),
 ]
 
 

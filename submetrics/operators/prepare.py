@@ -21,6 +21,7 @@ from submetrics.model import DEFAULT_AS_OF
 from submetrics.operators.quality import resolved_terms
 from submetrics.operators.ranking import global_row_number
 from submetrics.schema import TABLE_NAMES
+from submetrics.sources.storage import reliable_checkpoint
 from submetrics.sources.tables import BROADCAST_ROW_LIMIT, Tables
 
 TWO_32 = 2 ** 32
@@ -323,3 +324,49 @@ def document_presets(t: Tables) -> DataFrame:
     settings = t.document_setting.select("document_setting_id")
     return assign_dimension(t.document_metadata.select("document_metadata_id"), "document_metadata_id",
                             settings, "document_setting_id", "setting")
+
+
+def missing_documents(t: Tables) -> DataFrame:
+    """The documents that AI requests lack: one per unknown document named, one per user for the rest.
+
+    Named documents keep their id. The others are numbered by user, on from the highest
+    id stored or named. ``named`` tells which kind a document is.
+    """
+    c = F.col
+    requests = t.ai_request.select("ai_request_id", "user_account_id", "document_metadata_id", "request_time").dropDuplicates(
+        ["ai_request_id"])
+    stored = t.document_metadata.select("document_metadata_id")
+    first = F.min(F.struct("request_time", "ai_request_id", "user_account_id"))
+    measures = [first["user_account_id"].alias("owner"), F.min("request_time").alias("created_date"),
+                F.max("request_time").alias("last_modified_date"), F.count(F.lit(1)).alias("requests")]
+    # Grouped before the lookup, so that a document with very many requests is one row there.
+    named = reliable_checkpoint(requests.filter(c("document_metadata_id").isNotNull()).groupBy("document_metadata_id").agg(*measures)
+                                .join(stored, "document_metadata_id", "left_anti"))
+    unnamed = requests.filter(c("document_metadata_id").isNull()).groupBy("user_account_id").agg(*measures).drop("user_account_id")
+    highest = stored.union(named.select("document_metadata_id")).agg(F.max("document_metadata_id")).first()[0] or 0
+    numbered = assign_ids(unnamed, [c("owner")], "document_metadata_id", highest + 1)
+    preset = t.document_setting.filter("document_type = 'general' AND tone = 'neutral'").agg(F.min("document_setting_id")).first()[0]
+    return (named.withColumn("named", F.lit(True)).unionByName(numbered.withColumn("named", F.lit(False)))
+            .select("document_metadata_id", c("owner").alias("user_account_id"), F.lit(preset).cast("long").alias("document_setting_id"),
+                    "created_date", "last_modified_date", "requests", "named"))
+
+
+#: Lowest and highest context length that stands for a request of each usage segment.
+SEGMENT_SIZES = {"light": (300, 1999), "moderate": (1000, 9999), "heavy": (6000, 23999)}
+
+
+def masked_requests(t: Tables, segments: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """AI requests with repeatable stand-ins for their times and sizes; ids and types are kept.
+
+    Times lie between the document's creation and ``as_of``, sizes within the range of
+    the user's segment in ``segments`` (NULL for users it lacks). Repeated rows stay equal.
+    """
+    documents = t.document_metadata.select("document_metadata_id", "created_date")
+    rows = (t.ai_request.join(documents, "document_metadata_id", "left")
+            .join(segments.select("user_account_id", "segment"), "user_account_id", "left").withColumn("_zero", F.lit(0)))
+    low, high = (F.create_map(*[F.lit(part) for name, sizes in SEGMENT_SIZES.items() for part in (name, sizes[end])])[F.col("segment")]
+                 for end in (0, 1))
+    sized = jitter(rows, "ai_request_id", "_zero", low, high, "size", "_size")
+    return jitter_time(sized, "ai_request_id", "created_date", as_ts(as_of), "time", "_time").select(
+        "ai_request_id", "user_account_id", "document_metadata_id", "request_type",
+        F.col("_size").cast("int").alias("context_length"), F.col("_time").alias("request_time"))

@@ -10,6 +10,7 @@ from submetrics.model import DEFAULT_AS_OF
 from submetrics.operators import accounts, arrivals, coverage, propensity
 from submetrics.operators import insights as ins
 from submetrics.operators import profitability as pf
+from submetrics.operators import renewals
 from submetrics.sources.tables import load_tables
 
 
@@ -99,3 +100,11 @@ run_feature_limit_pressure = _job(coverage.feature_limit_pressure)
 run_late_arrival_profile = _job(arrivals.late_arrival_profile)
 run_merge_duplicate_accounts = _job(accounts.merge_duplicate_accounts)
 run_free_to_paid_propensity = _job(propensity.free_to_paid_propensity)
+
+
+def run_recurring_revenue_movements(spark: SparkSession, path: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return renewals.recurring_revenue_movements(load_tables(spark, path), as_of)
+
+
+def run_price_change_retention(spark: SparkSession, path: str) -> DataFrame:
+    return renewals.price_change_retention(load_tables(spark, path))

@@ -21,6 +21,7 @@ from submetrics.operators import insights as ins
 from submetrics.operators import prepare as pr
 from submetrics.operators import profitability as pf
 from submetrics.operators import quality as q
+from submetrics.operators import renewals
 from submetrics.operators import standardize as std
 from submetrics.schema import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TABLE_NAMES
 from submetrics.sources import snapshots as snap
@@ -275,6 +276,55 @@ def post_due_charges(t: Tables, store: TableStore, as_of: dt.date = DEFAULT_AS_O
     return before.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
 
+
+def renew_subscriptions(t: Tables, store: TableStore, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Append the terms that active subscriptions lack up to ``as_of`` to the stored table.
+
+    All new terms are published in one step, and each renewed subscription then ends
+    after ``as_of``, so a rerun adds none twice. Returns the stored terms with those
+    added now marked ``is_new``.
+    """
+    schema = SCHEMAS["subscription"]
+    before = store.read("subscription", schema)
+    if before is None:
+        before = t.spark.createDataFrame([], schema)
+    entry = store.stage_batch("subscription", renewals.due_renewals(t.replace(subscription=before), as_of), uuid.uuid4().hex)
+    added = t.spark.read.schema(schema).parquet(entry[2])
+    if not added.isEmpty():
+        store.commit([entry], tag=f"renewals:{as_of.isoformat()}")
+    return before.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+
+
+def restore_missing_documents(store: TableStore) -> DataFrame:
+    """Give every stored AI request a document: add those missing and fill the empty references.
+
+    Documents and requests are published together, so a stopped run changes neither and
+    a rerun adds nothing. Returns the documents added, with their number of requests.
+    """
+    t = stored_tables(store)
+    location = store.new_location("missing_document")
+    pr.missing_documents(t).write.parquet(location)
+    missing = store.spark.read.parquet(location)
+    if not missing.isEmpty():
+        documents = missing.withColumn("word_count", F.lit(None).cast("int")).select(*SCHEMAS["document_metadata"].names)
+        entries = [store.stage_batch("document_metadata", documents, uuid.uuid4().hex)]
+        unnamed = missing.filter("NOT named")
+        if not unnamed.isEmpty():
+            own = unnamed.select("user_account_id", F.col("document_metadata_id").alias("_own"))
+            filled = t.ai_request.join(own, "user_account_id", "left").withColumn(
+                "document_metadata_id", F.coalesce("document_metadata_id", "_own"))
+            entries += store.stage_table("ai_request", filled.select(*SCHEMAS["ai_request"].names))
+        store.commit(entries, tag="restore_documents")
+    return missing.drop("named")
+
+
+def share_masked_usage(t: Tables, store: TableStore, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Write accounts and AI requests without contacts, exact sizes and exact times; return the requests."""
+    requests = pr.masked_requests(t, ins.usage_segments(t), as_of)
+    store.commit(store.stage_table("user_account", pr.pseudonymize_accounts(t.user_account))
+                 + store.stage_table("ai_request", requests), tag="share")
+    return store.read("ai_request", SCHEMAS["ai_request"])
+
 # -- jobs over a folder of delivered tables ---------------------------------------------
 
 
@@ -358,3 +408,25 @@ def run_snapshot_restore(spark: SparkSession, path: str, root: str | None = None
 
 def run_write_facts_by_month(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     return snap.write_facts_by_month(load_tables(spark, path), root or scratch_path(spark, "facts-by-month"))
+
+
+def run_renew_subscriptions(spark: SparkSession, path: str, store: str | None = None,
+                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The renewal run on a store that starts with the delivered tables."""
+    target = _store(spark, store, "renewals")
+    if not target.parts("subscription"):
+        link_delivered(target, path)
+    return renew_subscriptions(load_tables(spark, path), target, as_of)
+
+
+def run_restore_missing_documents(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """Restore missing documents in a store that starts with the delivered tables."""
+    target = _store(spark, store, "documents")
+    if not target.parts("ai_request"):
+        link_delivered(target, path)
+    return restore_missing_documents(target)
+
+
+def run_share_masked_usage(spark: SparkSession, path: str, store: str | None = None,
+                           as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return share_masked_usage(load_tables(spark, path), _store(spark, store, "shared-usage"), as_of)

@@ -121,15 +121,20 @@ def held_stretches(terms: DataFrame, term_cols: list[str]) -> DataFrame:
             .select(*key, "from", "until", *[F.col(f"term.held_{c}").alias(c) for c in term_cols]))
 
 
-def term_of_event(events: DataFrame, time_col: str, terms: DataFrame, term_cols: list[str]) -> DataFrame:
-    """Each event with the columns ``term_cols`` of its user's current term at that time.
+def current_term(events: DataFrame, time_col: str, stretches: DataFrame) -> DataFrame:
+    """Each event with the columns of the stretch of its user that holds its time.
 
-    Terms are cut into stretches first, so an event meets one term at most and is
-    shuffled once. Repeated events stay repeated; those outside every term drop.
+    An event meets one stretch at most and is shuffled once. Repeated events stay
+    repeated; those outside every stretch drop.
     """
-    stretches = held_stretches(terms, term_cols).withColumnsRenamed(
-        {"month": "_month", "from": "_from", "until": "_until"})
     time = F.col(time_col)
-    return (events.withColumn("_month", month_of(time_col)).join(stretches, ["user_account_id", "_month"])
+    carried = stretches.columns[4:]
+    held = stretches.withColumnsRenamed({"month": "_month", "from": "_from", "until": "_until"})
+    return (events.withColumn("_month", month_of(time_col)).join(held, ["user_account_id", "_month"])
             .filter((F.col("_from") <= time) & (F.col("_until").isNull() | (time < F.col("_until"))))
-            .select(*events.columns, *term_cols))
+            .select(*events.columns, *carried))
+
+
+def term_of_event(events: DataFrame, time_col: str, terms: DataFrame, term_cols: list[str]) -> DataFrame:
+    """Each event with the columns ``term_cols`` of its user's current term at that time."""
+    return current_term(events, time_col, held_stretches(terms, term_cols))

@@ -40,14 +40,15 @@ def read_stream(spark: SparkSession, location: str, table: str, files_per_batch:
     return reader.parquet(location)
 
 
-def _committed(store: TableStore, table: str, batch_id: int) -> bool:
+def committed(store: TableStore, table: str, batch_id: int) -> bool:
+    """Whether a table already holds this batch or a later one."""
     tag = store.last_tag(table)
     return tag is not None and tag.startswith("batch:") and int(tag.split(":", 1)[1]) >= batch_id
 
 
 def merge_monthly_totals(store: TableStore, table: str, deltas: DataFrame, batch_id: int) -> None:
     """Add per-(user, month) deltas into the stored totals; a committed batch id is skipped."""
-    if _committed(store, table, batch_id):
+    if committed(store, table, batch_id):
         return
     months = [r[0] for r in deltas.select("month_ref").distinct().collect()]
     if not months:
@@ -106,7 +107,7 @@ def start_monthly_stream(source: DataFrame, store: TableStore, table: str, delta
 
 def quarantine_batch(store: TableStore, batch: DataFrame, users: DataFrame, batch_id: int) -> None:
     """Split one batch of ad events into clean events (each id once) and reasons."""
-    if _committed(store, "clean_ad_impression", batch_id):
+    if committed(store, "clean_ad_impression", batch_id):
         return
     c = F.col
     ids = batch.select("user_account_id").distinct().filter(c("user_account_id").isNotNull())
@@ -179,7 +180,8 @@ def stream_location(path: str, table: str) -> str:
     return f"{table_path(path, table)[:-1]}[t]"
 
 
-def _run(spark: SparkSession, path: str, table: str, purpose: str, work: str | None):
+def stream_source(spark: SparkSession, path: str, table: str, purpose: str, work: str | None):
+    """A stream's working folder, its store and a delivered table as its source."""
     root = work or scratch_path(spark, purpose)
     source = read_stream(spark, stream_location(path, table), table)
     return root, TableStore(spark, os.path.join(root, "store")), source
@@ -187,7 +189,7 @@ def _run(spark: SparkSession, path: str, table: str, purpose: str, work: str | N
 
 def run_stream_ai_cost_by_user_month(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
     """Stream the delivered AI requests into monthly totals and return the final state."""
-    root, store, source = _run(spark, path, "ai_request", "stream-ai-cost", work)
+    root, store, source = stream_source(spark, path, "ai_request", "stream-ai-cost", work)
     start_monthly_stream(source, store, "ai_cost_by_user_month", ai_request_deltas,
                          os.path.join(root, "checkpoint")).awaitTermination()
     return ai_cost_totals(store)
@@ -195,7 +197,7 @@ def run_stream_ai_cost_by_user_month(spark: SparkSession, path: str, work: str |
 
 def run_stream_ad_revenue_by_user_month(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
     """Stream the delivered ad events into monthly totals and return the final state."""
-    root, store, source = _run(spark, path, "ad_impression", "stream-ad-revenue", work)
+    root, store, source = stream_source(spark, path, "ad_impression", "stream-ad-revenue", work)
     start_monthly_stream(source, store, "ad_revenue_by_user_month", ad_event_deltas,
                          os.path.join(root, "checkpoint")).awaitTermination()
     return ad_revenue_totals(store)
@@ -204,7 +206,7 @@ def run_stream_ad_revenue_by_user_month(spark: SparkSession, path: str, work: st
 def run_stream_event_quarantine(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
     """Stream the delivered ad events through validation and return the quarantine."""
     from submetrics.sources.tables import read_table
-    root, store, source = _run(spark, path, "ad_impression", "stream-quarantine", work)
+    root, store, source = stream_source(spark, path, "ad_impression", "stream-quarantine", work)
     users = read_table(spark, path, "user_account")
     query, lookup = start_quarantine_stream(source, users, store, os.path.join(root, "checkpoint"))
     try:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from submetrics.model import DEFAULT_AS_OF
-from submetrics.operators import accounts, arrivals, coverage, propensity, tiers
+from submetrics.operators import accounts, arrivals, coverage, forecast, propensity, tiers
 from submetrics.operators import insights as ins
 from submetrics.operators import profitability as pf
 from submetrics.operators import renewals
@@ -112,3 +112,7 @@ def run_price_change_retention(spark: SparkSession, path: str) -> DataFrame:
 
 def run_propose_usage_tiers(spark: SparkSession, path: str) -> DataFrame:
     return tiers.propose_usage_tiers(load_tables(spark, path))
+
+
+def run_forecast_subscriber_cost(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.forecast_subscriber_cost(load_tables(spark, path))

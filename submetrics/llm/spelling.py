@@ -126,15 +126,16 @@ def near_words(vocabulary: DataFrame, symbols: int) -> DataFrame:
                .mapInArrow(keys(False), "key long, near string, near_n long"))
 
     def candidates(words: DataFrame, name: Column) -> DataFrame:
+        # Spark can't foresee that a word has hundreds of neighbours; without the hint it may broadcast them all.
         generated = words.select("word", name.alias("name")).mapInArrow(keys(True), "key long, name string")
-        return generated.join(reduced, "key").drop("key")
+        return generated.join(reduced.hint("merge"), "key").drop("key")
 
     short, long = vocabulary.where(F.length("word") <= LONG_WORD), vocabulary.where(F.length("word") > LONG_WORD)
     near = (candidates(short, F.col("word")).withColumnRenamed("name", "word")
             .where(F.levenshtein("word", "near", 1) == 1))
     # A long word has as many neighbours as letters, so these travel under its digest.
     name = F.sha2("word", 256)
-    near_long = (candidates(long, name).join(long.select(name.alias("name"), "word"), "name")
+    near_long = (candidates(long, name).join(long.select(name.alias("name"), "word").hint("merge"), "name")
                  .select("word", "near", "near_n").mapInArrow(_keep_one_apart, near.schema))
     return near.unionByName(near_long)
 

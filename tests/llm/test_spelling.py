@@ -77,3 +77,11 @@ def test_long_words_are_compared_like_short_ones():
 def test_neighbourhoods_are_complete_and_distinct():
     keys, owner = spelling.reduced_keys(pa.array(["aabbca", "e", "dddddddd"]), 4, True)
     assert len({*zip(keys.tolist(), owner.tolist(), strict=True)}) == len(keys)
+
+
+def test_neighbourhoods_are_never_broadcast(spark):
+    # A small vocabulary makes Spark expect small joins, though each word has hundreds of neighbours.
+    vocabulary = spark.createDataFrame([("spelling", 9), ("speling", 5), ("b" * 70, 5)], "word string, n long")
+    near = spelling.near_words(vocabulary, 4)
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, near.collect())) == [("speling", "spelling", 9), ("spelling", "speling", 5)]

@@ -1,8 +1,10 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 
 from submetrics.llm import jaccard
+from submetrics.llm.bitmaps import keep_marked
 from submetrics.operators.components import connected_components
 
 
@@ -54,3 +56,33 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 200)] + [(500, 400), (400, 500), (7, 7), (None, 3)]
     rows = dict(tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert rows == {i: 1 for i in range(1, 201)} | {400: 400, 500: 400}
+
+
+def test_common_passages_do_not_gather_unlike_texts(spark):
+    # Made-up shingles: each pair of near copies has some of its own and shares passages with the next two pairs.
+    rows = []
+    for pair in range(40):
+        own = [pair * 1000 + i for i in range(100)]
+        passages = [10**6 + (pair + k) * 1000 + i for k in range(3) for i in range(60)]
+        for copy in range(2):
+            hashes = np.array(own + passages, np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            rows.append((pair * 2 + copy, bytearray(np.sort(hashes).tobytes())))
+    sets = spark.createDataFrame(rows, "id long, shingles binary").repartition(80, "id")
+    groups = connected_components(jaccard._meetings(sets)).collect()
+    assert sorted(tuple(r) for r in groups) == [(i, i - i % 2) for i in range(80)]
+
+
+def test_exchanged_owners_stay_small_and_exact():
+    owners = np.sort(np.random.default_rng(3).integers(0, 10_000, 4000)).astype(np.uint32)
+    packed = jaccard._pack(owners)
+    assert (jaccard._unpack(packed) == owners).all()
+    assert len(pa.compress(packed, "lz4_raw", asbytes=True)) < 1.1 * len(owners)
+    assert len(jaccard._unpack(jaccard._pack(owners[:0]))) == 0
+
+
+def test_marked_rows_equal_a_semi_join(spark):
+    marked = [0, 1, 7, 8, 32_767, 32_768, 32_769, 65_536, (3 << 33) + 5, None]
+    rows = [*range(20), *range(32_760, 32_775), 65_535, 65_536, 65_537, (3 << 33) + 4, (3 << 33) + 5, None, 7]
+    frame = spark.createDataFrame([(x,) for x in rows], "run long")
+    kept = keep_marked(frame, frame["run"], spark.createDataFrame([(x,) for x in marked], "id long"))
+    assert sorted(r.run for r in kept.collect()) == sorted(x for x in rows if x is not None and x in marked)

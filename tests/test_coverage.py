@@ -133,6 +133,16 @@ def test_late_events_are_missed_and_unknown_ones_are_not(spark):
         ("ad_impression", dec, 0, 1, 0, 1, None), ("ad_impression", dec, 1, 1, 0, 1, None)])
 
 
+def test_more_events_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(arrivals, "ROWS_PER_TASK", 2)
+    frames = make_tables(spark, ai_request=[(i, 1, 1, "rewrite", 1, ts("2024-01-31")) for i in range(20)]).replace(
+        ai_request_arrival=spark.createDataFrame([(i, ts("2024-02-01")) for i in (*range(10), None)], SIDE_SCHEMAS["ai_request_arrival"]),
+        ad_impression_arrival=spark.createDataFrame([], SIDE_SCHEMAS["ad_impression_arrival"]))
+    profile = arrivals.late_arrival_profile(frames, (0,))
+    assert "16), REPARTITION_BY_NUM" in profile._jdf.queryExecution().executedPlan().toString()
+    assert same_rows(spark_rows(profile), [("ai_request", dt.date(2024, 1, 1), 0, 20, 10, 10, 1.0)])
+
+
 def test_accounts_are_grouped_over_several_steps(spark):
     # Names, addresses and numbers are made up for the test.
     contacts = [(9, " Ann@example.test\n", None), (4, "ann@EXAMPLE.test", "+999 (555) 010-0001"),

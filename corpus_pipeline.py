@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from submetrics.llm import classifier, jaccard, packing, quality
+from submetrics.llm.bitmaps import keep_marked
 from submetrics.llm.inputs import read, vocabulary_file
 from submetrics.sources.storage import scratch_path
 
@@ -35,12 +36,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     target, key = scratch_path(spark, "keyed-documents"), "_row"
     while key in map(str.lower, docs.columns):
         key += "_"
-    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(target)
+    docs.withColumn(key, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(target)
     keyed = spark.read.parquet(target)
     groups = jaccard.similar_texts(keyed, key).select(key, "component_id")
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("best")
     first = keyed.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(best)
-    return keyed.join(first.select(f"best.{key}"), key, "left_semi").select(*docs.columns)
+    # These keys are dense, so the texts need no shuffle.
+    return keep_marked(keyed, F.col(key), first.select(f"best.{key}")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

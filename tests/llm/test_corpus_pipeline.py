@@ -1,3 +1,5 @@
+import re
+
 import corpus_pipeline
 
 
@@ -22,3 +24,16 @@ def test_columns_named_like_working_columns_keep_their_values(spark):
     kept = corpus_pipeline.near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == [(1, text, "x", 5), (3, "other", None, None)]
+
+
+def test_texts_are_not_shuffled_to_drop_copies(spark):
+    docs = spark.createDataFrame([(i, f"text number {i % 3}") for i in range(9)], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.near_duplicates(spark, docs, "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"\w+Join", plan)[0] == "BroadcastHashJoin"
+        assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -10,6 +10,8 @@ tagged with all the rules it breaks, and rows with no reason are valid.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,12 @@ from submetrics.sources.tables import BROADCAST_ROW_LIMIT, Tables, stored_schema
 
 PARTIAL_UNIQUE_RULE = "ux_plan_price_one_active_per_interval"
 
+#: So many ids are broadcast at most; one takes about 50 bytes.
+BROADCAST_ID_LIMIT = 1_000_000
+
+#: Marks a value that its own table holds; rules take the lower bits.
+KNOWN = 1 << 62
+
 
 class ContractViolation(ValueError):
     """Raised in strict mode when a table has rejected rows."""
@@ -175,10 +183,12 @@ class KeyRule:
     name: str
     value: Column
     parent: tuple[str, str] | None = None
+    #: The value is one id, a long; others are text.
+    is_id: bool = False
 
 
 def key_rules() -> list[KeyRule]:
-    """Every unique and foreign-key rule; values are compared as text, which is exact for keys."""
+    """Every unique and foreign-key rule; single ids stay numbers, other values are compared as text."""
     def text(column: str) -> Column:
         return F.col(column).cast("string")
 
@@ -186,19 +196,30 @@ def key_rules() -> list[KeyRule]:
         return F.concat(*(part for column in columns for part in (text(column), F.lit(" "))))
 
     price = F.when(F.col("is_enabled"), together("plan_id", "billing_interval"))
-    return [*(KeyRule(table, "primary_key", together(*PRIMARY_KEYS[table])) for table in TABLE_NAMES),
+    def primary(table: str) -> KeyRule:
+        key = PRIMARY_KEYS[table]
+        return KeyRule(table, "primary_key", F.col(key[0]) if len(key) == 1 else together(*key), is_id=len(key) == 1)
+
+    return [*(primary(table) for table in TABLE_NAMES),
             *(KeyRule(table, f"unique:{column}", text(column)) for table, column in UNIQUE_COLUMNS),
-            *(KeyRule(child, f"foreign_key:{column}", text(column), (parent, key)) for child, column, parent, key in FOREIGN_KEYS),
+            *(KeyRule(child, f"foreign_key:{column}", F.col(column), (parent, key), True) for child, column, parent, key in FOREIGN_KEYS),
             KeyRule("plan_price", PARTIAL_UNIQUE_RULE, price)]
 
 
 @dataclass(frozen=True)
 class Offending:
-    """Values that break a key rule, as rows (rule, value), and how many each rule has."""
+    """Values that break a key rule, as rows (rule, value), and how many each rule has.
+
+    The rule ``<table>/repeated`` lists the ids that several stored rows have, equal or not.
+    """
 
     values: DataFrame
     counts: dict[str, int]
 
+    def ids(self, rule: str, name: str) -> DataFrame:
+        """The ids listed for a rule, as a column ``name``."""
+        return self.values.filter(F.col("rule") == rule).select(F.col("value").cast("long").alias(name))
+
 
 def offending_values(frames: dict[str, DataFrame], names) -> Offending:
     """Find all repeated and unknown values of the tables ``names`` in one pass.
@@ -209,29 +230,38 @@ def offending_values(frames: dict[str, DataFrame], names) -> Offending:
     contents have it. Foreign keys are judged against the parents in ``frames``.
     """
     rules = [rule for rule in key_rules() if rule.table in names]
-    parents = list(dict.fromkeys(rule.parent for rule in rules if rule.parent))
+    homes = [rule.parent or (rule.table, PRIMARY_KEYS[rule.table][0] if rule.name == "primary_key" else rule.name) for rule in rules]
+    groups = list(dict.fromkeys(homes))
     facts: dict[str, list[Column]] = {}
 
-    def fact(table: str, group: int, value: Column, rule: int | None, row: Column) -> None:
-        """Values of a group meet; ``rules`` has a bit for each rule that refers to the value."""
-        bit = F.lit(0 if rule is None else 1 << rule).cast("long")
+    def fact(table: str, home: tuple[str, str], value: Column, is_id: bool, bits: int, row: Column) -> None:
+        """References meet the ids of their parents; ``rules`` has a bit for each rule that refers to the value."""
         facts.setdefault(table, []).append(F.struct(
-            F.lit(group).alias("group"), value.alias("value"), bit.alias("rules"), row.cast("long").alias("row"), F.lit(rule is None).alias("known")))
+            F.lit(groups.index(home)).alias("group"), (value if is_id else F.lit(None)).cast("long").alias("id"),
+            (F.lit(None) if is_id else value).cast("string").alias("text"), F.lit(bits).cast("long").alias("rules"),
+            row.cast("long").alias("row")))
 
-    for i, rule in enumerate(rules):
+    for i, (rule, home) in enumerate(zip(rules, homes, strict=True)):
         if rule.parent:
-            fact(rule.table, -1 - parents.index(rule.parent), rule.value, i, F.lit(None))
+            fact(rule.table, home, rule.value, True, 1 << i, F.lit(None))
         else:
-            fact(rule.table, i, rule.value, i, F.xxhash64(*frames[rule.table].columns))
-    for i, (table, key) in enumerate(parents):
-        fact(table, -1 - i, F.col(key).cast("string"), None, F.lit(None))
+            fact(rule.table, home, rule.value, rule.is_id, 1 << i | KNOWN, F.xxhash64(*frames[rule.table].columns))
+    for table, key in dict.fromkeys(rule.parent for rule in rules if rule.parent and rule.parent[0] not in names):
+        fact(table, (table, key), F.col(key), True, KNOWN, F.lit(None))
     rows = _union([frames[table].select(F.explode(F.array(*columns)).alias("fact")).select("fact.*") for table, columns in facts.items()])
-    met = rows.filter(F.col("value").isNotNull()).groupBy("group", "value").agg(
-        F.bit_or("rules").alias("rules"), F.min("row").alias("low"), F.max("row").alias("high"), F.max("known").alias("known"))
-    broken = met.filter(F.when(F.col("group") < 0, ~F.col("known")).otherwise(F.col("low") != F.col("high")))
-    names_of = [F.when(F.col("rules").bitwiseAND(F.lit(1 << i).cast("long")) != 0, F.lit(f"{rule.table}/{rule.name}"))
+    met = rows.filter("id IS NOT NULL OR text IS NOT NULL").groupBy("group", "id", "text").agg(
+        F.bit_or("rules").alias("rules"), F.min("row").alias("low"), F.max("row").alias("high"), F.count("row").alias("n"))
+
+    def has(bit: int) -> Column:
+        return F.col("rules").bitwiseAND(F.lit(bit).cast("long")) != 0
+
+    shared = F.col("n") > 1
+    names_of = [F.when(has(1 << i) & (~has(KNOWN) if rule.parent else F.col("low") != F.col("high")), F.lit(f"{rule.table}/{rule.name}"))
                 for i, rule in enumerate(rules)]
-    values = reliable_checkpoint(broken.select(F.explode(F.array_compact(F.array(*names_of))).alias("rule"), "value"))
+    names_of += [F.when(has(1 << i) & shared, F.lit(f"{rule.table}/repeated"))
+                 for i, rule in enumerate(rules) if rule.is_id and not rule.parent]
+    values = reliable_checkpoint(met.filter(shared | ~has(KNOWN)).select(
+        F.explode(F.array_compact(F.array(*names_of))).alias("rule"), F.coalesce(F.col("id").cast("string"), "text").alias("value")))
     return Offending(values, {r.rule: r["count"] for r in values.groupBy("rule").count().collect()})
 
 
@@ -252,27 +282,44 @@ def annotate(frames: dict[str, DataFrame], table: str, offending: Offending | No
         count = offending.counts.get(name, 0)
         broken = F.lit(False)
         if count:
-            bad = offending.values.filter(F.col("rule") == name).select(F.col("value").alias(f"_value{i}"), F.lit(True).alias(f"_bad{i}"))
-            if count <= BROADCAST_ROW_LIMIT:
-                bad = F.broadcast(bad)
-            # No key holds a line break, so a row without a value meets nothing.
-            value = F.coalesce(rule.value, F.concat(F.lit("\n"), F.xxhash64(*PRIMARY_KEYS[table]).cast("string")))
-            df = df.join(bad, value == F.col(f"_value{i}"), "left")
+            if rule.is_id and count <= BROADCAST_ID_LIMIT:
+                bad, value = F.broadcast(offending.ids(name, f"_value{i}")), rule.value
+            else:
+                bad = offending.values.filter(F.col("rule") == name).select(F.col("value").alias(f"_value{i}"))
+                if count <= BROADCAST_ROW_LIMIT:
+                    bad = F.broadcast(bad)
+                # No key holds a line break, so a row without a value meets nothing.
+                value = F.coalesce(rule.value.cast("string"), F.concat(F.lit("\n"), F.xxhash64(*PRIMARY_KEYS[table]).cast("string")))
+            df = df.join(bad.withColumn(f"_bad{i}", F.lit(True)), value == F.col(f"_value{i}"), "left")
             broken = F.coalesce(F.col(f"_bad{i}"), F.lit(False))
         if rule.name == "primary_key":
             broken = broken | rule.value.isNull()
         named.append((rule.name, broken))
-    reasons = F.array_compact(F.array(*[
-        F.when(F.coalesce(broken, F.lit(False)), F.lit(rule)) for rule, broken in named]))
+    named = [(rule, F.coalesce(broken, F.lit(False))) for rule, broken in named]
+    # Few rows break a rule, so only those build a list.
+    reasons = F.when(reduce(or_, [broken for _, broken in named]), F.array_compact(F.array(*[
+        F.when(broken, F.lit(rule)) for rule, broken in named]))).otherwise(F.array().cast("array<string>"))
     return df.select(*cols, reasons.alias("reasons"))
 
 
-def collapse(t: Tables, names=TABLE_NAMES) -> dict[str, DataFrame]:
+def collapse(t: Tables, names=TABLE_NAMES, offending: Offending | None = None) -> dict[str, DataFrame]:
     """Each table with whole-row repeats collapsed to one row.
 
-    Equal rows are combined before the shuffle.
+    Equal rows are combined before the shuffle. With the ``offending`` values of the
+    stored tables only rows that share their id, or have none, are compared and
+    shuffled; the others stay where they are.
     """
-    return {name: t.get(name).distinct() for name in names}
+    return {name: _collapsed(t.get(name), name, offending) for name in names}
+
+
+def _collapsed(df: DataFrame, table: str, offending: Offending | None) -> DataFrame:
+    key, rule = PRIMARY_KEYS[table], f"{table}/repeated"
+    if offending is None or len(key) > 1 or offending.counts.get(rule, 0) > BROADCAST_ID_LIMIT:
+        return df.distinct()
+    shared = F.broadcast(offending.ids(rule, "_shared"))
+    marked = df.join(shared, F.col(key[0]) == F.col("_shared"), "left")
+    alone = F.col(key[0]).isNotNull() & F.col("_shared").isNull()
+    return marked.filter(alone).select(*df.columns).unionAll(marked.filter(~alone).select(*df.columns).distinct())
 
 
 def split_by_contract(frames: dict[str, DataFrame], table: str) -> tuple[DataFrame, DataFrame]:

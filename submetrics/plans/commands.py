@@ -59,7 +59,7 @@ def _stage_split(store: TableStore, t: Tables, names=TABLE_NAMES) -> list:
     """
     current = store.current()
     offending = ct.offending_values(t.as_dict(), names)
-    frames = ct.collapse(t, names)
+    frames = ct.collapse(t, names, offending)
 
     def stage(name: str) -> list:
         location, entries = store.new_location(name), []

@@ -34,7 +34,7 @@ def _place(table: str) -> Column:
 def _claims(rows: DataFrame, table: str) -> DataFrame:
     """A row (place, rule, value) for each unique value of each row."""
     unique = [rule for rule in ct.key_rules() if rule.table == table and not rule.parent]
-    values = [F.when(rule.value.isNotNull(), F.struct(F.lit(rule.name).alias("rule"), rule.value.alias("value"))) for rule in unique]
+    values = [F.when(rule.value.isNotNull(), F.struct(F.lit(rule.name).alias("rule"), rule.value.cast("string").alias("value"))) for rule in unique]
     return rows.select(_place(table).alias("place"), F.explode(F.array_compact(F.array(*values))).alias("claim")).select("place", "claim.*")
 
 

@@ -67,6 +67,25 @@ def test_rules_fire_on_made_up_rows(spark):
     assert tagged[3] == []
 
 
+def test_only_rows_that_share_an_id_are_shuffled_to_collapse(spark):
+    # Made-up ad events: an id of its own, a whole-row repeat, an id with two contents, and rows without an id.
+    day = ts("2024-01-01")
+    ads = [(1, 1, "click", day), (2, 1, "click", day), (2, 1, "click", day), (3, 1, "click", day), (3, 2, "click", day),
+           (None, 1, "click", day), (None, 1, "click", day), (None, 2, "click", day)]
+    user = (1, "ann", "ann@example.test", "h", None, day, day)
+    t = make_tables(spark, ad_impression=ads, user_account=[user])
+    offending = ct.offending_values(t.as_dict(), TABLE_NAMES)
+    frames = ct.collapse(t, TABLE_NAMES, offending)
+    tagged = ct.annotate(frames, "ad_impression", offending)
+    got = sorted((r.ad_impression_id or 0, r.user_account_id, r.reasons) for r in tagged.collect())
+    assert got == [(0, 1, ["not_null:ad_impression_id", "primary_key"]),
+                   (0, 2, ["not_null:ad_impression_id", "primary_key", "foreign_key:user_account_id"]),
+                   (1, 1, []), (2, 1, []), (3, 1, ["primary_key"]), (3, 2, ["primary_key", "foreign_key:user_account_id"])]
+    plan = frames["ad_impression"]._jdf.queryExecution().optimizedPlan().toString()
+    alone, compared = plan.split("Aggregate", 1)
+    assert "Union" in alone and "isnull(_shared" in alone and "Aggregate" not in compared
+
+
 def test_schema_conformance_all_ok(spark):
     rows = ct.schema_conformance(spark, data_dir("sf0.001")).collect()
     assert rows and all(r.status == "ok" for r in rows)
